@@ -259,6 +259,10 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_summary(cleaning.first_copies(transactions_raw(spark, data_dir)))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_conflicts(transactions_raw(spark, data_dir))
 

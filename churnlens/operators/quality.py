@@ -243,3 +243,25 @@ def duplicate_conflicts(transactions: DataFrame) -> DataFrame:
     return (keys.where("n_copies >= 2")
             .select("transaction_id", F.col("n_copies").cast("long"), F.col("n_versions").cast("long"),
                     "first_ingest_seq", "last_ingest_seq", changed.alias("amount_changed")))
+
+
+# Arrival more than this many hours after the start of the payment day is late.
+LATE_AFTER_HOURS = 48
+
+
+def late_arrival_summary(first_copies: DataFrame) -> DataFrame:
+    """Per payment month: first copies, how many arrived late (more than 48
+    hours after the start of their payment day) and the largest lag in whole
+    days, to size how long late-data handling must wait."""
+    day_start = F.to_timestamp_ntz(F.col("txn_date"))
+    lag = F.col("ingested_at") - day_start
+    late = F.col("ingested_at") > day_start + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    return (first_copies
+            .withColumn("txn_month", X.month_label(X.parse_date("txn_date")))
+            .groupBy("txn_month")
+            .agg(F.count(F.lit(1)).alias("first_copies"),
+                 F.count_if(late).cast("long").alias("late_rows"),
+                 F.max(lag).alias("_max_lag"))
+            .select("txn_month", "first_copies", "late_rows",
+                    F.extract(F.lit("DAY"), F.col("_max_lag")).cast("int").alias("max_lag_days"))
+            .orderBy("txn_month"))
