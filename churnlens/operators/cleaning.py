@@ -3,9 +3,10 @@ median imputation and derived fields.
 
 Each step is a DataFrame -> DataFrame function; the two recipes
 ``clean_customers`` and ``clean_transactions`` chain them.  Statistics
-(fences, medians) are one-row aggregates broadcast back to the rows, so the
-plan stays a single Spark job per output and the de-duplication shuffle is
-computed once and reused by every statistic that needs it.
+(fences, medians) are one-row aggregates broadcast back to the rows.  The
+de-duplicated payments feed three passes (quartiles, median, output), so they
+are staged once as Parquet in the checkpoint folder: the raw table is
+shuffled once and each pass reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import expressions as X
 from churnlens.functions.stats import attach, iqr_fences, median_of
+from churnlens.operators.staging import stage
 
 # Plausible ages kept by cleaning (inclusive); wider than adult-only on purpose.
 CLEAN_AGE_RANGE = (18, 90)
@@ -125,7 +127,7 @@ def fenced_first_copies(raw: DataFrame, k: float = FENCE_K, exact: bool = True)
     (columns q1, q3, iqr, lower, upper, n) plus a ``fence_drop`` flag for
     rows the fence step removes: a present amount below 0 or above the upper
     fence.  The lower fence is not used by cleaning."""
-    first = first_copies(raw).withColumn("amount", X.nan_to_null("amount"))
+    first = stage(first_copies(raw).withColumn("amount", X.nan_to_null("amount")), "first_copies")
     fences = iqr_fences(first, "amount", k, exact)
     flagged = attach(first, fences)
     drop = F.col("amount").isNotNull() & ~F.col("amount").between(F.lit(0.0), F.col("upper"))

@@ -57,7 +57,10 @@ def churn_features(customers: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def churn_risk_scores(customers: DataFrame, transactions: DataFrame, seed: int = 7) -> DataFrame:
     """(customer_id, churn_probability) for every held-out account."""
-    feats = churn_features(customers, transactions)
+    # Materialise the features once in the checkpoint folder: fitting makes
+    # several passes and scoring another, none of which should repeat the
+    # cleaning lineage.
+    feats = churn_features(customers, transactions).checkpoint()
     train = feats.where(~is_held_out()).withColumn("label", F.col("is_churned").cast("double"))
     score = feats.where(is_held_out())
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
@@ -68,7 +71,7 @@ def churn_risk_scores(customers: DataFrame, transactions: DataFrame, seed: int =
     assembler = VectorAssembler(
         inputCols=NUMERIC_FEATURES + [f"{c}_vec" for c in CATEGORICAL_FEATURES],
         outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4,
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=4,
                         stepSize=0.1, subsamplingRate=0.8, seed=seed)
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(train)
     return (model.transform(score)
