@@ -5,7 +5,8 @@ task.  ``global_row_number`` instead range-partitions the rows by the sort
 key (a distributed sort), numbers rows inside each partition, and adds the
 count of all rows in earlier partitions.  Only one row per partition (the
 partition sizes) is combined centrally, and that table's size is bounded by
-the partition count.
+the partition count.  The numbered rows are staged once (Parquet in the
+checkpoint folder) so the sizes and the numbers come from the same split.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.staging import stage
+
 
 def global_row_number(df: DataFrame, order_by: list[Column], out: str = "rank",
                       num_partitions: int | None = None) -> DataFrame:
@@ -28,6 +31,10 @@ def global_row_number(df: DataFrame, order_by: list[Column], out: str = "rank",
     # and counts rows of the partition, in iteration order, in the lower 33.
     ordered = ordered.withColumn(
         "_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
+    # Partition sizes and local numbers must come from the same split of the
+    # rows.  Two executions of the range shuffle may sample different bounds,
+    # so the numbered rows are staged once and both passes read that copy.
+    ordered = stage(ordered, "ranked")
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",
