@@ -18,9 +18,10 @@ from churnlens.functions import expressions as X
 from churnlens.operators import cleaning, history, quality
 from churnlens.plans import analytics as A
 from churnlens.plans import job, model
-from churnlens.session import run_folder, table_path
+from churnlens.operators.versioned import VersionedTable
+from churnlens.session import job_folder, run_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
-from churnlens.sources.tables import read_raw
+from churnlens.sources.tables import read_raw, write_table
 from churnlens.streaming import jobs as streams
 
 # As-of moment of the point-in-time account report.
@@ -41,18 +42,32 @@ def customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "customer_updates")
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, filled accounts with tenure and age band."""
+def _clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(customers_raw(spark, data_dir))
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, fenced and imputed row per payment."""
+def _clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(transactions_raw(spark, data_dir))
 
 
 def _clean_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return clean_customers(spark, data_dir), clean_transactions(spark, data_dir)
+    return _clean_customers(spark, data_dir), _clean_transactions(spark, data_dir)
+
+
+def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, filled accounts with tenure and age band, stored (replacing
+    earlier contents) and returned from the store."""
+    out = job_folder(spark, "clean_customers", data_dir)
+    write_table(_clean_customers(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed, fenced and imputed row per payment, stored (replacing
+    earlier contents, partitioned by month) and returned from the store."""
+    out = job_folder(spark, "clean_transactions", data_dir)
+    write_table(_clean_transactions(spark, data_dir), out, partition_by=["txn_month"])
+    return spark.read.parquet(out).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- cleaning audits
@@ -232,7 +247,7 @@ def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed list of non-zero findings, stored as a table (replaced on
     every run) and returned from the store."""
-    out = run_folder(spark, "quality_issues")
+    out = job_folder(spark, "quality_issues", data_dir)
     issues = quality.quality_issues(customers_raw(spark, data_dir), transactions_raw(spark, data_dir))
     issues.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).orderBy("seq")
@@ -272,15 +287,16 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all corrections into the stored account table.
 
-    The account table is stored in versions; merging the corrections writes
-    a new version, and a repeated batch leaves the rows unchanged."""
-    out = run_folder(spark, "customers_upsert")
-    state = history.account_state(customers_raw(spark, data_dir))
-    state.write.mode("overwrite").parquet(f"{out}/v0")
-    merged = history.merge_corrections(spark.read.parquet(f"{out}/v0"),
-                                       customer_updates(spark, data_dir))
-    merged.write.mode("overwrite").parquet(f"{out}/v1")
-    return history.account_view(spark.read.parquet(f"{out}/v1"))
+    The table is stored in versions: the first run loads the raw accounts as
+    version 0, and each merge writes the next version from the newest one.
+    The merge keeps, per field, the newest correction by event time, so a
+    repeated batch leaves the rows unchanged."""
+    table = VersionedTable(spark, job_folder(spark, "customers_upsert", data_dir))
+    if table.newest_version() is None:
+        table.write(history.account_state(customers_raw(spark, data_dir)), 0)
+    newest = table.newest_version()
+    table.write(history.merge_corrections(table.read(), customer_updates(spark, data_dir)), newest + 1)
+    return history.account_view(table.read())
 
 
 def customer_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,12 +329,12 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_customers(spark, table_path(data_dir, "customers_raw"),
-                                   run_folder(spark, "ingest_customers"))
+                                   job_folder(spark, "ingest_customers", data_dir))
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_transactions(spark, table_path(data_dir, "transactions_raw"),
-                                      run_folder(spark, "ingest_transactions"))
+                                      job_folder(spark, "ingest_transactions", data_dir))
 
 
 def transactions_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +343,9 @@ def transactions_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------- streams
+# Each call replays the whole input into a fresh folder, so the report always
+# reflects the current files.  To keep a stream running across restarts, call
+# the functions in churnlens.streaming.jobs with a fixed output folder.
 
 def stream_first_copy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_first_copy_transactions(
@@ -371,10 +390,10 @@ def synthetic_churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir),
-                                run_folder(spark, "churn_report_job"))
+                                job_folder(spark, "churn_report_job", data_dir))
 
 
 def churn_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "churn_report_table")
+    out = job_folder(spark, "churn_report_table", data_dir)
     job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir), out)
     return spark.read.parquet(f"{out}/report").orderBy("section_no", "row_no")

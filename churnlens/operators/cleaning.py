@@ -25,6 +25,8 @@ FENCE_K = 3.0
 # Defaults filled into missing categorical fields.
 CUSTOMER_DEFAULTS = {"gender": "Other", "city": "Unknown", "plan": "Free"}
 TRANSACTION_DEFAULTS = {"product_type": "Unknown"}
+CLEAN_TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "txn_date", "amount", "product_type",
+                             "channel", "txn_month", "txn_quarter"]
 
 
 # ---------------------------------------------------------------- generic steps

@@ -10,6 +10,7 @@ folder, which is what tests rely on.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -76,6 +77,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/churnlens/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The stable output folder of ``job`` over one input folder.
+
+    Re-running the job on the same input writes to the same place, so stored
+    tables are replaced rather than duplicated, and streams and incremental
+    loads resume from their checkpoints and commit logs."""
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/churnlens/{job}/{key}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

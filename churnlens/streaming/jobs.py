@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from churnlens.functions import expressions as X
 from churnlens.operators import history
 from churnlens.operators.keyed_store import insert_new_keys, read_store, write_batch_partition
+from churnlens.operators.versioned import VersionedTable
 from churnlens.schemas import CUSTOMER_UPDATES, TRANSACTIONS_RAW
 
 # Rows whose arrival is more than this many hours after the start of their
@@ -218,23 +219,10 @@ def stream_hourly_arrivals(spark: SparkSession, source: str, out_dir: str,
 
 # ---------------------------------------------------------------- account corrections
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    stored = read_store(spark, path)
-    if stored is None:
-        return None
-    # The newest version is a single integer from the partition listing.
-    newest = stored.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return stored.where(F.col("version") == newest).drop("version")
-
-
-def upsert_handler(state_path: str) -> Callable[[DataFrame, int], None]:
+def upsert_handler(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = _latest_version(spark, state_path, batch_id)
-        merged = history.merge_corrections(base, batch)
-        write_batch_partition(merged, state_path, "version", batch_id)
+        base = table.read(before=batch_id)
+        table.write(history.merge_corrections(base, batch), batch_id)
     return handle
 
 
@@ -247,9 +235,9 @@ def stream_customer_upsert(spark: SparkSession, customers_raw: DataFrame, source
     own and writes its own, so a replayed batch recomputes the same version.
     Per-field versions (updated_at, update_id) make the merge order-free:
     a correction older than the stored value never overwrites it."""
-    state = f"{out_dir}/accounts"
-    if read_store(spark, state) is None:
-        write_batch_partition(history.account_state(customers_raw), state, "version", -1)
+    table = VersionedTable(spark, f"{out_dir}/accounts")
+    if table.newest_version() is None:
+        table.write(history.account_state(customers_raw), -1)
     run_to_completion(read_stream(spark, source, CUSTOMER_UPDATES, max_files_per_trigger),
-                      upsert_handler(state), f"{out_dir}/_checkpoint")
-    return history.account_view(_latest_version(spark, state, 1 << 62))
+                      upsert_handler(table), f"{out_dir}/_checkpoint")
+    return history.account_view(table.read())
