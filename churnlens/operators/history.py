@@ -88,6 +88,35 @@ def customer_at_date(customers_raw: DataFrame, updates: DataFrame, as_of: str) -
 
 # ---------------------------------------------------------------- history walks
 
+# The raw value sorts before every correction; its bucket is the earliest one.
+_START_BUCKET = "0001-01-01 00:00:00"
+
+
+def previous_in_sequence(df: DataFrame, key: str, order_by: list[str], value: str,
+                         bucket: Column) -> DataFrame:
+    """Add ``prev``: the ``value`` of the row just before each row within
+    ``key``, in ``order_by`` order.
+
+    A window partitioned by the key alone would put one very active key's
+    whole history in one task.  Rows are instead cut into (key, bucket)
+    segments, where ``bucket`` is a coarse, order-preserving part of the
+    order (a day of the correction time): the previous value is found inside
+    a segment, and the first row of a segment takes the last value of the
+    key's previous segment, found over one row per segment."""
+    order = [F.asc_nulls_first(c) for c in order_by]
+    seg = df.withColumn("_bucket", bucket)
+    in_seg = Window.partitionBy(key, "_bucket").orderBy(*order)
+    seg = (seg.withColumn("prev", F.lag(value).over(in_seg))
+              .withColumn("_first", F.row_number().over(in_seg) == 1))
+    lasts = seg.groupBy(key, "_bucket").agg(
+        F.max(F.struct(*[F.col(c) for c in order_by], F.col(value).alias("_v")))["_v"].alias("_last"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    lasts = lasts.select(key, "_bucket", F.lag("_last").over(across).alias("_carry"))
+    return (seg.join(lasts, [key, "_bucket"])
+               .withColumn("prev", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("prev")))
+               .drop("_bucket", "_first", "_carry"))
+
+
 def _field_history(customers_raw: DataFrame, updates: DataFrame, field: str) -> DataFrame:
     """Per account, its raw value followed by every correction carrying a
     value for ``field``, each row with the value current before it (``prev``).
@@ -99,11 +128,11 @@ def _field_history(customers_raw: DataFrame, updates: DataFrame, field: str) ->
     steps = (distinct_corrections(updates).where(F.col(field).isNotNull())
              .select("customer_id", "updated_at", "update_id", F.col(field).alias("value"),
                      F.lit(False).alias("_raw")))
-    w = Window.partitionBy("customer_id").orderBy(
-        F.asc_nulls_first("updated_at"), F.asc_nulls_first("update_id"))
-    return (start.unionByName(steps)
-            .withColumn("prev", F.lag("value").over(w))
-            .where(~F.col("_raw")).drop("_raw"))
+    day = F.coalesce(F.date_trunc("day", "updated_at"),
+                     F.lit(_START_BUCKET).cast("timestamp_ntz"))
+    walked = previous_in_sequence(start.unionByName(steps), "customer_id",
+                                  ["updated_at", "update_id"], "value", day)
+    return walked.where(~F.col("_raw")).drop("_raw")
 
 
 def plan_transitions(customers_raw: DataFrame, updates: DataFrame) -> DataFrame:

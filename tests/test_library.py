@@ -147,3 +147,25 @@ def test_filters_reach_the_scan(spark):
     plan = raw.where(F.col("channel") == "API").select("amount")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,API)]" in plan
     assert "ReadSchema: struct<amount:double,channel:string>" in plan
+
+
+def test_previous_in_sequence_matches_a_plain_walk(spark):
+    from datetime import datetime, timedelta
+
+    from churnlens.operators.history import previous_in_sequence
+    # One very active key (most rows, spread over many days) and a few quiet ones.
+    rows = []
+    for i in range(400):
+        key = "hot" if i % 5 else f"k{i % 3}"
+        ts = datetime(2022, 1, 1) + timedelta(hours=7 * i)
+        rows.append((key, ts, i, f"v{(i * 37) % 4}"))
+    rows.append(("hot", datetime(2022, 1, 1) + timedelta(hours=7 * 8), 10_000, "tie"))
+    df = spark.createDataFrame(rows, "key string, ts timestamp_ntz, id long, value string")
+    got = {r.id: r.prev for r in previous_in_sequence(
+        df, "key", ["ts", "id"], "value", F.date_trunc("day", "ts")).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for prev, cur in zip([None] + seq[:-1], seq):
+            want[cur[2]] = prev[3] if prev else None
+    assert got == want
