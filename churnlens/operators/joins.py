@@ -1,0 +1,44 @@
+"""Equi-joins that stay balanced when one key holds a large share of rows.
+
+A shuffle join sends every row of a key to one task, so an account that
+makes a third of all payments makes one task do a third of the work.
+``skew_split_join`` finds the heavy keys first (a count per key with
+map-side combining), joins their rows through a broadcast of the matching
+dimension rows, and joins everything else with an ordinary shuffle join.
+
+The broadcast side has a proven bound: a key is heavy only when it holds
+more than ``1 / max_heavy_keys`` of the rows, so there are at most
+``max_heavy_keys`` heavy keys, whatever the data size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_HEAVY_KEYS = 1000
+
+
+def heavy_keys(facts: DataFrame, key: str, max_heavy_keys: int = DEFAULT_MAX_HEAVY_KEYS) -> DataFrame:
+    """Keys holding more than 1/max_heavy_keys of all rows (at most
+    max_heavy_keys of them)."""
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = facts.agg(F.count(F.lit(1)).alias("_total"))
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("_n") * F.lit(max_heavy_keys) > F.col("_total"))
+            .select(key))
+
+
+def skew_split_join(facts: DataFrame, dims: DataFrame, key: str, how: str = "inner",
+                    max_heavy_keys: int = DEFAULT_MAX_HEAVY_KEYS) -> DataFrame:
+    """``facts.join(dims, key, how)`` for ``how`` in inner/left, with the rows
+    of heavy keys joined by broadcast and the rest by a shuffle join.
+    ``dims`` must be unique on ``key``."""
+    if how not in ("inner", "left"):
+        raise ValueError("skew_split_join supports inner and left joins")
+    heavy = F.broadcast(heavy_keys(facts, key, max_heavy_keys))
+    heavy_facts = facts.join(heavy, key, "left_semi")
+    light_facts = facts.join(heavy, key, "left_anti")
+    heavy_dims = dims.join(heavy, key, "left_semi")
+    return (heavy_facts.join(F.broadcast(heavy_dims), key, how)
+            .unionByName(light_facts.join(dims, key, how)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import expressions as X
+from churnlens.operators.joins import skew_split_join
 from churnlens.operators.ranking import global_row_number
 
 
@@ -48,11 +49,12 @@ def churn_rate(customers: DataFrame, by: str, count_name: str = "customers") ->
 def customer_transactions(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each clean payment with its clean account's attributes (inner join).
 
-    Row-level, so it cannot be pre-aggregated: the accounts side is
-    broadcast when Spark's size statistics allow it, and otherwise adaptive
-    execution splits the hot account's partition (skew join)."""
+    Row-level, so it cannot be pre-aggregated.  The payments of the few
+    accounts that hold a large share of all payments are joined through a
+    broadcast of those accounts, the rest through a shuffle join, so the hot
+    account never becomes one oversized task."""
     acc = customers.select("customer_id", "plan", "city", "age_group", "is_churned")
-    return (transactions.join(acc, "customer_id", "inner")
+    return (skew_split_join(transactions, acc, "customer_id", "inner")
             .select("transaction_id", "customer_id", "txn_date", "amount", "product_type",
                     "channel", "txn_month", "plan", "city", "age_group", "is_churned"))
 
