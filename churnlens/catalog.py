@@ -397,3 +397,11 @@ def churn_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "churn_report_table", data_dir)
     job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir), out)
     return spark.read.parquet(f"{out}/report").orderBy("section_no", "row_no")
+
+
+def churn_by_payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.churn_by_payment_gap(*_clean_pair(spark, data_dir))
+
+
+def refund_share_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.refund_share_by_plan(*_clean_pair(spark, data_dir))

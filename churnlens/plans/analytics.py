@@ -372,3 +372,52 @@ def churn_by_primary_channel(customers: DataFrame, transactions: DataFrame) -> D
             .select("customer_id", F.col("_b.channel").alias("primary_channel")))
     acc = best.join(customers.select("customer_id", "is_churned"), "customer_id")
     return churn_rate(acc, "primary_channel").orderBy("primary_channel")
+
+
+# ---------------------------------------------------------------- further churn signals
+
+# Bands of the longest gap, in days, between an account's consecutive payment days.
+GAP_BANDS = [(0, 30, "0-30"), (31, 90, "31-90"), (91, 180, "91-180"), (181, None, "181+")]
+
+
+def churn_by_payment_gap(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Churn rate by the longest gap between an account's consecutive payment
+    days: a long silence is an early sign of churn.  Accounts with one
+    payment day are 'single', accounts without clean payments 'none'.
+
+    Payments are first reduced to distinct (account, day) pairs, so even the
+    most active account has at most one row per calendar day in the window."""
+    days = transactions.select("customer_id", "txn_date").distinct()
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    gaps = (days.withColumn("_gap", F.datediff("txn_date", F.lag("txn_date").over(w)))
+            .groupBy("customer_id").agg(F.max("_gap").alias("max_gap"),
+                                         F.count(F.lit(1)).alias("_days")))
+    acc = customers.select("customer_id", "is_churned").join(gaps, "customer_id", "left")
+    band = F.when(F.col("_days").isNull(), "none").when(F.col("_days") == 1, "single")
+    for lo, hi, label in GAP_BANDS:
+        cond = F.col("max_gap") >= lo if hi is None else F.col("max_gap").between(lo, hi)
+        band = band.when(cond, label)
+    order = F.create_map(*[x for i, b in enumerate(["none", "single"] + [g[2] for g in GAP_BANDS])
+                           for x in (F.lit(b), F.lit(i))])
+    return (churn_rate(acc.withColumn("gap_band", band), "gap_band")
+            .orderBy(order[F.col("gap_band")])
+            .select("gap_band", "customers", "churned", "churn_rate_pct"))
+
+
+def refund_share_by_plan(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per plan of paying accounts: revenue, refund amounts and the share of
+    revenue that refunds make up (refunds are recorded as positive amounts
+    with product type 'Refund')."""
+    refund = F.col("product_type") == "Refund"
+    per = transactions.groupBy("customer_id").agg(
+        F.sum(X.thousandths("amount")).alias("amount_k"),
+        F.sum(F.when(refund, X.thousandths("amount")).otherwise(0)).alias("refund_k"))
+    acc = per.join(customers.select("customer_id", "plan"), "customer_id")
+    return (acc.groupBy("plan")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("amount_k").alias("amount_k"),
+                 F.sum("refund_k").alias("refund_k"))
+            .select("plan", "customers",
+                    X.money_total(F.col("amount_k")).alias("revenue"),
+                    X.money_total(F.col("refund_k")).alias("refunds"),
+                    X.round_ratio(F.col("refund_k") * 100, F.col("amount_k"), 1).alias("refund_share_pct"))
+            .orderBy(F.desc("refund_share_pct"), "plan"))
