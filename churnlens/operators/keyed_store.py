@@ -32,13 +32,13 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 def insert_new_keys(batch: DataFrame, path: str, batch_col: str, batch_value: int | str,
                     keys: list[str], order_by: list[Column | str],
-                    committed: DataFrame | None = None) -> DataFrame:
+                    committed: list | None = None) -> DataFrame:
     """Store the first row per key of ``batch`` whose key is not yet stored by
     an earlier batch, as partition ``batch_col=batch_value``.
 
     Earlier batches are those with a smaller batch value, or, when
-    ``committed`` (a DataFrame with column ``batch_col``) is given, exactly
-    the committed ones.  Returns the rows written for this batch, read back
+    ``committed`` (a list of batch values) is given, exactly those batches
+    (a partition filter, so other batches' files are not read).  Returns the rows written for this batch, read back
     from the store so later steps do not recompute the batch's lineage."""
     spark = batch.sparkSession
     first = dedup_keep_first(batch, keys, order_by)
@@ -47,7 +47,7 @@ def insert_new_keys(batch: DataFrame, path: str, batch_col: str, batch_value: in
         if committed is None:
             stored = stored.where(F.col(batch_col) < F.lit(batch_value))
         else:
-            stored = stored.join(committed.select(batch_col), batch_col, "left_semi")
+            stored = stored.where(F.col(batch_col).cast("string").isin([str(v) for v in committed]))
         first = first.join(stored.select(*keys), keys, "left_anti")
     (first.withColumn(batch_col, F.lit(batch_value))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -33,18 +33,26 @@ class FirstCopyTable:
             return self.spark.createDataFrame([], "batch_key string")
         return log.select("batch_key")
 
-    def is_committed(self, batch_key: str) -> bool:
-        return self.committed().where(F.col("batch_key") == batch_key).limit(1).count() > 0
+    def committed_keys(self) -> list[str]:
+        """Keys of committed batches (one small row per batch)."""
+        return sorted({r.batch_key for r in self.committed().collect()})
 
-    def load(self, batch: DataFrame, batch_key: str) -> bool:
-        """Load one batch; returns False when it was already committed."""
-        if self.is_committed(batch_key):
+    def load(self, batch: DataFrame, batch_key: str, committed: list[str] | None = None) -> bool:
+        """Load one batch; returns False when it was already committed.
+
+        ``committed`` is the list of committed batch keys when the caller
+        already read it; stored rows of those batches are the only ones the
+        batch is checked against (a partition filter on the batch key)."""
+        if committed is None:
+            committed = self.committed_keys()
+        if batch_key in committed:
             return False
         insert_new_keys(batch, self.rows_path, "batch_key", batch_key, ["transaction_id"],
-                        ["ingest_seq"], committed=self.committed())
+                        ["ingest_seq"], committed=committed)
         (self.spark.createDataFrame([(batch_key,)], "batch_key string")
          .withColumn("committed_at", F.current_timestamp())
          .write.mode("append").parquet(self.commits_path))
+        committed.append(batch_key)
         return True
 
     def table(self) -> DataFrame:
@@ -52,7 +60,8 @@ class FirstCopyTable:
         rows = read_store(self.spark, self.rows_path)
         if rows is None:
             return self.spark.createDataFrame([], TRANSACTIONS_RAW)
-        return (rows.join(self.committed(), "batch_key", "left_semi")
+        keys = self.committed_keys()
+        return (rows.where(F.col("batch_key").cast("string").isin(keys))
                 .select(*TRANSACTIONS_RAW.fieldNames()))
 
 
@@ -74,6 +83,7 @@ def load_incrementally(spark: SparkSession, transactions: DataFrame, path: str,
     """Load all arrival batches of ``transactions`` in order into the table at
     ``path`` (already committed batches are skipped) and return the table."""
     table = FirstCopyTable(spark, path)
+    committed = table.committed_keys()
     for key, batch in arrival_batches(transactions, period):
-        table.load(batch, key)
+        table.load(batch, key, committed)
     return table.table()

@@ -185,3 +185,14 @@ def test_skew_split_join_equals_a_plain_join(spark, how):
     got = skew_split_join(facts, dims, "k", how, max_heavy_keys=10)
     want = facts.join(dims, "k", how)
     assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_cleaning_does_not_depend_on_input_partitioning(spark, parts):
+    raw_c = read_raw(spark, data_dir("sf0.001"), "customers_raw")
+    raw_t = read_raw(spark, data_dir("sf0.001"), "transactions_raw")
+    base = normalise(cleaning.clean_transactions(raw_t).collect())
+    shuffled = normalise(cleaning.clean_transactions(raw_t.repartition(parts)).collect())
+    assert base == shuffled
+    assert (normalise(cleaning.clean_customers(raw_c).collect())
+            == normalise(cleaning.clean_customers(raw_c.repartition(parts)).collect()))

@@ -101,7 +101,7 @@ def test_incremental_load_reload_and_crash(spark, txn_small):
     from churnlens.operators.keyed_store import insert_new_keys
     key, batch = batches[2]
     insert_new_keys(batch, table.rows_path, "batch_key", key, ["transaction_id"], ["ingest_seq"],
-                    committed=table.committed())
+                    committed=table.committed_keys())
     for key, batch in batches[2:]:
         table.load(batch, key)
     got = table.table()
