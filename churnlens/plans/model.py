@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.plans.analytics import customer_spend_profile
+from churnlens.session import checkpoint_root
 
 NUMERIC_FEATURES = ["age", "tenure_days", "txn_count", "total_spend", "avg_amount_f",
                     "active_months", "recency_days", "span_days", "months_since_first"]
@@ -60,6 +61,7 @@ def churn_risk_scores(customers: DataFrame, transactions: DataFrame, seed: int =
     # Materialise the features once in the checkpoint folder: fitting makes
     # several passes and scoring another, none of which should repeat the
     # cleaning lineage.
+    checkpoint_root(customers.sparkSession)
     feats = churn_features(customers, transactions).checkpoint()
     train = feats.where(~is_held_out()).withColumn("label", F.col("is_churned").cast("double"))
     score = feats.where(is_held_out())
