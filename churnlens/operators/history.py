@@ -89,7 +89,7 @@ def customer_at_date(customers_raw: DataFrame, updates: DataFrame, as_of: str) -
 # ---------------------------------------------------------------- history walks
 
 # The raw value sorts before every correction; its bucket is the earliest one.
-_START_BUCKET = "0001-01-01 00:00:00"
+_START_BUCKET = "0001-01-01"
 
 
 def previous_in_sequence(df: DataFrame, key: str, order_by: list[str], value: str,
@@ -128,8 +128,7 @@ def _field_history(customers_raw: DataFrame, updates: DataFrame, field: str) ->
     steps = (distinct_corrections(updates).where(F.col(field).isNotNull())
              .select("customer_id", "updated_at", "update_id", F.col(field).alias("value"),
                      F.lit(False).alias("_raw")))
-    day = F.coalesce(F.date_trunc("day", "updated_at"),
-                     F.lit(_START_BUCKET).cast("timestamp_ntz"))
+    day = F.coalesce(F.to_date("updated_at"), F.lit(_START_BUCKET).cast("date"))
     walked = previous_in_sequence(start.unionByName(steps), "customer_id",
                                   ["updated_at", "update_id"], "value", day)
     return walked.where(~F.col("_raw")).drop("_raw")

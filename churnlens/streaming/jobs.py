@@ -71,6 +71,14 @@ def _late(ts: str = "ingested_at", day: str = "txn_date") -> F.Column:
     return F.col(ts) > start + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
 
 
+def _hour_start(ts: str) -> F.Column:
+    """The whole hour containing a timestamp without time zone, kept without
+    time zone (no session time zone is involved)."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
 # ---------------------------------------------------------------- first copies
 
 def first_copy_handler(store: str) -> Callable[[DataFrame, int], None]:
@@ -186,7 +194,7 @@ def hourly_arrivals_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        per_key = (batch.withColumn("window_start", F.date_trunc("hour", "ingested_at"))
+        per_key = (batch.withColumn("window_start", _hour_start("ingested_at"))
                    .groupBy("window_start", "transaction_id")
                    .agg(F.count(F.lit(1)).alias("n"), F.count_if(_late()).alias("late")))
         write_batch_partition(per_key, partials, "batch_id", batch_id)
