@@ -18,6 +18,7 @@ from churnlens.functions import expressions as X
 from churnlens.operators import cleaning, history, quality
 from churnlens.plans import analytics as A
 from churnlens.plans import job, model
+from churnlens.plans.clean_tables import clean_tables
 from churnlens.operators.versioned import VersionedTable
 from churnlens.session import job_folder, run_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
@@ -51,7 +52,9 @@ def _clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _clean_customers(spark, data_dir), _clean_transactions(spark, data_dir)
+    """Clean accounts and payments for the reports, cleaned once per input
+    and read from the stored copy afterwards."""
+    return clean_tables(spark, data_dir)
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

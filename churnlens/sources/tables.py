@@ -64,8 +64,10 @@ def raw_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFram
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store a table, replacing earlier contents, so a re-run never appends."""
-    writer = df.write.mode("overwrite")
+    """Store a table, replacing all earlier contents (static overwrite, even
+    for partitioned tables), so a re-run never appends or leaves stale
+    partitions behind."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -196,3 +196,30 @@ def test_cleaning_does_not_depend_on_input_partitioning(spark, parts):
     assert base == shuffled
     assert (normalise(cleaning.clean_customers(raw_c).collect())
             == normalise(cleaning.clean_customers(raw_c.repartition(parts)).collect()))
+
+
+def test_clean_tables_are_reused_until_the_input_changes(spark):
+    import shutil
+
+    from churnlens.plans.clean_tables import clean_tables, input_fingerprint
+    from churnlens.session import table_path
+    src = data_dir("sf0.001")
+    copy = tempfile.mkdtemp(prefix="input-copy-")
+    for t in ("customers_raw", "transactions_raw"):
+        shutil.copy(table_path(src, t), table_path(copy, t))
+    paths = [table_path(copy, "customers_raw"), table_path(copy, "transactions_raw")]
+    before = input_fingerprint(spark, paths)
+    c1, t1 = clean_tables(spark, copy)
+    c2, t2 = clean_tables(spark, copy)
+    assert sorted(c1.inputFiles()) == sorted(c2.inputFiles())
+    assert sorted(t1.inputFiles()) == sorted(t2.inputFiles())
+    assert normalise(t1.collect()) == normalise(cleaning.clean_transactions(
+        read_raw(spark, copy, "transactions_raw")).collect())
+    # Replacing an input file gives a new fingerprint and a fresh clean copy.
+    fixtures.transactions(spark).coalesce(1).write.mode("overwrite").parquet(f"{copy}/tmp_txn")
+    shutil.rmtree(table_path(copy, "transactions_raw"), ignore_errors=True)
+    import glob
+    shutil.copy(glob.glob(f"{copy}/tmp_txn/*.parquet")[0], table_path(copy, "transactions_raw"))
+    assert input_fingerprint(spark, paths) != before
+    _, t3 = clean_tables(spark, copy)
+    assert t3.count() == 10
