@@ -104,53 +104,53 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- account segments
 
 def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn_by_plan(clean_customers(spark, data_dir))
+    return A.churn_by_plan(_clean_pair(spark, data_dir)[0])
 
 
 def churn_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn_by_age_group(clean_customers(spark, data_dir))
+    return A.churn_by_age_group(_clean_pair(spark, data_dir)[0])
 
 
 def churn_by_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn_by_segment_cube(clean_customers(spark, data_dir))
+    return A.churn_by_segment_cube(_clean_pair(spark, data_dir)[0])
 
 
 def highest_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.highest_churn_segments(clean_customers(spark, data_dir))
+    return A.highest_churn_segments(_clean_pair(spark, data_dir)[0])
 
 
 def longest_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.longest_tenure(clean_customers(spark, data_dir))
+    return A.longest_tenure(_clean_pair(spark, data_dir)[0])
 
 
 # ---------------------------------------------------------------- payments only
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.monthly_trend(clean_transactions(spark, data_dir))
+    return A.monthly_trend(_clean_pair(spark, data_dir)[1])
 
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.quarterly_revenue(clean_transactions(spark, data_dir))
+    return A.quarterly_revenue(_clean_pair(spark, data_dir)[1])
 
 
 def daily_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.daily_payment_volume(clean_transactions(spark, data_dir))
+    return A.daily_payment_volume(_clean_pair(spark, data_dir)[1])
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.revenue_by_product(clean_transactions(spark, data_dir))
+    return A.revenue_by_product(_clean_pair(spark, data_dir)[1])
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.revenue_by_channel(clean_transactions(spark, data_dir))
+    return A.revenue_by_channel(_clean_pair(spark, data_dir)[1])
 
 
 def rolling_three_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rolling_three_month_revenue(clean_transactions(spark, data_dir))
+    return A.rolling_three_month_revenue(_clean_pair(spark, data_dir)[1])
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.month_over_month_growth(clean_transactions(spark, data_dir))
+    return A.month_over_month_growth(_clean_pair(spark, data_dir)[1])
 
 
 # ---------------------------------------------------------------- payments with accounts
