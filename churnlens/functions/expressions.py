@@ -38,6 +38,12 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t.cast("double"))
 
 
+def coerce_numeric(c: Column | str) -> Column:
+    """Any column to a number: text is parsed as a decimal number, numbers
+    pass through; unparseable text and NaN become null."""
+    return nan_to_null(parse_decimal(c))
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN is a missing value; turn it into null so it never ranks or sums."""
     c = col(c)

@@ -53,3 +53,8 @@ def median_of(df: DataFrame, value: str, exact: bool = True, alias: str = "media
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row statistic to every row of ``df``."""
     return df.crossJoin(F.broadcast(one_row))
+
+
+def count_where(df: DataFrame, predicate: Column, alias: str = "n_rows") -> DataFrame:
+    """One row: how many rows meet ``predicate`` (null counts as not met)."""
+    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).cast("long").alias(alias))

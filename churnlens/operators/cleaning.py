@@ -71,6 +71,18 @@ def fill_constants(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     return df.na.fill(defaults)
 
 
+def filter_iqr(df: DataFrame, c: str, k: float = FENCE_K, floor: float | None = 0.0,
+               exact: bool = True) -> DataFrame:
+    """Keep rows whose value lies inside the k*IQR fence of the column, or is
+    missing.  With ``floor`` set, the lower bound is that floor instead of
+    Q1 - k*IQR (payments use 0: a negative amount is never valid, a small
+    positive one always is)."""
+    fences = iqr_fences(df, c, k, exact).select("lower", "upper")
+    lower = F.lit(floor) if floor is not None else F.col("lower")
+    kept = attach(df, fences).where(F.col(c).between(lower, F.col("upper")) | F.col(c).isNull())
+    return kept.drop("lower", "upper")
+
+
 def truncate_int(c: Column | str) -> Column:
     """Truncate toward zero to an integer."""
     return X.col(c).cast("int")

@@ -223,3 +223,17 @@ def test_clean_tables_are_reused_until_the_input_changes(spark):
     assert input_fingerprint(spark, paths) != before
     _, t3 = clean_tables(spark, copy)
     assert t3.count() == 10
+
+
+def test_filter_iqr_and_coercion_on_edge_rows(spark):
+    t = fixtures.transactions(spark).withColumn("amount", X.nan_to_null("amount"))
+    kept = {r.transaction_id for r in cleaning.filter_iqr(t, "amount").collect()}
+    # Fences over all 12 present values (repeats included): Q1 = 13.75, Q3 = 42.5,
+    # upper = 128.75; the floor 0 drops the negative, the upper fence the huge one.
+    assert "T08" not in kept and "T09" not in kept and {"T07", "T12", "T10"} <= kept
+    two_sided = {r.transaction_id for r in cleaning.filter_iqr(t, "amount", floor=None).collect()}
+    assert "T08" in two_sided and "T09" not in two_sided
+    ages = spark.createDataFrame([(" 41",), ("34.0",), ("forty",), ("4O",), ("",), (None,), ("NaN",)], "age string")
+    assert [r[0] for r in ages.select(X.coerce_numeric("age")).collect()] == [41.0, 34.0, None, None, None, None, None]
+    from churnlens.functions.stats import count_where
+    assert count_where(t, F.col("amount") < 0).first()[0] == 1
