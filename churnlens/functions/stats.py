@@ -3,10 +3,10 @@
 A statistic is never pulled to the driver: it is computed as a one-row
 aggregate and attached to the rows that need it with a broadcast cross join
 (one row, so the broadcast size is fixed).  Exact quantiles use Spark's
-``percentile`` aggregate, which interpolates linearly at position
-p * (n - 1) like the usual "linear" method; its final merge holds one count
-per distinct value, which is bounded for money with two decimals.  For
-columns of unbounded cardinality use ``exact=False`` (``percentile_approx``).
+``percentile`` semantics (linear interpolation at position p * (n - 1)),
+computed by ``functions.selection.exact_quantiles`` so no task holds more
+than a bounded number of distinct values.  ``exact=False`` uses
+``percentile_approx`` in a single pass.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.functions.selection import exact_quantiles
+
 APPROX_ACCURACY = 100_000
 
 
@@ -27,27 +29,37 @@ def quantiles_expr(c: Column, probs: list[float], exact: bool = True,
 
 def iqr_fences(df: DataFrame, value: str, k: float = 3.0, exact: bool = True,
                prefix: str = "") -> DataFrame:
-    """One row: n, q1, q3, iqr, lower, upper over the non-null values of ``value``."""
-    q = quantiles_expr(F.col(value), [0.25, 0.75], exact)
+    """One row: n, q1, q3, iqr, lower, upper over the non-null values of ``value``.
+
+    Exact quartiles come from ``exact_quantiles`` (bounded per task at any
+    size) and are returned as a one-row DataFrame of constants; approximate
+    ones stay a lazy ``percentile_approx`` aggregate."""
+    names = [f"{prefix}{c}" for c in ("n", "q1", "q3", "iqr", "lower", "upper")]
+    if exact:
+        n, (q1, q3) = exact_quantiles(df, value, [0.25, 0.75])
+        if q1 is None:
+            row = (n, None, None, None, None, None)
+        else:
+            iqr = q3 - q1
+            row = (n, q1, q3, iqr, q1 - k * iqr, q3 + k * iqr)
+        schema = ", ".join(f"{c} {'bigint' if i == 0 else 'double'}" for i, c in enumerate(names))
+        return df.sparkSession.createDataFrame([row], schema)
+    q = quantiles_expr(F.col(value), [0.25, 0.75], exact=False)
     stats = df.agg(F.count(value).alias("n"), q.alias("_q"))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     iqr = q3 - q1
-    out = stats.select(
-        F.col("n").alias(f"{prefix}n"),
-        q1.alias(f"{prefix}q1"),
-        q3.alias(f"{prefix}q3"),
-        iqr.alias(f"{prefix}iqr"),
-        (q1 - F.lit(k) * iqr).alias(f"{prefix}lower"),
-        (q3 + F.lit(k) * iqr).alias(f"{prefix}upper"),
-    )
-    return out
+    return stats.select(F.col("n").alias(names[0]), q1.alias(names[1]), q3.alias(names[2]),
+                        iqr.alias(names[3]), (q1 - F.lit(k) * iqr).alias(names[4]),
+                        (q3 + F.lit(k) * iqr).alias(names[5]))
 
 
 def median_of(df: DataFrame, value: str, exact: bool = True, alias: str = "median") -> DataFrame:
     """One row: the median of the non-null values (mean of the middle pair
     for an even count when exact), or null when there are none."""
-    m = F.median(value) if exact else F.percentile_approx(value, 0.5, APPROX_ACCURACY)
-    return df.agg(m.cast("double").alias(alias))
+    if exact:
+        _, (m,) = exact_quantiles(df, value, [0.5])
+        return df.sparkSession.createDataFrame([(m,)], f"{alias} double")
+    return df.agg(F.percentile_approx(value, 0.5, APPROX_ACCURACY).cast("double").alias(alias))
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:

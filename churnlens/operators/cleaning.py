@@ -187,21 +187,14 @@ def amount_quartiles(raw: DataFrame, k: float = FENCE_K, exact: bool = True) ->
 def cleaning_medians(customers_raw: DataFrame, transactions_raw: DataFrame,
                      k: float = FENCE_K, exact: bool = True) -> DataFrame:
     """The medians cleaning fills with (column_name, n, missing, median)."""
-    ages = age_filtered(customers_raw)
-    age_row = ages.agg(
-        F.lit("age").alias("column_name"),
-        F.count("age_num").alias("n"),
-        F.count_if(F.col("age_num").isNull()).alias("missing"),
-        F.median("age_num").cast("double").alias("median") if exact
-        else F.percentile_approx("age_num", 0.5).cast("double").alias("median"))
+    def row(df: DataFrame, c: str, name: str) -> DataFrame:
+        counts = df.agg(F.lit(name).alias("column_name"), F.count(c).alias("n"),
+                        F.count_if(F.col(c).isNull()).alias("missing"))
+        return counts.crossJoin(median_of(df, c, exact, alias="median"))
+
     kept = fenced_first_copies(transactions_raw, k, exact).where(~F.col("fence_drop"))
-    amount_row = kept.agg(
-        F.lit("amount").alias("column_name"),
-        F.count("amount").alias("n"),
-        F.count_if(F.col("amount").isNull()).alias("missing"),
-        F.median("amount").cast("double").alias("median") if exact
-        else F.percentile_approx("amount", 0.5).cast("double").alias("median"))
-    return age_row.unionByName(amount_row)
+    return (row(age_filtered(customers_raw), "age_num", "age")
+            .unionByName(row(kept, "amount", "amount")))
 
 
 def cleaning_audit(customers_raw: DataFrame, transactions_raw: DataFrame,

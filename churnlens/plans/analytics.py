@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import expressions as X
+from churnlens.functions.selection import exact_quantiles
 from churnlens.operators.joins import skew_split_join
 from churnlens.operators.ranking import global_row_number
 
@@ -350,10 +351,11 @@ def churn_by_frequency(customers: DataFrame, transactions: DataFrame) -> DataFra
     """Churn per quartile band of payment count (right-closed cuts at the exact
     quartiles of the count over all clean accounts)."""
     acc = payment_counts(customers, transactions)
-    cuts = acc.agg(F.percentile("n", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_c"))
-    n, c = F.col("n"), F.col("_c")
-    band = (F.when(n <= c[0], "Q1").when(n <= c[1], "Q2").when(n <= c[2], "Q3").otherwise("Q4"))
-    return (churn_rate(acc.crossJoin(F.broadcast(cuts)).withColumn("band", band), "band")
+    _, (c1, c2, c3) = exact_quantiles(acc, "n", [0.25, 0.5, 0.75])
+    n = F.col("n")
+    band = (F.when(n <= F.lit(c1), "Q1").when(n <= F.lit(c2), "Q2").when(n <= F.lit(c3), "Q3")
+            .otherwise("Q4"))
+    return (churn_rate(acc.withColumn("band", band), "band")
             .orderBy("band").select("band", "customers", "churned", "churn_rate_pct"))
 
 

@@ -237,3 +237,18 @@ def test_filter_iqr_and_coercion_on_edge_rows(spark):
     assert [r[0] for r in ages.select(X.coerce_numeric("age")).collect()] == [41.0, 34.0, None, None, None, None, None]
     from churnlens.functions.stats import count_where
     assert count_where(t, F.col("amount") < 0).first()[0] == 1
+
+
+@pytest.mark.parametrize("limit", [1000, 60])
+def test_exact_quantiles_narrowing_equals_percentile(spark, limit):
+    from churnlens.functions.selection import exact_quantiles
+    raw = read_raw(spark, data_dir("sf0.01"), "transactions_raw").select(X.nan_to_null("amount").alias("a"))
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
+    want = raw.agg(F.percentile("a", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    n, got = exact_quantiles(raw, "a", probs, limit=limit, accuracy=100)
+    assert n == raw.where("a IS NOT NULL").count()
+    assert got == [float(w) for w in want]
+    # Ties everywhere: a column with only three distinct values.
+    few = spark.range(0, 5000).select((F.col("id") % 3).cast("double").alias("v"))
+    want_few = few.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    assert exact_quantiles(few, "v", probs, limit=limit, accuracy=100)[1] == [float(w) for w in want_few]
