@@ -156,14 +156,3 @@ def monthly_churn_events(customers_raw: DataFrame, updates: DataFrame) -> DataFr
                  F.count_if("_return").cast("long").alias("returns"),
                  F.count_distinct("customer_id").alias("accounts"))
             .orderBy("month"))
-
-
-def state_columns() -> list[str]:
-    cols = ["customer_id", "gender", "signup_date"]
-    for f in CORRECTABLE:
-        cols += [f, _ver(f)]
-    return cols
-
-
-def version_of(state: DataFrame, field: str) -> Column:
-    return state[_ver(field)]

@@ -29,10 +29,6 @@ def _null_flag(df: DataFrame, c: str) -> Column:
     return X.is_missing(c, nan_is_missing=_is_float(df, c))
 
 
-def _long(df: DataFrame, id_cols: list[str], value_cols: list[str], var: str, val: str) -> DataFrame:
-    return df.unpivot(id_cols, value_cols, var, val)
-
-
 # ---------------------------------------------------------------- single checks
 
 def null_counts(tables: dict[str, DataFrame]) -> DataFrame:

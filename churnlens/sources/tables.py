@@ -59,10 +59,6 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name], name)
 
 
-def raw_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_raw(spark, data_dir, n) for n in names]
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Store a table, replacing all earlier contents (static overwrite, even
     for partitioned tables), so a re-run never appends or leaves stale
