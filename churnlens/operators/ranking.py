@@ -21,10 +21,12 @@ def global_row_number(df: DataFrame, order_by: list[Column], out: str = "rank",
                       num_partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1..N following ``order_by``, which must be a total order
     (include a unique key as the last sort column)."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_by)
-                 .sortWithinPartitions(*order_by)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged partitions are still contiguous ranges,
+    # so partition order remains sort order.
+    ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
+              else df.repartitionByRange(*order_by))
+    ordered = (ranged.sortWithinPartitions(*order_by)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_local", F.monotonically_increasing_id()))
     # monotonically_increasing_id packs the partition id into the upper bits
