@@ -18,7 +18,7 @@ from churnlens.functions import expressions as X
 from churnlens.operators import cleaning, history, quality
 from churnlens.plans import analytics as A
 from churnlens.plans import job, model
-from churnlens.plans.clean_tables import clean_tables
+from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables, committed, input_fingerprint
 from churnlens.operators.versioned import VersionedTable
 from churnlens.session import job_folder, run_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
@@ -391,14 +391,26 @@ def synthetic_churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.gen_transactions(spark, n_transactions, max(n_customers, 1))
 
 
+def _report_folder(spark: SparkSession, data_dir: str) -> str:
+    """Output folder of the report job for the current raw input files."""
+    key = input_fingerprint(spark, [table_path(data_dir, "customers_raw"),
+                                    table_path(data_dir, "transactions_raw")], CLEANING_VERSION)
+    return job_folder(spark, f"churn_report/{key}", data_dir)
+
+
 def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job (checks, cleaning, stored tables, report); every run
+    replaces the outputs of the previous run over the same input."""
     return job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir),
-                                job_folder(spark, "churn_report_job", data_dir))
+                                _report_folder(spark, data_dir))
 
 
 def churn_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_folder(spark, "churn_report_table", data_dir)
-    job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir), out)
+    """The long-format report table of the latest job run over the current
+    input; the job runs first when no committed report exists."""
+    out = _report_folder(spark, data_dir)
+    if not committed(spark, f"{out}/report"):
+        job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir), out)
     return spark.read.parquet(f"{out}/report").orderBy("section_no", "row_no")
 
 
