@@ -402,7 +402,7 @@ def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job (checks, cleaning, stored tables, report); every run
     replaces the outputs of the previous run over the same input."""
     return job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir),
-                                _report_folder(spark, data_dir))
+                                _report_folder(spark, data_dir), clean=clean_tables(spark, data_dir))
 
 
 def churn_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,7 +410,8 @@ def churn_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     input; the job runs first when no committed report exists."""
     out = _report_folder(spark, data_dir)
     if not committed(spark, f"{out}/report"):
-        job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir), out)
+        job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir), out,
+                             clean=clean_tables(spark, data_dir))
     return spark.read.parquet(f"{out}/report").orderBy("section_no", "row_no")
 
 

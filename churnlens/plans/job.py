@@ -61,19 +61,23 @@ def report_sections(issues: DataFrame, customers: DataFrame, transactions: DataF
 
 
 def run_churn_report(spark: SparkSession, customers_raw: DataFrame, transactions_raw: DataFrame,
-                     out_dir: str) -> DataFrame:
+                     out_dir: str, clean: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Run the whole job into ``out_dir`` and return (metric, n_rows).
 
     Stores: quality_issues, customers (clean), transactions (clean,
-    partitioned by txn_month so monthly reads prune files), report, summary."""
+    partitioned by txn_month so monthly reads prune files), report, summary.
+    ``clean`` may pass clean tables already computed from these raw tables
+    by the same recipes (for example a stored copy), which are then stored
+    instead of cleaning again."""
     issues = quality.quality_issues(customers_raw, transactions_raw)
     write_table(issues, f"{out_dir}/quality_issues")
 
-    write_table(cleaning.clean_customers(customers_raw), f"{out_dir}/customers")
-    write_table(cleaning.clean_transactions(transactions_raw), f"{out_dir}/transactions",
-                partition_by=["txn_month"])
+    if clean is None:
+        clean = (cleaning.clean_customers(customers_raw), cleaning.clean_transactions(transactions_raw))
+    write_table(clean[0], f"{out_dir}/customers")
+    write_table(clean[1], f"{out_dir}/transactions", partition_by=["txn_month"])
     customers = read_table(spark, f"{out_dir}/customers")
-    transactions = read_table(spark, f"{out_dir}/transactions")
+    transactions = read_table(spark, f"{out_dir}/transactions").select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
     stored_issues = read_table(spark, f"{out_dir}/quality_issues")
 
     write_table(report_table(report_sections(stored_issues, customers, transactions)),
