@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import expressions as X
-from churnlens.operators import cleaning, history, quality
+from churnlens.operators import cleaning, history, quality, staging
 from churnlens.plans import analytics as A
 from churnlens.plans import job, model
 from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables, committed, input_fingerprint
@@ -69,7 +69,9 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, fenced and imputed row per payment, stored (replacing
     earlier contents, partitioned by month) and returned from the store."""
     out = job_folder(spark, "clean_transactions", data_dir)
+    start = staging.mark()
     write_table(_clean_transactions(spark, data_dir), out, partition_by=["txn_month"])
+    staging.release(spark, start)
     return spark.read.parquet(out).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
 
 

@@ -7,16 +7,49 @@ Spark would recompute its shuffle for every pass whose column set differs.
 returns a DataFrame reading it back, so later passes scan only the columns
 they need and the lineage is cut (a lost executor re-reads files instead of
 recomputing the shuffle).
+
+Callers that write their final result eagerly can release what they staged
+on the way (``mark`` before, ``release`` after): only folders staged by this
+thread since the mark are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.session import run_folder
 
+# Folders staged by each calling thread, so concurrent jobs in one process
+# never release each other's intermediates.
+_local = threading.local()
+
+
+def _staged() -> list[str]:
+    if not hasattr(_local, "paths"):
+        _local.paths = []
+    return _local.paths
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, f"staged/{name}")
     df.write.mode("overwrite").parquet(path)
+    _staged().append(path)
     return df.sparkSession.read.parquet(path)
+
+
+def mark() -> int:
+    """A position in the list of folders staged by the calling thread."""
+    return len(_staged())
+
+
+def release(spark: SparkSession, since: int) -> None:
+    """Remove the folders the calling thread staged after ``since``; call
+    only once nothing reads them any more."""
+    staged = _staged()
+    paths = staged[since:]
+    del staged[since:]
+    for p in paths:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(p)
+        jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)

@@ -20,7 +20,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import cleaning
+from churnlens.operators import cleaning, staging
 from churnlens.session import checkpoint_root, table_path
 from churnlens.sources.tables import read_raw, write_table
 
@@ -64,7 +64,9 @@ def clean_tables(spark: SparkSession, data_dir: str, k: float = cleaning.FENCE_K
         write_table(cleaning.clean_customers(read_raw(spark, data_dir, "customers_raw"), exact=exact),
                     cust_path)
     if not committed(spark, txn_path):
+        start = staging.mark()
         write_table(cleaning.clean_transactions(read_raw(spark, data_dir, "transactions_raw"), k, exact),
                     txn_path, partition_by=["txn_month"])
+        staging.release(spark, start)
     return (spark.read.parquet(cust_path),
             spark.read.parquet(txn_path).select(*cleaning.CLEAN_TRANSACTION_COLUMNS))

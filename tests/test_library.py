@@ -252,3 +252,17 @@ def test_exact_quantiles_narrowing_equals_percentile(spark, limit):
     few = spark.range(0, 5000).select((F.col("id") % 3).cast("double").alias("v"))
     want_few = few.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0]
     assert exact_quantiles(few, "v", probs, limit=limit, accuracy=100)[1] == [float(w) for w in want_few]
+
+
+def test_release_removes_only_what_was_staged_since_the_mark(spark):
+    import os
+
+    from churnlens.operators import staging
+    keep = staging.stage(spark.range(5), "keep")
+    start = staging.mark()
+    gone = staging.stage(spark.range(7), "gone")
+    gone_dir = os.path.dirname(gone.inputFiles()[0].replace("file:", ""))
+    keep_dir = os.path.dirname(keep.inputFiles()[0].replace("file:", ""))
+    staging.release(spark, start)
+    assert not os.path.exists(gone_dir) and os.path.exists(keep_dir)
+    assert keep.count() == 5
