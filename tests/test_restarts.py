@@ -82,6 +82,15 @@ def test_stream_monthly_trend_and_counters_match_batch(spark, txn_small, tmp_pat
     got = {r.txn_month: (r.transactions, r.active_customers) for r in trend.collect()}
     assert got == {r.txn_month: (r.transactions, r.active_customers) for r in want.collect()}
 
+    hourly = streams.stream_hourly_arrivals(spark, f"{landing}/*", f"{root}/hourly", max_files_per_trigger=1)
+    late = F.col("ingested_at") > F.to_timestamp_ntz("txn_date") + F.expr("INTERVAL 48 HOURS")
+    want_hourly = (txn_small.groupBy(F.date_format("ingested_at", "yyyy-MM-dd HH:00:00").alias("h"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"),
+                        F.count_distinct("transaction_id").alias("keys")))
+    assert ({r.window_start.strftime("%Y-%m-%d %H:00:00"): (r.rows_received, r.late_rows, r.distinct_keys)
+             for r in hourly.collect()}
+            == {r.h: (r.n, r.late, r.keys) for r in want_hourly.collect()})
+
     customers = fixtures.customers(spark)
     counts = streams.stream_quality_counts(spark, f"{landing}/*", customers, f"{root}/counts",
                                            max_files_per_trigger=1).first()
