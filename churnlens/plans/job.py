@@ -14,23 +14,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, quality
+from churnlens.operators.ranking import global_row_number
 from churnlens.plans import analytics as A
 from churnlens.sources.tables import read_table, write_table
 
 SUMMARY_METRICS = ["duplicates_removed", "outliers_removed", "clean_customers", "clean_transactions"]
 
 
+# Sections whose row count can grow with the data (one row per distinct
+# city spelling, and pasted addresses are distinct) are numbered by a
+# distributed sort; the others have one row per plan, band, month or check.
+UNBOUNDED_SECTIONS = {"revenue_by_city"}
+
+
 def report_table(sections: list[tuple[str, DataFrame, list]]) -> DataFrame:
-    """Gather small results into one long table
-    (section_no, section, row_no, field, value).
+    """Gather results into one long table (section_no, section, row_no,
+    field, value).
 
-    Each section is an aggregated result (one row per plan, month, band...),
-    so numbering its rows with an ordered window is bounded by that result's
-    size, never by the size of the raw tables."""
+    Sections with a bounded number of rows (plans, bands, months, checks)
+    are numbered with an ordered window over that small result; sections
+    that can grow with the data use ``global_row_number``."""
     parts = []
     for no, (name, df, order) in enumerate(sections, start=1):
         fields = df.columns
-        numbered = df.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+        if name in UNBOUNDED_SECTIONS:
+            numbered = global_row_number(df, [F.col(o) if isinstance(o, str) else o for o in order],
+                                         out="row_no")
+        else:
+            numbered = df.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
         as_text = numbered.select(
             F.lit(no).alias("section_no"), F.lit(name).alias("section"), "row_no",
             *[F.col(c).cast("string").alias(c) for c in fields])

@@ -126,6 +126,11 @@ def test_report_job_rerun_replaces_outputs(spark):
     assert first == second
     for n, rows in stored.items():
         assert normalise(spark.read.parquet(f"{out}/{n}").collect()) == rows, n
+    report = spark.read.parquet(f"{out}/report")
+    numbers = report.groupBy("section").agg(F.collect_set("row_no").alias("nos")).collect()
+    assert len(numbers) == 9
+    for r in numbers:
+        assert sorted(r.nos) == list(range(1, len(r.nos) + 1)), r.section
     summary = dict((r.metric, r.n_rows) for r in spark.read.parquet(f"{out}/summary").collect())
     assert (summary["duplicates_removed"] + summary["outliers_removed"] + summary["clean_transactions"]
             == t.count())
