@@ -25,7 +25,7 @@ from churnlens.session import checkpoint_root, table_path
 from churnlens.sources.tables import read_raw, write_table
 
 # Changes whenever the cleaning recipes change what they output.
-CLEANING_VERSION = "2"
+CLEANING_VERSION = "3"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
