@@ -271,3 +271,34 @@ def test_release_removes_only_what_was_staged_since_the_mark(spark):
     staging.release(spark, start)
     assert not os.path.exists(gone_dir) and os.path.exists(keep_dir)
     assert keep.count() == 5
+
+
+def test_repeated_upsert_changes_nothing(spark):
+    d = data_dir("sf0.001")
+    first = normalise(catalog.customers_upsert(spark, d).collect())
+    second = normalise(catalog.customers_upsert(spark, d).collect())
+    assert first == second
+    raw_ids = {r.customer_id for r in read_raw(spark, d, "customers_raw").collect()}
+    upd_ids = {r.customer_id for r in read_raw(spark, d, "customer_updates").collect()}
+    assert len(first) == len(raw_ids | upd_ids)
+
+
+def test_ingest_transactions_reasons(spark):
+    from datetime import datetime
+
+    from churnlens.schemas import TRANSACTIONS_RAW
+    # Made-up payment records: blank keys, an impossible date, and dirty
+    # values that must still be accepted.
+    at = datetime(2022, 1, 2, 3)
+    rows = [("T1", "C1", "2022-01-01", 10.0, "Addon", "Web", 1, at),
+            ("T2", " ", "2022-01-01", 10.0, "Addon", "Web", 2, at),
+            (None, "C1", "2022-01-01", 10.0, "Addon", "Web", 3, at),
+            ("T4", "C1", "2022-13-01", 10.0, "Addon", "Web", 4, at),
+            ("T5", "C1", "2022-01-01", float("nan"), None, "Web", 5, at),
+            ("T1", "C1", "2022-01-01", -3.0, "one-time", "Web", 6, at)]
+    src = tempfile.mkdtemp(prefix="ingest-t-")
+    spark.createDataFrame(rows, TRANSACTIONS_RAW).write.parquet(f"{src}/transactions_raw.parquet")
+    got = {r.ingest_seq: (r.accepted, r.reason) for r in ingest.ingest_transactions(
+        spark, f"{src}/transactions_raw.parquet", tempfile.mkdtemp(prefix="ingest-t-out-")).collect()}
+    assert got == {1: (True, None), 2: (False, "missing_key"), 3: (False, "missing_key"),
+                   4: (False, "bad_date"), 5: (True, None), 6: (True, None)}
