@@ -18,10 +18,11 @@ from churnlens.functions import expressions as X
 from churnlens.operators import cleaning, history, quality, staging
 from churnlens.plans import analytics as A
 from churnlens.plans import job, model
-from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables, committed, input_fingerprint
+from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables
 from churnlens.operators.versioned import VersionedTable
 from churnlens.session import job_folder, run_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
+from churnlens.sources.files import committed, input_fingerprint
 from churnlens.sources.tables import read_raw, write_table
 from churnlens.streaming import jobs as streams
 

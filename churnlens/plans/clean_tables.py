@@ -16,42 +16,17 @@ marker).
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import cleaning, staging
 from churnlens.session import checkpoint_root, table_path
+from churnlens.sources.files import committed, input_fingerprint
 from churnlens.sources.tables import read_raw, write_table
 
 # Changes whenever the cleaning recipes change what they output.
 CLEANING_VERSION = "3"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str], *extra: object) -> str:
-    """Hash of the files under ``paths`` (name, size, modification time)."""
-    parts = [str(e) for e in extra]
-    for p in paths:
-        jpath, fs = _hadoop_fs(spark, p)
-        files = fs.listFiles(jpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        parts.extend(sorted(entries))
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _hadoop_fs(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(jpath))
-
-
 def clean_tables(spark: SparkSession, data_dir: str, k: float = cleaning.FENCE_K,
                  exact: bool = True) -> tuple[DataFrame, DataFrame]:
     """Stored clean accounts and payments for the raw tables in ``data_dir``,

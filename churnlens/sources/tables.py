@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from churnlens.schemas import RAW_TABLES
+from churnlens.sources.files import input_fingerprint
 from churnlens.session import table_path
 
 # Stored types that may be read under a wider declared type without loss.
@@ -46,10 +47,21 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str = "tabl
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Inputs already validated in this process, by file fingerprint and schema.
+_validated: set[tuple[str, str]] = set()
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType,
                  name: str = "table") -> DataFrame:
-    """Read Parquet under a declared schema after validating the footer schema."""
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    """Read Parquet under a declared schema after validating the footer schema.
+
+    Validation infers the stored schema, which costs a small job; it is done
+    once per set of input files (a replaced file has a new fingerprint and
+    is validated again)."""
+    key = (input_fingerprint(spark, [path]), schema.json())
+    if key not in _validated:
+        check_schema(spark.read.parquet(path).schema, schema, name)
+        _validated.add(key)
     return spark.read.schema(schema).parquet(path)
 
 

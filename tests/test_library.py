@@ -206,7 +206,8 @@ def test_cleaning_does_not_depend_on_input_partitioning(spark, parts):
 def test_clean_tables_are_reused_until_the_input_changes(spark):
     import shutil
 
-    from churnlens.plans.clean_tables import clean_tables, input_fingerprint
+    from churnlens.plans.clean_tables import clean_tables
+    from churnlens.sources.files import input_fingerprint
     from churnlens.session import table_path
     src = data_dir("sf0.001")
     copy = tempfile.mkdtemp(prefix="input-copy-")
