@@ -8,6 +8,7 @@ counted in overlapping diagonal bands; bands that reach the bound are aligned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.text import binary_column, column, map_batches, read_table
+from churnlens.llm.text import binary_column, column, filter_batches, map_batches, read_table
 
 Q = 8
 BITS = 20
@@ -121,29 +122,44 @@ def search(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
     return sorted(found.values())
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, least_chars: int = 40,
-                 block_bytes: int = 8_000_000) -> DataFrame:
+def passage_blocks(benchmark: DataFrame, error_rate: float = 0.05, least_chars: int = 40,
+                   block_bytes: int = 8_000_000) -> Iterator[Passages]:
+    """The benchmark's passages in blocks of about ``block_bytes``, so that each fits every task."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
+    blocks = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield index(part["item_id"].to_pylist(), part["text"].cast(pa.large_binary()).to_pylist(), error_rate, least_chars)
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages that occur in documents; returns doc_id, item_id, start, stop and edits.
 
     One row per document and passage, with the best region's place in the
     text after lower-casing A to Z and joining words by single spaces.  At
-    most ``error_rate`` edits per character are allowed.  Passages under
-    ``least_chars`` characters are too short to tell a leak from chance and
-    are left out, like null ones.  The passages are sent to every task in
-    blocks of about ``block_bytes``, each of which reads the documents once.
+    most one edit per 20 characters is allowed.  Passages under 40 characters
+    are too short to tell a leak from chance and are left out, like null
+    ones.  Each block of passages reads the documents once.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
-    blocks = 1 + int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        passages = index(part["item_id"].to_pylist(), part["text"].cast(pa.large_binary()).to_pylist(), error_rate, least_chars)
+    for passages in passage_blocks(benchmark):
         hits = map_batches(documents.select(F.col("doc_id").cast("long"), "text"), _rows(passages),
                            "doc_id long, item_id long, start long, stop long, edits int")
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark passage occurs, with all their columns."""
+    for passages in passage_blocks(benchmark):
+        documents = filter_batches(documents, _clean(passages))
+    return documents
+
+
+def _clean(passages: Passages):
+    return lambda batch: np.array([not (raw and search(normal(raw), passages)) for raw in binary_column(batch, "text")], bool)
+
+
 def _rows(passages: Passages):
     def rows(batch):
         ids = column(batch, "doc_id").to_pylist()

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import boosting
-from churnlens.llm.text import (WHITE_SPACE, binary_column, column, covered, map_batches, read_table,
-                                shingle_hashes, word_hashes)
+from churnlens.llm.text import (WHITE_SPACE, binary_column, column, covered, filter_batches, map_batches,
+                                read_table, shingle_hashes, word_hashes)
 
 SYMBOLS = b"#*$%&|<>"
 DIGITS = b"0123456789"
@@ -103,6 +103,15 @@ def fit_rules(documents: DataFrame, labels: DataFrame, most_rows: int = 8000, ke
     return Rules(forest, marks, min(0.5, float(np.quantile(forest.probability(x[good]), 1 - keep_good))))
 
 
+def _verdicts(batch: pa.RecordBatch, rules: Rules) -> dict:
+    lengths = pc.utf8_length(column(batch, "text")).to_pylist()
+    base, features = statistics(binary_column(batch, "text"), lengths, rules.marks)
+    failed = (base[:, 0] < 20) | (100 * base[:, 4] > 30 * base[:, 0])
+    score = rules.forest.probability(features)
+    return dict(zip(BASE_COLUMNS, base.T, strict=True)) | {
+        "base_failed": failed, "kept": ~failed & (score >= rules.threshold), "score": score}
+
+
 def judge(documents: DataFrame, rules: Rules) -> DataFrame:
     """Statistics and verdict per document, in one pass without a shuffle.
 
@@ -112,19 +121,17 @@ def judge(documents: DataFrame, rules: Rules) -> DataFrame:
     8-word windows; it is then not kept whatever its score.  A null text
     counts as empty.  Each input row gives one row, repeated ids included.
     """
-    def rows(batch):
-        texts = binary_column(batch, "text")
-        base, features = statistics(texts, pc.utf8_length(column(batch, "text")).to_pylist(), rules.marks)
-        failed = (base[:, 0] < 20) | (100 * base[:, 4] > 30 * base[:, 0])
-        score = rules.forest.probability(features)
-        return {"doc_id": column(batch, "doc_id"), "base_failed": failed, "score": score,
-                "kept": ~failed & (score >= rules.threshold)} | dict(zip(BASE_COLUMNS, base.T, strict=True))
-
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), rows,
+    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"),
+                       lambda batch: _verdicts(batch, rules) | {"doc_id": column(batch, "doc_id")},
                        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                        "n_repeat_words long, base_failed boolean, kept boolean, score double")
 
 
+def keep_good(documents: DataFrame, rules: Rules) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns."""
+    return filter_batches(documents, lambda batch: _verdicts(batch, rules)["kept"])
+
+
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict and statistics of every document."""
     documents = read_table(spark, data_dir, "documents")

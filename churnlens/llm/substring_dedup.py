@@ -192,11 +192,10 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def _cut_rows(window: int):
     def rows(batch):
-        kept, totals, removed = [], [], []
-        spans = column(batch, "spans").to_pylist()
-        for raw, found in zip(binary_column(batch, "text"), spans, strict=True):
+        texts, totals, removed = [], [], []
+        for raw, found in zip(binary_column(batch, "text"), column(batch, "spans").to_pylist(), strict=True):
             words = raw.split() if raw else []
-            gone = 0
+            totals.append(len(words))
             if found:
                 starts = np.zeros(max(1, len(words) - window + 1), bool)
                 for span in found:
@@ -205,13 +204,11 @@ def _cut_rows(window: int):
                         low = bits & -bits
                         starts[at + low.bit_length() - 1] = True
                         bits ^= low
-                out = covered(starts, window)[: len(words)]
-                gone = int(out.sum())
-                words = [w for w, x in zip(words, out.tolist(), strict=True) if not x]
-            totals.append(len(words) + gone)
-            removed.append(gone)
-            kept.append(b" ".join(words))
-        return {"doc_id": column(batch, "doc_id"), "n_words": totals, "n_removed": removed, "kept": pa.array(kept, pa.binary()).cast(pa.string())}
+                words = [w for w, x in zip(words, covered(starts, window).tolist(), strict=False) if not x]
+            removed.append(totals[-1] - len(words))
+            texts.append(b" ".join(words))
+        return {"row": column(batch, "row"), "n_words": totals, "n_removed": removed,
+                "kept": pa.array(texts, pa.binary()).cast(pa.string())}
 
     return rows
 
@@ -219,20 +216,22 @@ def _cut_rows(window: int):
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Removes every word in a ``window``-word run that also starts in a document with a smaller doc_id.
 
-    Returns doc_id, n_words, n_removed and kept, the words left joined by one
-    space, one row per input row.  Windows are judged on the input, not on
-    what is left.  A null text has no words; a null doc_id neither loses
-    words nor counts as earlier.  Rows that repeat a doc_id are one document
-    to each other: they remove nothing from one another.
+    Returns row (a struct of the document's columns but for text), n_words,
+    n_removed and kept, the words left joined by one space; one row per input
+    row.  Windows are judged on the input, not on what is left.  A null text
+    has no words; a null doc_id neither loses words nor counts as earlier.
+    Rows that repeat a doc_id count as one document: they remove nothing from
+    one another, but lose what either has to lose at the same places.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_windows(documents, window)
-    spans = stage(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "bits")).alias("spans")), "spans")
-    joined = documents.join(spans, "doc_id", "left")
-    return map_batches(joined, _cut_rows(window), "doc_id long, n_words long, n_removed long, kept string", 1000)
+    spans = (repeated_windows(documents.select(F.col("doc_id").cast("long"), "text"), window)
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "bits")).alias("spans")).withColumnRenamed("doc_id", "_doc_id"))
+    rows = documents.select("text", F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row"))
+    joined = rows.join(spans, F.col("row.doc_id") == F.col("_doc_id"), "left").select("row", "text", "spans")
+    return map_batches(joined, _cut_rows(window),
+                       f"row {rows.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept string", 1000)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document loses to earlier ones, with a digest of what is left."""
-    return (remove_repeats(read_table(spark, data_dir, "documents"))
-            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+    documents = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    return remove_repeats(documents).select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -81,3 +81,14 @@ def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict[str, Iterab
                          for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, struct)
+
+
+def filter_batches(df: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], pieces: int = 2000) -> DataFrame:
+    """The rows that ``keep`` marks, with all their columns and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, pieces):
+                piece = batch.slice(at, pieces)
+                yield piece.filter(pa.array(keep(piece), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
