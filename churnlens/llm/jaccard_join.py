@@ -37,7 +37,7 @@ SMALL = 24
 #: The part of the hash range whose n-grams are stored for larger sets.
 REGION = 0.25
 #: N-grams in more documents than this come last in the order of a set.
-COMMON = 10
+COMMON = 3
 #: Sets of one list that are compared in one task at most, twice over.
 BLOCK = 2000
 
@@ -152,11 +152,11 @@ def _subset_rows(limit: int):
 
 
 def sketch(found: np.ndarray) -> bytes:
-    """The parity of the n-grams in each of 2 to 4 times as many slots as the set has n-grams, 64 at least.
+    """The parity of the n-grams in each of 0.75 to 1.5 times as many slots as the set has n-grams, 64 at least.
 
     Two sets differ in at least as many n-grams as their sketches in bits.
     """
-    bits = max(6, int(2 * len(found) - 1).bit_length())
+    bits = max(6, int(0.75 * len(found)).bit_length())
     odd = np.bincount((found >> np.uint64(8)).astype(np.int64) & ((1 << bits) - 1), minlength=1 << bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -194,25 +194,31 @@ def _possible(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, leas
 
 
 def _candidates(least_size: int, every: bool):
-    """Pairs to compare from lists that arrive sorted by key: all possible ones, or a tree of the closest."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    """Pairs to compare from lists that arrive sorted by key.
 
-    def pairs(rows):
+    Unless ``every`` is set, a list with more possible pairs than members
+    gives a tree of the closest, and its key in a row of its own as unfinished.
+    """
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64())])
+
+    def pairs(key, rows):
         nodes, sizes, labels, sketches = zip(*rows, strict=True)
-        found = _possible(np.array(sizes), sketches, np.array(labels), least_size)
-        if every:
-            return [(min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for _, i, j in found]
-        root, out = list(range(len(nodes))), []
-        for _, i, j in sorted(found):
-            x, y = i, j
-            while root[x] != x:
-                root[x] = x = root[root[x]]
-            while root[y] != y:
-                root[y] = y = root[root[y]]
-            if x != y:
-                root[x] = y
-                out.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
-        return out
+        found = list(_possible(np.array(sizes), sketches, np.array(labels), least_size))
+        out = []
+        if not every and len(found) > len(nodes):
+            out.append((None, None, key))
+            root, tree = list(range(len(nodes))), []
+            for pair in sorted(found):
+                x, y = pair[1:]
+                while root[x] != x:
+                    root[x] = x = root[root[x]]
+                while root[y] != y:
+                    root[y] = y = root[root[y]]
+                if x != y:
+                    root[x] = y
+                    tree.append(pair)
+            found = tree
+        return out + [(min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), None) for _, i, j in found]
 
     def run(batches):
         group, last = [], None
@@ -221,19 +227,19 @@ def _candidates(least_size: int, every: bool):
             for key, i, j, *row in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if (key, i, j) != last:
                     if len(group) > 1:
-                        out.update(pairs(group))
+                        out.update(pairs(last[0], group))
                     group, last = [], (key, i, j)
                 group.append(row)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], schema=schema)
-        if len(group) > 1 and (out := pairs(group)):
+        if len(group) > 1 and (out := pairs(last[0], group)):
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], schema=schema)
 
     return run
 
 
 def _pairs(lists: DataFrame, sketches: DataFrame, least_size: int, every: bool) -> DataFrame:
-    """Pairs (a < b) to compare within lists of key, node, n and label.
+    """Pairs (a < b) to compare within lists of key, node, n and label, and unfinished keys.
 
     A list of more than BLOCK sets is cut into blocks, and each two blocks
     meet in a group of their own, so no task holds a whole long list.
@@ -246,7 +252,7 @@ def _pairs(lists: DataFrame, sketches: DataFrame, least_size: int, every: bool)
              .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "n", "label"))
     return (dealt.join(sketches, "node").select("key", "i", "j", "node", "n", "label", "sketch")
             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(_candidates(least_size, every), "a long, b long").distinct())
+            .mapInArrow(_candidates(least_size, every), "a long, b long, key long").distinct())
 
 
 def _compare(batch):
@@ -309,7 +315,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Enough links between different sets to connect all that similar pairs connect."""
     repeats, common = slots.repeated(map_batches(sets.select("first"), _keys, "key long"), COMMON)
-    limit = boundary(COMMON / 2)
+    limit = boundary(COMMON)
     subsets = stage(map_batches(sets.where(F.col("n") <= limit).select("n", "node", "first"), _subset_rows(limit),
                                 "key long, node long, lead boolean").distinct(), "subsets")
     leads = subsets.groupBy("key").agg(F.min(F.when(F.col("lead"), F.col("node"))).alias("a"), F.count(F.lit(1)).alias("m"))
@@ -321,12 +327,13 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     lists = stage(lists.join(shared, "key"), "shared_lists")
     sketches = stage(sets.select("node", "sketch").join(lists.select("node").distinct(), "node", "left_semi")
                      .dropDuplicates(["node"]), "sketches")
-    closest = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, limit + 1, False), "closest_pairs")
+    first = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, limit + 1, False), "closest_pairs")
+    closest, unfinished = first.where("a is not null").select("a", "b"), first.where("key is not null").select("key")
     links = stage(links.union(_linked(closest, documents, sets)), "links")
     labels = components(links).withColumnRenamed("node", "_node")
-    lists = lists.join(labels, F.col("node") == F.col("_node"), "left").select(
+    lists = lists.join(unfinished.distinct(), "key").join(labels, F.col("node") == F.col("_node"), "left").select(
         "key", "node", "n", F.coalesce("component", "node").alias("label"))
-    rest = stage(_pairs(stage(lists, "labelled_lists"), sketches, limit + 1, True).join(closest, ["a", "b"], "left_anti"), "other_pairs")
+    rest = stage(_pairs(stage(lists, "labelled_lists"), sketches, limit + 1, True).select("a", "b").join(closest, ["a", "b"], "left_anti"), "other_pairs")
     return links.union(_linked(rest, documents, sets))
 
 

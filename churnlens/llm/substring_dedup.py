@@ -24,7 +24,7 @@ from churnlens.llm.text import binary_column, column, covered, map_batches, read
 from churnlens.operators.staging import stage
 
 WINDOW = 13
-ANCHOR = 4
+ANCHOR = 6
 #: Windows in a segment at most, as their marks are the bits of one number.
 RUN = 60
 #: An anchor in more documents than this gives each of its windows a shard key of its own.
@@ -113,7 +113,16 @@ def _anchor_rows(window: int):
     return rows
 
 
-def _segment_rows(window: int, repeats: np.ndarray, common: np.ndarray):
+def _digest(text: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
+def _segment_rows(window: int, repeats: np.ndarray, common: np.ndarray, mixed: np.ndarray | None = None):
+    """Segments: runs of windows with the same repeated anchor.
+
+    Without ``mixed`` they come as places and digests.  With it, only those
+    whose key it marks come, with their words.
+    """
     def rows(batch):
         keys, docs, starts, counts, texts = [], [], [], [], []
         for doc, raw in zip(column(batch, "doc_id").to_pylist(), binary_column(batch, "text"), strict=True):
@@ -122,21 +131,24 @@ def _segment_rows(window: int, repeats: np.ndarray, common: np.ndarray):
             if doc is None or not len(least):
                 continue
             first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-            keep = slots.marked(repeats, least[first])
-            often = slots.marked(common, least[first])
             ends = np.r_[first[1:], len(least)]
+            keep, often = slots.marked(repeats, least[first]), slots.marked(common, least[first])
+            if mixed is not None:
+                keep &= slots.marked(mixed, least[first]) & ~often
             key = least.view(np.int64)
             for a, b, single in zip(first[keep].tolist(), ends[keep].tolist(), often[keep].tolist(), strict=True):
                 width = 1 if single else RUN
                 for at in range(a, b, width):
                     n = min(width, b - at)
                     text = b" ".join(words[at : at + n + window - 1])
-                    keys.append(xxhash.xxh3_64_intdigest(text) - (1 << 63) if single else int(key[a]))
+                    texts.append(_digest(text) if mixed is None else text)
+                    keys.append(texts[-1] if single else int(key[a]))
                     docs.append(doc)
                     starts.append(at)
                     counts.append(n)
-                    texts.append(text)
-        return {"key": keys, "doc_id": docs, "start": starts, "n": counts, "words": pa.array(texts, pa.binary())}
+        if mixed is not None:
+            return {"key": keys, "doc_id": docs, "words": pa.array(texts, pa.binary())}
+        return {"key": keys, "segment": texts, "doc_id": docs, "start": starts, "n": counts}
 
     return rows
 
@@ -149,17 +161,18 @@ def _earlier(window: int, chunk_words: int = 50_000):
         for _, group in groupby(chunk, key=itemgetter(1)):
             split = [(row, row[2].split(b" ")) for row in group]
             for row, words in split:
-                yield row[0], row[3], row[1], automaton.matches(words, window)
+                if bits := automaton.matches(words, window):
+                    yield row[0], _digest(row[2]), bits
             for _, words in split:
                 automaton.add(words)
 
-    schema = pa.schema([("key", pa.int64()), ("segment", pa.int64()), ("first_doc", pa.int64()), ("bits", pa.int64())])
+    schema = pa.schema([("key", pa.int64()), ("segment", pa.int64()), ("bits", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size, last = [], 0, None
         for batch in batches:
             out: list[tuple] = []
-            for row in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            for row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 if row[0] != last and size > chunk_words:
                     out += marks(chunk)
                     chunk, size = [], 0
@@ -178,16 +191,22 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Runs of windows that a document with a smaller doc_id also has: doc_id, start, and a bit per window."""
     repeats, common = slots.repeated(map_batches(documents.select("text"), _anchor_rows(window), "key long"), COMMON)
     found = stage(map_batches(documents, _segment_rows(window, repeats, common),
-                              "key long, doc_id long, start int, n int, words binary")
-                  .withColumn("segment", F.xxhash64("words")), "segments")
+                              "key long, segment long, doc_id long, start int, n int"), "segments")
     # Copies of a segment meet as one row per task, so a passage of a third of all documents is no hot key.
-    distinct = found.groupBy("key", "words", "segment").agg(F.min("doc_id").alias("first_doc"))
-    earlier = (distinct.select("key", "first_doc", "words", "segment").repartition("key").sortWithinPartitions("key")
-               .mapInArrow(_earlier(window), "key long, segment long, first_doc long, bits long"))
-    every = F.expr("case when n = 60 then 1152921504606846975 else shiftleft(1L, n) - 1 end")
-    return (found.select("key", "segment", "doc_id", "start", "n").join(earlier, ["key", "segment"])
-            .withColumn("bits", F.when(F.col("doc_id") > F.col("first_doc"), every).otherwise(F.col("bits")))
-            .where("bits != 0").select("doc_id", "start", "bits"))
+    distinct = stage(found.groupBy("key", "segment").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")),
+                     "distinct_segments")
+    # Equal segments need no search.  Different ones with one anchor may still share windows: the automata tell.
+    mixed = slots.present(distinct.groupBy("key").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("key"))
+    words = (map_batches(documents, _segment_rows(window, repeats, common, mixed), "key long, doc_id long, words binary")
+             .groupBy("key", "words").agg(F.min("doc_id").alias("first_doc")))
+    shared = (words.select("key", "first_doc", "words").repartition("key").sortWithinPartitions("key")
+              .mapInArrow(_earlier(window), "key long, segment long, bits long"))
+    earlier = (distinct.join(shared, ["key", "segment"], "left").where("first_doc < last_doc or bits is not null")
+               .select("key", "segment", "first_doc", F.coalesce("bits", F.lit(0)).alias("bits")))
+    every = F.expr("shiftleft(1L, n) - 1")
+    return (found.join(earlier, ["key", "segment"])
+            .select("doc_id", "start", F.when(F.col("doc_id") > F.col("first_doc"), every).otherwise(F.col("bits")).alias("bits"))
+            .where("bits != 0"))
 
 
 def _cut_rows(window: int):
@@ -223,8 +242,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Rows that repeat a doc_id count as one document: they remove nothing from
     one another, but lose what either has to lose at the same places.
     """
-    spans = (repeated_windows(documents.select(F.col("doc_id").cast("long"), "text"), window)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "bits")).alias("spans")).withColumnRenamed("doc_id", "_doc_id"))
+    spans = stage(repeated_windows(documents.select(F.col("doc_id").cast("long"), "text"), window)
+                  .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list(F.struct("start", "bits")).alias("spans")), "spans")
     rows = documents.select("text", F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row"))
     joined = rows.join(spans, F.col("row.doc_id") == F.col("_doc_id"), "left").select("row", "text", "spans")
     return map_batches(joined, _cut_rows(window),
