@@ -1,9 +1,11 @@
 """Benchmark passages in documents, found by q-gram counting and banded alignment.
 
-A passage of m characters that occurs in a text with at most e edits shares
-at least m - q + 1 - e q of its q-grams with it, all on diagonals (text
-position less passage position) within e of each other.  Shared q-grams are
-counted in overlapping diagonal bands; bands that reach the bound are aligned.
+Of a text, the q-grams at every fourth position are looked up among all those
+of the passages.  A passage of m characters that occurs with at most e edits
+spans at least (m - e - q + 1) / 4 of these, and each edit spoils q / 4 at most.
+The others are shared, all on diagonals (text position less passage position)
+within e of each other.  Shared q-grams are counted in overlapping diagonal
+bands; bands that reach the bound are aligned.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.text import binary_column, column, filter_batches, map_batches, read_table
 
 Q = 8
+STEP = 4
 BITS = 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,6 +39,12 @@ def grams(text: bytes) -> np.ndarray:
     return code
 
 
+def sampled_grams(text: bytes) -> np.ndarray:
+    """The 8 bytes from every fourth position on."""
+    parts = np.frombuffer(text, np.uint32, len(text) // STEP).astype(np.uint64)
+    return parts[:-1] | (parts[1:] << np.uint64(32))
+
+
 @dataclass(frozen=True)
 class Passages:
     """The passages' q-grams, sorted, with the passage and position of each; ``seen`` is a bit table of their hashes."""
@@ -89,17 +98,17 @@ def align(passage: bytes, region: bytes, budget: int) -> tuple[int, int] | None:
 
 def search(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
     """(passage number, start, end, edits) of passages in a normalised text, the best region of each passage."""
-    code = grams(text)
+    code = sampled_grams(text)
     hits = np.flatnonzero(passages.seen[(code * _MULTIPLIER) >> np.uint64(64 - BITS)])
     low, high = (np.searchsorted(passages.codes, code[hits], side) for side in ("left", "right"))
     times = high - low
     if not times.sum():
         return []
-    at = np.repeat(hits, times)
+    at = np.repeat(hits, times) * STEP
     entry = np.repeat(low, times) + np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
     owner, diagonal = passages.owners[entry], at - passages.places[entry]
     lengths = np.array([len(t) for t in passages.texts])
-    bound = np.maximum(1, lengths - Q + 1 - Q * passages.budgets)
+    bound = np.maximum(1, (lengths - passages.budgets - Q + 1) // STEP - Q // STEP * passages.budgets)
     half = passages.budgets[owner] + 1  # bands are two halves wide and overlap by one
     found: dict[int, tuple[int, int, int, int]] = {}
     for shift in (0, 1):

@@ -83,7 +83,7 @@ def _copies(group: pd.DataFrame) -> pd.DataFrame:
     return group.assign(copies=out)[["doc_id", "size", "source_size", "target", "rate", "copies"]]
 
 
-def balance(documents: DataFrame, targets: DataFrame, block_rows: int = 20_000) -> DataFrame:
+def balance(documents: DataFrame, targets: DataFrame, block_rows: int = 1_000) -> DataFrame:
     """Whole copies per document so that each source meets its target number of words.
 
     ``documents`` has doc_id, source and size; ``targets`` has source,
