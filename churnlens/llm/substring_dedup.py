@@ -28,7 +28,7 @@ ANCHOR = 6
 #: Windows in a segment at most, as their marks are the bits of one number.
 RUN = 60
 #: An anchor in more documents than this gives each of its windows a shard key of its own.
-COMMON = 256
+COMMON = 4096
 
 
 class Automaton:
