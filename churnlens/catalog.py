@@ -18,8 +18,9 @@ from churnlens.functions import expressions as X
 from churnlens.operators import cleaning, history, quality, staging
 from churnlens.plans import analytics as A
 from churnlens.plans import job, model
-from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables
+from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables, stored_customers, stored_transactions
 from churnlens.operators.versioned import VersionedTable
+from churnlens.schemas import CUSTOMERS_CLEAN, TRANSACTIONS_CLEAN
 from churnlens.session import job_folder, run_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
 from churnlens.sources.files import committed, input_fingerprint
@@ -63,7 +64,7 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier contents) and returned from the store."""
     out = job_folder(spark, "clean_customers", data_dir)
     write_table(_clean_customers(spark, data_dir), out)
-    return spark.read.parquet(out)
+    return spark.read.schema(CUSTOMERS_CLEAN).parquet(out)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     start = staging.mark()
     write_table(_clean_transactions(spark, data_dir), out, partition_by=["txn_month"])
     staging.release(spark, start)
-    return spark.read.parquet(out).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
+    return spark.read.schema(TRANSACTIONS_CLEAN).parquet(out).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- cleaning audits
@@ -107,53 +108,53 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- account segments
 
 def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn_by_plan(_clean_pair(spark, data_dir)[0])
+    return A.churn_by_plan(stored_customers(spark, data_dir))
 
 
 def churn_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn_by_age_group(_clean_pair(spark, data_dir)[0])
+    return A.churn_by_age_group(stored_customers(spark, data_dir))
 
 
 def churn_by_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn_by_segment_cube(_clean_pair(spark, data_dir)[0])
+    return A.churn_by_segment_cube(stored_customers(spark, data_dir))
 
 
 def highest_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.highest_churn_segments(_clean_pair(spark, data_dir)[0])
+    return A.highest_churn_segments(stored_customers(spark, data_dir))
 
 
 def longest_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.longest_tenure(_clean_pair(spark, data_dir)[0])
+    return A.longest_tenure(stored_customers(spark, data_dir))
 
 
 # ---------------------------------------------------------------- payments only
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.monthly_trend(_clean_pair(spark, data_dir)[1])
+    return A.monthly_trend(stored_transactions(spark, data_dir))
 
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.quarterly_revenue(_clean_pair(spark, data_dir)[1])
+    return A.quarterly_revenue(stored_transactions(spark, data_dir))
 
 
 def daily_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.daily_payment_volume(_clean_pair(spark, data_dir)[1])
+    return A.daily_payment_volume(stored_transactions(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.revenue_by_product(_clean_pair(spark, data_dir)[1])
+    return A.revenue_by_product(stored_transactions(spark, data_dir))
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.revenue_by_channel(_clean_pair(spark, data_dir)[1])
+    return A.revenue_by_channel(stored_transactions(spark, data_dir))
 
 
 def rolling_three_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rolling_three_month_revenue(_clean_pair(spark, data_dir)[1])
+    return A.rolling_three_month_revenue(stored_transactions(spark, data_dir))
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.month_over_month_growth(_clean_pair(spark, data_dir)[1])
+    return A.month_over_month_growth(stored_transactions(spark, data_dir))
 
 
 # ---------------------------------------------------------------- payments with accounts
@@ -293,15 +294,15 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all corrections into the stored account table.
 
-    The table is stored in versions: the first run loads the raw accounts as
-    version 0, and each merge writes the next version from the newest one.
-    The merge keeps, per field, the newest correction by event time, so a
-    repeated batch leaves the rows unchanged."""
+    The table is stored in versions: each run merges the corrections stored so
+    far with the current raw accounts, then the delivered corrections, and
+    writes the next version.  The merge keeps, per field, the newest
+    correction by event time, so a repeated batch leaves the rows unchanged."""
     table = VersionedTable(spark, job_folder(spark, "customers_upsert", data_dir))
-    if table.newest_version() is None:
-        table.write(history.account_state(customers_raw(spark, data_dir)), 0)
-    newest = table.newest_version()
-    table.write(history.merge_corrections(table.read(), customer_updates(spark, data_dir)), newest + 1)
+    newest, accounts = table.newest_version(), history.account_state(customers_raw(spark, data_dir))
+    if newest is not None:
+        accounts = history.rebase(accounts, table.read())
+    table.write(history.merge_corrections(accounts, customer_updates(spark, data_dir)), (newest or 0) + 1)
     return history.account_view(table.read())
 
 

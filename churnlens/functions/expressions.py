@@ -33,9 +33,13 @@ def trim_ws(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Read text as a decimal number after trimming; anything else is null."""
-    t = trim_ws(col(c).cast("string"))
-    return F.when(t.rlike(DECIMAL_NUMBER), t.cast("double"))
+    """Read text as a finite decimal number after trimming; anything else is null.
+    Number columns pass through, as their text may be in exponent form."""
+    c = col(c)
+    t = trim_ws(c.cast("string"))
+    is_number = F.typeof(c).rlike("^(tinyint|smallint|int|bigint|float|double|decimal.*)$")
+    value = F.when(is_number, c.try_cast("double")).when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    return F.when(F.abs(value) != float("inf"), value)
 
 
 def coerce_numeric(c: Column | str) -> Column:

@@ -1,13 +1,11 @@
 """Exact quantiles without gathering every distinct value in one task.
 
 Spark's exact ``percentile`` merges a map of all distinct values in a single
-task when it aggregates a whole column.  ``exact_quantiles`` keeps that
-step bounded: while the column has more than ``limit`` values it narrows a
-value range [lo, hi] around each needed rank with ``percentile_approx``,
-checks the range with exact counts (values below lo, values inside), and
-narrows again inside the range.  Once a range holds at most ``limit``
-values, its exact order statistics come from a histogram of that range.
-Only scalars (counts and a few values) reach the driver.
+task when it aggregates a whole column.  ``exact_quantiles`` counts the rows
+of each value instead, deals these counts out by value range and adds up the
+ranges: that tells which ranges hold the wanted ranks, and only these are
+walked.  The input is read once, whatever its size and however many quantiles
+are asked for; one number per range and the wanted values reach the driver.
 
 The result equals Spark's ``percentile``: linear interpolation at position
 p * (n - 1) of the ascending values.
@@ -16,83 +14,45 @@ p * (n - 1) of the ascending values.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_LIMIT = 2_000_000
-APPROX_ACCURACY = 10_000
+from churnlens.operators import staging
 
 
-def _interpolate(position: float, low_value: float, high_value: float) -> float:
-    lower, higher = math.floor(position), math.ceil(position)
-    if lower == higher:
-        return low_value
-    return (higher - position) * low_value + (position - lower) * high_value
-
-
-def _order_statistics(values: DataFrame, below: int, ranks: list[int]) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the whole column, given the rows of a
-    range holding those ranks and the count of values below the range."""
-    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    # The range holds at most the row limit, so this ordered pass is bounded.
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    cum = hist.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)) + F.lit(below))
-    conds = [(F.col("before") <= r) & (F.lit(r) < F.col("before") + F.col("c")) for r in ranks]
-    found = cum.where(F.greatest(*conds) if len(conds) > 1 else conds[0]).select("v", "before", "c").collect()
-    out = {}
-    for r in ranks:
-        for row in found:
-            if row.before <= r < row.before + row.c:
-                out[r] = float(row.v)
-    return out
-
-
-def _locate(values: DataFrame, n: int, rank: int, limit: int, accuracy: int) -> float:
-    """The value at 0-based ``rank`` of the column ``v`` (n present values)."""
-    lo, hi, below, inside = None, None, 0, n
-    margin = 2.0
-    while inside > limit:
-        scope = values
-        if lo is not None:
-            scope = values.where(F.col("v").between(lo, hi))
-        local = rank - below
-        spread = margin * inside / accuracy + 2
-        p_lo = max(0.0, (local - spread) / inside)
-        p_hi = min(1.0, (local + spread) / inside)
-        bounds = scope.agg(F.percentile_approx("v", F.array(F.lit(p_lo), F.lit(p_hi)), accuracy)).first()[0]
-        new_lo, new_hi = float(bounds[0]), float(bounds[1])
-        counts = values.agg(
-            F.count_if(F.col("v") < new_lo).alias("below"),
-            F.count_if(F.col("v").between(new_lo, new_hi)).alias("inside")).first()
-        if counts.below <= rank < counts.below + counts.inside and counts.inside < inside:
-            lo, hi, below, inside = new_lo, new_hi, counts.below, counts.inside
-        else:
-            margin *= 4
-            if margin > accuracy:
-                break
-    scope = values if lo is None else values.where(F.col("v").between(lo, hi))
-    return _order_statistics(scope, below, [rank])[rank]
-
-
-def exact_quantiles(df: DataFrame, value: Column | str, probs: list[float],
-                    limit: int = DEFAULT_LIMIT, accuracy: int = APPROX_ACCURACY) -> tuple[int, list]:
+def exact_quantiles(df: DataFrame, value: Column | str, probs: list[float]) -> tuple[int, list]:
     """(n, [quantile per p]) over the non-null values; quantiles are None
     when there are no values."""
-    values = df.select((F.col(value) if isinstance(value, str) else value).cast("double").alias("v")) \
-               .where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return 0, [None] * len(probs)
-    if n <= limit:
-        # Few enough values for Spark's exact percentile to stay bounded.
-        got = values.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0]
-        return n, [float(x) for x in got]
-    out = []
-    for p in probs:
-        position = (n - 1) * p
-        low_rank, high_rank = math.floor(position), math.ceil(position)
-        low_value = _locate(values, n, low_rank, limit, accuracy)
-        high_value = low_value if high_rank == low_rank else _locate(values, n, high_rank, limit, accuracy)
-        out.append(_interpolate(position, low_value, high_value))
-    return n, out
+    values = df.select((F.col(value) if isinstance(value, str) else value).cast("double").alias("v"))
+    counts = values.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    start = staging.mark()
+    # Stored once, so that totals and ranks come from the same ranges.
+    ranges = staging.stage(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()), "value_counts")
+    try:
+        totals = sorted(tuple(r) for r in ranges.groupBy("part").agg(F.sum("c")).collect())
+        n = sum(c for _, c in totals)
+        if n == 0:
+            return 0, [None] * len(probs)
+        positions = [(n - 1) * p for p in probs]
+        ranks = sorted({f(x) for x in positions for f in (math.floor, math.ceil)})
+        before = dict(zip((part for part, _ in totals), accumulate((c for _, c in totals), initial=0), strict=False))
+        wanted = {part: [r - before[part] for r in ranks if before[part] <= r < before[part] + c] for part, c in totals}
+        wanted = {part: local for part, local in wanted.items() if local}
+        below = F.coalesce(F.sum("c").over(Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        hit = F.lit(False)
+        for part, local in wanted.items():
+            for r in local:
+                hit = hit | ((F.col("part") == part) & (F.col("below") <= r) & (F.lit(r) < F.col("below") + F.col("c")))
+        rows = ranges.where(F.col("part").isin(list(wanted))).withColumn("below", below).where(hit).collect()
+    finally:
+        staging.release(df.sparkSession, start)
+    at = {r: row.v for row in rows for r in ranks
+          if row.below <= r - before[row.part] < row.below + row.c}
+    return n, [_interpolate(x, at[math.floor(x)], at[math.ceil(x)]) for x in positions]
+
+
+def _interpolate(position: float, low_value: float, high_value: float) -> float:
+    lower, higher = math.floor(position), math.ceil(position)
+    return low_value if lower == higher else (higher - position) * low_value + (position - lower) * high_value

@@ -1,8 +1,8 @@
 """Scalar statistics as one-row DataFrames.
 
-A statistic is never pulled to the driver: it is computed as a one-row
-aggregate and attached to the rows that need it with a broadcast cross join
-(one row, so the broadcast size is fixed).  Exact quantiles use Spark's
+A statistic is attached to the rows that need it with a broadcast cross join
+(one row, so the broadcast size is fixed).  Exact quantiles reach the driver
+as a few numbers; approximate ones stay part of the plan.  Exact quantiles use Spark's
 ``percentile`` semantics (linear interpolation at position p * (n - 1)),
 computed by ``functions.selection.exact_quantiles`` so no task holds more
 than a bounded number of distinct values.  ``exact=False`` uses

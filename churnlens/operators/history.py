@@ -70,6 +70,19 @@ def merge_corrections(state: DataFrame, updates: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
+def rebase(accounts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Newly delivered accounts with the corrections of a stored state.
+
+    A stored account that is no longer delivered stays if it was corrected."""
+    corrected = F.greatest(*(F.col(_ver(f)).isNotNull() for f in CORRECTABLE))
+    j = accounts.alias("s").join(stored.where(corrected).alias("u"), "customer_id", "full_outer")
+    cols = [F.col("customer_id"), F.col("s.gender").alias("gender"), F.col("s.signup_date").alias("signup_date")]
+    for f in CORRECTABLE:
+        known = F.col(f"u.{_ver(f)}").isNotNull()
+        cols += [F.when(known, F.col(f"u.{f}")).otherwise(F.col(f"s.{f}")).alias(f), F.col(f"u.{_ver(f)}").alias(_ver(f))]
+    return j.select(*cols)
+
+
 def account_view(state: DataFrame) -> DataFrame:
     """The account table as users see it: values without versions."""
     return state.select(*ACCOUNT_COLUMNS)

@@ -291,7 +291,8 @@ def days_to_first_payment(customers: DataFrame, transactions: DataFrame) -> Data
 
 
 def inactive_customers(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    payers = transactions.select("customer_id")
+    # One row per account and task before the join, however much an account pays.
+    payers = transactions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).select("customer_id")
     return (customers.join(payers, "customer_id", "left_anti")
             .select("customer_id", "plan", "city", "is_churned", "tenure_days"))
 

@@ -19,29 +19,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import cleaning, staging
+from churnlens.schemas import CUSTOMERS_CLEAN, TRANSACTIONS_CLEAN
 from churnlens.session import checkpoint_root, table_path
 from churnlens.sources.files import committed, input_fingerprint
 from churnlens.sources.tables import read_raw, write_table
 
 # Changes whenever the cleaning recipes change what they output.
-CLEANING_VERSION = "3"
-
-
-def clean_tables(spark: SparkSession, data_dir: str, k: float = cleaning.FENCE_K,
-                 exact: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Stored clean accounts and payments for the raw tables in ``data_dir``,
-    computed on first use."""
-    raw_paths = [table_path(data_dir, "customers_raw"), table_path(data_dir, "transactions_raw")]
-    key = input_fingerprint(spark, raw_paths, CLEANING_VERSION, k, exact)
-    base = f"{checkpoint_root(spark)}/churnlens/clean_tables/{key}"
-    cust_path, txn_path = f"{base}/customers", f"{base}/transactions"
-    if not committed(spark, cust_path):
-        write_table(cleaning.clean_customers(read_raw(spark, data_dir, "customers_raw"), exact=exact),
-                    cust_path)
-    if not committed(spark, txn_path):
+CLEANING_VERSION = "4"
+
+
+def _folder(spark: SparkSession, data_dir: str, table: str, *settings: object) -> str:
+    key = input_fingerprint(spark, [table_path(data_dir, table)], CLEANING_VERSION, *settings)
+    return f"{checkpoint_root(spark)}/churnlens/clean_tables/{table}-{key}"
+
+
+def stored_customers(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+    """Stored clean accounts, computed on first use; needs no payments."""
+    path = _folder(spark, data_dir, "customers_raw", exact)
+    if not committed(spark, path):
+        write_table(cleaning.clean_customers(read_raw(spark, data_dir, "customers_raw"), exact=exact), path)
+    return spark.read.schema(CUSTOMERS_CLEAN).parquet(path)
+
+
+def stored_transactions(spark: SparkSession, data_dir: str, k: float = cleaning.FENCE_K, exact: bool = True) -> DataFrame:
+    """Stored clean payments, computed on first use; the table may have no rows."""
+    path = _folder(spark, data_dir, "transactions_raw", k, exact)
+    if not committed(spark, path):
         start = staging.mark()
         write_table(cleaning.clean_transactions(read_raw(spark, data_dir, "transactions_raw"), k, exact),
-                    txn_path, partition_by=["txn_month"])
+                    path, partition_by=["txn_month"])
         staging.release(spark, start)
-    return (spark.read.parquet(cust_path),
-            spark.read.parquet(txn_path).select(*cleaning.CLEAN_TRANSACTION_COLUMNS))
+    return spark.read.schema(TRANSACTIONS_CLEAN).parquet(path).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
+
+
+def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored clean accounts and payments."""
+    return stored_customers(spark, data_dir), stored_transactions(spark, data_dir)

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.functions.expressions import TENURE_AS_OF
 from churnlens.plans.analytics import customer_spend_profile
 from churnlens.session import checkpoint_root
 
@@ -32,11 +33,10 @@ def is_held_out(customer_id: str = "customer_id") -> F.Column:
 def churn_features(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """One feature row per clean account (label is_churned kept aside).
 
-    Recency is measured to the last payment date seen in the data (a
-    one-row aggregate), so it does not depend on the day of the run."""
+    Recency is measured to the fixed date that tenure is measured to, so it
+    depends neither on the day of the run nor on other accounts."""
     prof = customer_spend_profile(customers, transactions)
-    end = transactions.agg(F.max("txn_date").alias("_end"))
-    prof = prof.crossJoin(F.broadcast(end)).join(
+    prof = prof.withColumn("_end", F.lit(TENURE_AS_OF).cast("date")).join(
         customers.select("customer_id", "age"), "customer_id")
     never = F.col("last_txn_date").isNull()
     return prof.select(

@@ -212,7 +212,7 @@ def test_clean_tables_are_reused_until_the_input_changes(spark):
     src = data_dir("sf0.001")
     copy = tempfile.mkdtemp(prefix="input-copy-")
     for t in ("customers_raw", "transactions_raw"):
-        shutil.copy(table_path(src, t), table_path(copy, t))
+        shutil.copyfile(table_path(src, t), table_path(copy, t))
     paths = [table_path(copy, "customers_raw"), table_path(copy, "transactions_raw")]
     before = input_fingerprint(spark, paths)
     c1, t1 = clean_tables(spark, copy)
@@ -223,9 +223,8 @@ def test_clean_tables_are_reused_until_the_input_changes(spark):
         read_raw(spark, copy, "transactions_raw")).collect())
     # Replacing an input file gives a new fingerprint and a fresh clean copy.
     fixtures.transactions(spark).coalesce(1).write.mode("overwrite").parquet(f"{copy}/tmp_txn")
-    shutil.rmtree(table_path(copy, "transactions_raw"), ignore_errors=True)
     import glob
-    shutil.copy(glob.glob(f"{copy}/tmp_txn/*.parquet")[0], table_path(copy, "transactions_raw"))
+    shutil.copyfile(glob.glob(f"{copy}/tmp_txn/*.parquet")[0], table_path(copy, "transactions_raw"))
     assert input_fingerprint(spark, paths) != before
     _, t3 = clean_tables(spark, copy)
     assert t3.count() == 10
@@ -245,19 +244,47 @@ def test_filter_iqr_and_coercion_on_edge_rows(spark):
     assert count_where(t, F.col("amount") < 0).first()[0] == 1
 
 
-@pytest.mark.parametrize("limit", [1000, 60])
-def test_exact_quantiles_narrowing_equals_percentile(spark, limit):
+def test_exact_quantiles_equal_percentile(spark):
     from churnlens.functions.selection import exact_quantiles
     raw = read_raw(spark, data_dir("sf0.01"), "transactions_raw").select(X.nan_to_null("amount").alias("a"))
+    ties = spark.range(0, 5000).select((F.col("id") % 3 - 1).cast("double").alias("a"))
     probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
-    want = raw.agg(F.percentile("a", F.array(*[F.lit(p) for p in probs]))).first()[0]
-    n, got = exact_quantiles(raw, "a", probs, limit=limit, accuracy=100)
-    assert n == raw.where("a IS NOT NULL").count()
-    assert got == [float(w) for w in want]
-    # Ties everywhere: a column with only three distinct values.
-    few = spark.range(0, 5000).select((F.col("id") % 3).cast("double").alias("v"))
-    want_few = few.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0]
-    assert exact_quantiles(few, "v", probs, limit=limit, accuracy=100)[1] == [float(w) for w in want_few]
+    for df in (raw, ties, ties.limit(1)):
+        want = df.agg(F.percentile("a", F.array(*[F.lit(p) for p in probs]))).first()[0]
+        n, got = exact_quantiles(df, "a", probs)
+        assert n == df.where("a IS NOT NULL").count()
+        assert got == pytest.approx([float(w) for w in want], abs=0, rel=1e-15)
+    assert exact_quantiles(ties.where("a > 5"), "a", [0.5]) == (0, [None])
+
+
+def test_numbers_in_exponent_form_and_infinite_text(spark):
+    numbers = spark.createDataFrame([(12345678.9,), (0.0005,), (float("nan"),)], "x double")
+    assert [r[0] for r in numbers.select(X.coerce_numeric("x")).collect()] == [12345678.9, 0.0005, None]
+    assert spark.createDataFrame([("9" * 400,)], "x string").select(X.parse_decimal("x")).first()[0] is None
+
+
+def test_reports_follow_replaced_accounts_and_empty_payments(spark):
+    """Account reports need no payments, payment reports none that survive, and merging sees new accounts."""
+    import os
+    import shutil
+
+    from churnlens import catalog
+    from churnlens.session import table_path
+    copy = tempfile.mkdtemp(prefix="input-copy-")
+    for t in ("customers_raw", "customer_updates"):
+        shutil.copyfile(table_path(data_dir("sf0.001"), t), table_path(copy, t))
+    assert catalog.churn_by_plan(spark, copy).count() > 0
+    first = normalise(catalog.customers_upsert(spark, copy).collect())
+    assert normalise(catalog.customers_upsert(spark, copy).collect()) == first
+    payments = read_raw(spark, data_dir("sf0.001"), "transactions_raw")
+    payments.where("false").write.parquet(table_path(copy, "transactions_raw"))
+    assert catalog.clean_transactions(spark, copy).count() == 0
+    assert catalog.inactive_customers(spark, copy).count() == catalog.clean_customers(spark, copy).count()
+    os.remove(table_path(copy, "customers_raw"))
+    renamed = read_raw(spark, data_dir("sf0.001"), "customers_raw").withColumn("customer_id", F.concat(F.lit("N"), "customer_id"))
+    renamed.write.parquet(table_path(copy, "customers_raw"))
+    found = {r.customer_id for r in catalog.customers_upsert(spark, copy).collect()}
+    assert {r.customer_id for r in renamed.collect()} <= found
 
 
 def test_release_removes_only_what_was_staged_since_the_mark(spark):
