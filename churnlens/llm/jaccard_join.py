@@ -330,6 +330,9 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     first = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, limit + 1, False), "closest_pairs")
     closest, unfinished = first.where("a is not null").select("a", "b"), first.where("key is not null").select("key")
     links = stage(links.union(_linked(closest, documents, sets)), "links")
+    if unfinished.isEmpty():
+        return links
+    # What is still apart within an unfinished list is compared pair by pair.
     labels = components(links).withColumnRenamed("node", "_node")
     lists = lists.join(unfinished.distinct(), "key").join(labels, F.col("node") == F.col("_node"), "left").select(
         "key", "node", "n", F.coalesce("component", "node").alias("label"))
