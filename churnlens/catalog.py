@@ -1,6 +1,6 @@
 """Runnable reports: each function takes a session and a data folder holding
-the raw Parquet tables (customers_raw, transactions_raw, customer_updates)
-and returns the report as a DataFrame.
+the raw Parquet tables (customers_raw, transactions_raw, customer_updates,
+cancellations) and returns the report as a DataFrame.
 
 These are the entry points a scheduler or notebook calls.  They read the
 raw tables under declared schemas, apply the cleaning recipes and hand the
@@ -17,16 +17,23 @@ from pyspark.sql import functions as F
 from churnlens.functions import expressions as X
 from churnlens.operators import cleaning, history, quality, staging
 from churnlens.plans import analytics as A
-from churnlens.plans import job, model
+from churnlens.plans import job, model, retention
 from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables, stored_customers, stored_transactions
 from churnlens.operators.versioned import VersionedTable
 from churnlens.schemas import CUSTOMERS_CLEAN, TRANSACTIONS_CLEAN
 from churnlens.session import job_folder, run_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
 from churnlens.sources.files import committed, input_fingerprint
-from churnlens.sources.tables import read_raw, write_table
+from churnlens.sources.tables import read_raw, sql_query, write_table
 from churnlens.streaming import jobs as streams
 
+# What sql_on_clean_tables answers unless it is given another statement.
+REVENUE_BY_PLAN_AND_PRODUCT = """
+SELECT c.plan, t.product_type, COUNT(*) AS txns, COUNT(DISTINCT t.customer_id) AS customers, SUM(t.amount) AS revenue
+FROM customers c JOIN transactions t ON c.customer_id = t.customer_id
+GROUP BY c.plan, t.product_type
+"""
+
 # As-of moment of the point-in-time account report.
 PROFILE_AS_OF = "2023-01-01 00:00:00"
 
@@ -45,6 +52,10 @@ def customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "customer_updates")
 
 
+def cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "cancellations")
+
+
 def _clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(customers_raw(spark, data_dir))
 
@@ -425,3 +436,62 @@ def churn_by_payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_share_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.refund_share_by_plan(*_clean_pair(spark, data_dir))
+
+
+# ---------------------------------------------------------------- retention and value
+
+def survival_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.survival_by_plan(stored_customers(spark, data_dir), cancellations(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.customer_lifetime_value(*_clean_pair(spark, data_dir), cancellations(spark, data_dir))
+
+
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_retention_curve(*_clean_pair(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.rfm_scores(*_clean_pair(spark, data_dir))
+
+
+def plan_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.plan_change_effect(customers_raw(spark, data_dir), customer_updates(spark, data_dir),
+                                        stored_transactions(spark, data_dir), cancellations(spark, data_dir))
+
+
+def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accounts to contact, stored (replacing earlier contents) and returned from the store."""
+    out = job_folder(spark, "retention_target_list", data_dir)
+    targets = retention.retention_target_list(*_clean_pair(spark, data_dir))
+    write_table(targets, out)
+    return spark.read.schema(targets.schema).parquet(out)
+
+
+# ---------------------------------------------------------------- monitoring and ad-hoc queries
+
+def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.spelling_corrections(quality.category_value_counts({
+        "customers_raw": (customers_raw(spark, data_dir), ["gender", "city", "plan"]),
+        "transactions_raw": (transactions_raw(spark, data_dir), ["product_type", "channel"]),
+        "cancellations": (cancellations(spark, data_dir), ["reason"]),
+    }))
+
+
+def load_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad rows per arrival day, stored (replacing earlier contents) and returned from the store."""
+    out = job_folder(spark, "load_quality_monitor", data_dir)
+    start = staging.mark()
+    daily = quality.load_quality(transactions_raw(spark, data_dir))
+    write_table(daily, out)
+    staging.release(spark, start)
+    return spark.read.schema(daily.schema).parquet(out)
+
+
+def sql_on_clean_tables(spark: SparkSession, data_dir: str, statement: str = REVENUE_BY_PLAN_AND_PRODUCT) -> DataFrame:
+    """Answers a SELECT over the stored clean tables ``customers`` and ``transactions``.
+
+    Cleaning runs only if these files have not been cleaned yet."""
+    accounts, payments = _clean_pair(spark, data_dir)
+    return sql_query(spark, statement, {"customers": accounts, "transactions": payments})

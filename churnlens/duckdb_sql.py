@@ -3,7 +3,7 @@
 Each report with a fixed answer has a ``.sql`` file beside the module that
 computes it (``operators/sql``, ``plans/sql``, ``streaming/sql``), written
 independently in DuckDB's dialect over the raw tables registered as views
-(customers_raw, transactions_raw, customer_updates).  The test suite runs
+(customers_raw, transactions_raw, customer_updates, cancellations).  The test suite runs
 both and compares them.  Shared steps (first copies, the two cleaning
 recipes) are their own files and are prepended as common table expressions
 when a statement refers to them.

@@ -14,6 +14,7 @@ p * (n - 1) of the ascending values.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,15 @@ from churnlens.operators import staging
 def exact_quantiles(df: DataFrame, value: Column | str, probs: list[float]) -> tuple[int, list]:
     """(n, [quantile per p]) over the non-null values; quantiles are None
     when there are no values."""
+    n, at = values_at_ranks(df, value, lambda n: {f((n - 1) * p) for p in probs for f in (math.floor, math.ceil)})
+    if n == 0:
+        return 0, [None] * len(probs)
+    return n, [_interpolate(x, at[math.floor(x)], at[math.ceil(x)]) for x in ((n - 1) * p for p in probs)]
+
+
+def values_at_ranks(df: DataFrame, value: Column | str, ranks_of: Callable[[int], Iterable[int]]) -> tuple[int, dict[int, float]]:
+    """(n, value per rank) for the ranks, from 0 in ascending order, that
+    ``ranks_of`` names once the number of non-null values is known."""
     values = df.select((F.col(value) if isinstance(value, str) else value).cast("double").alias("v"))
     counts = values.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     start = staging.mark()
@@ -34,9 +44,8 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: list[float]) -> t
         totals = sorted(tuple(r) for r in ranges.groupBy("part").agg(F.sum("c")).collect())
         n = sum(c for _, c in totals)
         if n == 0:
-            return 0, [None] * len(probs)
-        positions = [(n - 1) * p for p in probs]
-        ranks = sorted({f(x) for x in positions for f in (math.floor, math.ceil)})
+            return 0, {}
+        ranks = sorted(set(ranks_of(n)))
         before = dict(zip((part for part, _ in totals), accumulate((c for _, c in totals), initial=0), strict=False))
         wanted = {part: [r - before[part] for r in ranks if before[part] <= r < before[part] + c] for part, c in totals}
         wanted = {part: local for part, local in wanted.items() if local}
@@ -48,9 +57,7 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: list[float]) -> t
         rows = ranges.where(F.col("part").isin(list(wanted))).withColumn("below", below).where(hit).collect()
     finally:
         staging.release(df.sparkSession, start)
-    at = {r: row.v for row in rows for r in ranks
-          if row.below <= r - before[row.part] < row.below + row.c}
-    return n, [_interpolate(x, at[math.floor(x)], at[math.ceil(x)]) for x in positions]
+    return n, {r: row.v for row in rows for r in ranks if row.below <= r - before[row.part] < row.below + row.c}
 
 
 def _interpolate(position: float, low_value: float, high_value: float) -> float:

@@ -147,11 +147,16 @@ def _field_history(customers_raw: DataFrame, updates: DataFrame, field: str) ->
     return walked.where(~F.col("_raw")).drop("_raw")
 
 
+def plan_changes(customers_raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every plan change: customer_id, updated_at, update_id, from_plan and to_plan."""
+    h = _field_history(customers_raw, updates, "plan")
+    return (h.where(~F.col("value").eqNullSafe(F.col("prev")))
+            .select("customer_id", "updated_at", "update_id", F.col("prev").alias("from_plan"), F.col("value").alias("to_plan")))
+
+
 def plan_transitions(customers_raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Count plan changes (from_plan -> to_plan) along each account's history."""
-    h = _field_history(customers_raw, updates, "plan")
-    changes = h.where(~F.col("value").eqNullSafe(F.col("prev")))
-    return (changes.groupBy(F.col("prev").alias("from_plan"), F.col("value").alias("to_plan"))
+    return (plan_changes(customers_raw, updates).groupBy("from_plan", "to_plan")
             .agg(F.count(F.lit(1)).alias("n_changes"),
                  F.count_distinct("customer_id").alias("accounts"))
             .orderBy(F.asc_nulls_first("from_plan"), "to_plan"))

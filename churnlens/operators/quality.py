@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions import expressions as X
 from churnlens.functions.stats import attach, iqr_fences
+from churnlens.operators.staging import stage
 
 # Validity bounds of the age check (inclusive); narrower cleaning bounds live in cleaning.
 CHECK_AGE_RANGE = (0, 120)
@@ -212,6 +213,48 @@ def category_value_counts(tables: dict[str, tuple[DataFrame, list[str]]]) -> Dat
     return out.orderBy("table_name", "column_name", F.desc("n_rows"), "value")
 
 
+def spelling_corrections(counts: DataFrame) -> DataFrame:
+    """Each category value with the commonest spelling of its category.
+
+    ``counts`` comes from ``category_value_counts``.  Values are spellings of
+    one category when only case and surrounding white space tell them apart;
+    of equally common spellings the first in code point order is preferred."""
+    keys = ["table_name", "column_name", "_category"]
+    values = counts.where("value is not null").withColumn(
+        "_category", F.lower(F.regexp_replace("value", r"(?U)^\s+|\s+$", "")))
+    preferred = values.groupBy(*keys).agg(F.min(F.struct(-F.col("n_rows"), F.col("value")))["value"].alias("preferred"))
+    return values.join(preferred, keys).select("table_name", "column_name", "value", "preferred", "n_rows")
+
+
+def load_quality(transactions: DataFrame, days: int = 28, least_days: int = 7, k: float = 3.0) -> DataFrame:
+    """Share of bad rows per arrival day and check, with an alert where it lies
+    above the quartile fence of the load days among the ``days`` days before.
+    There is no fence while these are fewer than ``least_days``."""
+    day = F.to_date("ingested_at").alias("load_day")
+    rows = transactions.groupBy(day).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(X.is_missing("amount", nan_is_missing=True)).alias("missing_amount"),
+        F.count_if((F.col("amount") < 0) & ~F.isnan("amount")).alias("negative_amount"),
+        F.count_if(F.col("product_type").isNull()).alias("missing_product_type"))
+    new = (transactions.groupBy("transaction_id").agg(F.min(F.struct("ingest_seq", day))["load_day"].alias("load_day"))
+           .groupBy("load_day").agg(F.count(F.lit(1)).alias("_new")))
+    rows = rows.join(new, "load_day", "left").withColumn("repeated_id", F.col("n_rows") - F.coalesce("_new", F.lit(0)))
+    checks = F.array(*(F.struct(F.lit(c).alias("check_name"), F.col(c).alias("bad_rows"))
+                       for c in ("missing_amount", "negative_amount", "missing_product_type", "repeated_id")))
+    daily = stage(rows.select("load_day", "n_rows", F.inline(checks))
+                  .withColumn("bad_pct", F.col("bad_rows") * 100.0 / F.col("n_rows")), "daily_load_quality")
+    # Each day joins the later days that look back on it; days are few, however many rows they have.
+    seen = (daily.select(F.explode(F.sequence(F.date_add("load_day", 1), F.date_add("load_day", days))).alias("load_day"),
+                         "check_name", F.col("bad_pct").alias("_pct"))
+            .groupBy("load_day", "check_name")
+            .agg(F.count(F.lit(1)).alias("_days"), F.percentile("_pct", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+            .where(F.col("_days") >= least_days)
+            .select("load_day", "check_name", (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("upper_fence")))
+    return (daily.join(seen, ["load_day", "check_name"], "left")
+            .select("load_day", "check_name", "n_rows", "bad_rows", "bad_pct", "upper_fence",
+                    F.coalesce(F.col("bad_pct") > F.col("upper_fence") + 0.000001, F.lit(False)).alias("alert")))
+
+
 def duplicate_conflicts(transactions: DataFrame) -> DataFrame:
     """Payment keys sent more than once: copies, differing versions, first and
     last arrival, and whether the amount changed between copies.

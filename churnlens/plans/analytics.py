@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import expressions as X
 from churnlens.functions.selection import exact_quantiles
-from churnlens.operators.joins import skew_split_join
 from churnlens.operators.ranking import global_row_number
 
 
@@ -50,12 +49,10 @@ def churn_rate(customers: DataFrame, by: str, count_name: str = "customers") ->
 def customer_transactions(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each clean payment with its clean account's attributes (inner join).
 
-    Row-level, so it cannot be pre-aggregated.  The payments of the few
-    accounts that hold a large share of all payments are joined through a
-    broadcast of those accounts, the rest through a shuffle join, so the hot
-    account never becomes one oversized task."""
+    Row-level, so it cannot be pre-aggregated.  Where one account makes a large
+    share of all payments, adaptive execution splits its part of the join."""
     acc = customers.select("customer_id", "plan", "city", "age_group", "is_churned")
-    return (skew_split_join(transactions, acc, "customer_id", "inner")
+    return (transactions.join(acc, "customer_id")
             .select("transaction_id", "customer_id", "txn_date", "amount", "product_type",
                     "channel", "txn_month", "plan", "city", "age_group", "is_churned"))
 

@@ -38,6 +38,13 @@ CUSTOMER_UPDATES = T.StructType([
     T.StructField("is_churned", T.IntegerType()),
 ])
 
+CANCELLATIONS = T.StructType([
+    T.StructField("cancellation_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("ended_on", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 CUSTOMERS_CLEAN = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("age", T.IntegerType()),
@@ -77,4 +84,5 @@ RAW_TABLES = {
     "customers_raw": CUSTOMERS_RAW,
     "transactions_raw": TRANSACTIONS_RAW,
     "customer_updates": CUSTOMER_UPDATES,
+    "cancellations": CANCELLATIONS,
 }

@@ -158,13 +158,16 @@ def quality_counts_handler(out_dir: str, customer_ids: DataFrame) -> Callable[[D
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_keys = insert_new_keys(batch.select("transaction_id", "ingest_seq"), keys, "batch_id",
                                    batch_id, ["transaction_id"], ["ingest_seq"])
-        flagged = batch.join(customer_ids.withColumn("_known", F.lit(True)), "customer_id", "left")
-        counters = flagged.agg(
+        # Counted per account first, so a very active account joins as one row.
+        per_account = batch.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("rows_seen"),
             F.count_if(X.is_missing("amount", nan_is_missing=True)).alias("missing_amounts"),
             F.count_if(F.col("amount") < 0).alias("negative_amounts"),
-            F.count_if(F.col("product_type").isNull()).alias("missing_product_types"),
-            F.count_if(F.col("_known").isNull()).alias("orphan_rows"))
+            F.count_if(F.col("product_type").isNull()).alias("missing_product_types"))
+        counts = [c for c in per_account.columns if c != "customer_id"]
+        flagged = per_account.join(customer_ids.withColumn("_known", F.lit(True)), "customer_id", "left")
+        counters = flagged.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts),
+                               F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("rows_seen"))), F.lit(0)).alias("orphan_rows"))
         counters = counters.crossJoin(new_keys.agg(F.count(F.lit(1)).alias("new_keys")))
         write_batch_partition(counters, partials, "batch_id", batch_id)
     return handle

@@ -176,22 +176,6 @@ def test_previous_in_sequence_matches_a_plain_walk(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_split_join_equals_a_plain_join(spark, how):
-    from churnlens.operators.joins import heavy_keys, skew_split_join
-    # One key holds a third of the rows; some facts have no dimension row.
-    facts = spark.range(0, 3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("k"),
-        F.col("id"))
-    dims = spark.range(0, 90).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("k"),
-                                     (F.col("id") * 2).alias("attr")).unionByName(
-        spark.createDataFrame([("hot", -1)], "k string, attr long"))
-    assert [r.k for r in heavy_keys(facts, "k", max_heavy_keys=10).collect()] == ["hot"]
-    got = skew_split_join(facts, dims, "k", how, max_heavy_keys=10)
-    want = facts.join(dims, "k", how)
-    assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
-
-
 @pytest.mark.parametrize("parts", [1, 5])
 def test_cleaning_does_not_depend_on_input_partitioning(spark, parts):
     raw_c = read_raw(spark, data_dir("sf0.001"), "customers_raw")
