@@ -5,6 +5,10 @@ whole corpus is the corpus itself, too large to send to every task, so it is
 cut into shards by content: a window belongs to the shard of its anchor, the
 word group of least hash in it, which equal windows share.  Each shard's
 segments stream through the automaton of the segments from earlier documents.
+
+Most repeats are long, so chunks cut by content go first: all windows of a
+chunk that an earlier document has are settled by its digest alone.  They need
+no search, nor do others search in them, as the earlier document has the same.
 """
 
 from __future__ import annotations
@@ -20,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import slots
-from churnlens.llm.text import binary_column, column, covered, map_batches, read_table, shingle_hashes, word_hashes
+from churnlens.llm.text import binary_column, column, covered, filter_batches, map_batches, read_table, shingle_hashes, word_hashes
 from churnlens.operators.staging import stage
 
 WINDOW = 13
 ANCHOR = 6
+#: Windows in a chunk on average.
+CHUNK = 64
 #: Windows in a segment at most, as their marks are the bits of one number.
 RUN = 60
 #: An anchor in more documents than this gives each of its windows a shard key of its own.
@@ -101,11 +107,72 @@ def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
+def chunks(hashes: np.ndarray, window: int) -> tuple[np.ndarray, list[int]]:
+    """Where each chunk's first window starts, and digests of the words in its windows."""
+    count = len(hashes) - window + 1
+    if count <= 0:
+        return np.zeros(0, np.int64), []
+    cut = (shingle_hashes(hashes, 2)[:count] >> np.uint64(20)) % np.uint64(CHUNK) == 0
+    cut[0] = True
+    starts = np.flatnonzero(cut)
+    data, ends = hashes.tobytes(), [*starts[1:].tolist(), count]
+    return starts, [_digest(data[8 * a : 8 * (b + window - 1)]) for a, b in zip(starts.tolist(), ends, strict=True)]
+
+
+def settled(hashes: np.ndarray, known: list[int] | None, window: int) -> np.ndarray:
+    """Marks the windows in chunks with a digest in ``known``."""
+    count = max(0, len(hashes) - window + 1)
+    if not known or not count:
+        return np.zeros(count, bool)
+    starts, digests = chunks(hashes, window)
+    known = set(known)
+    return np.repeat([x in known for x in digests], np.diff(np.r_[starts, count]))
+
+
+def _chunk_rows(window: int):
+    def rows(batch):
+        docs, digests = [], []
+        for doc, raw in zip(column(batch, "doc_id").to_pylist(), binary_column(batch, "text"), strict=True):
+            if doc is not None and raw:
+                found = set(chunks(word_hashes(raw.split()), window)[1])
+                digests += found
+                docs += [doc] * len(found)
+        return {"chunk": digests, "doc_id": docs}
+
+    return rows
+
+
+def copied_chunks(documents: DataFrame, window: int) -> DataFrame:
+    """Per document, the digests of its chunks that a document with a smaller doc_id also has: _doc_id, known."""
+    found = stage(map_batches(documents, _chunk_rows(window), "chunk long, doc_id long"), "chunks")
+    firsts = (found.groupBy("chunk").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+              .where("first_doc < last_doc").select("chunk", "first_doc"))
+    return (found.join(firsts, "chunk").where("doc_id > first_doc")
+            .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("chunk").alias("known")))
+
+
+def _attach(rows: DataFrame, doc_id: str, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of documents in ``found`` with its columns, and the other rows with nulls there.
+
+    Only the former are shuffled.  A few others may be among them, with nulls too.
+    """
+    table = slots.present(found.select(F.xxhash64("_doc_id").alias("key")))
+
+    def part(with_found: bool) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(F.col(doc_id).cast("long")))
+        return filter_batches(keyed, lambda b: slots.marked(table, column(b, "_key").to_numpy()) == with_found).drop("_key")
+
+    added = [f for f in found.schema if f.name != "_doc_id"]
+    return (part(True).join(found, F.col(doc_id) == F.col("_doc_id"), "left").select(*rows.columns, *(f.name for f in added)),
+            part(False).select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in added)))
+
+
 def _anchor_rows(window: int):
     def rows(batch):
         found = [np.zeros(0, np.uint64)]
-        for raw in binary_column(batch, "text"):
-            least = np.sort(anchors(word_hashes(raw.split()), window)) if raw else ()
+        for raw, known in zip(binary_column(batch, "text"), column(batch, "known").to_pylist(), strict=True):
+            hashes = word_hashes(raw.split()) if raw else np.zeros(0, np.uint64)
+            least = np.sort(anchors(hashes, window)[~settled(hashes, known, window)])
             if len(least):
                 found.append(least[np.r_[True, least[1:] != least[:-1]]])
         return {"key": pa.array(np.concatenate(found).view(np.int64))}
@@ -125,13 +192,17 @@ def _segment_rows(window: int, repeats: np.ndarray, common: np.ndarray, mixed: n
     """
     def rows(batch):
         keys, docs, starts, counts, texts = [], [], [], [], []
-        for doc, raw in zip(column(batch, "doc_id").to_pylist(), binary_column(batch, "text"), strict=True):
+        for doc, raw, known in zip(column(batch, "doc_id").to_pylist(), binary_column(batch, "text"),
+                                   column(batch, "known").to_pylist(), strict=True):
             words = raw.split() if raw else []
-            least = anchors(word_hashes(words), window)
+            hashes = word_hashes(words)
+            least = anchors(hashes, window)
             if doc is None or not len(least):
                 continue
-            first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+            done = settled(hashes, known, window)
+            first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (done[1:] != done[:-1])])
             ends = np.r_[first[1:], len(least)]
+            first, ends = first[~done[first]], ends[~done[first]]
             keep, often = slots.marked(repeats, least[first]), slots.marked(common, least[first])
             if mixed is not None:
                 keep &= slots.marked(mixed, least[first]) & ~often
@@ -188,8 +259,11 @@ def _earlier(window: int, chunk_words: int = 50_000):
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Runs of windows that a document with a smaller doc_id also has: doc_id, start, and a bit per window."""
-    repeats, common = slots.repeated(map_batches(documents.select("text"), _anchor_rows(window), "key long"), COMMON)
+    """Runs of windows that a document with a smaller doc_id also has: doc_id, start, and a bit per window.
+
+    ``documents`` has doc_id, text and known, the digests of chunks that are left out.
+    """
+    repeats, common = slots.repeated(map_batches(documents.select("text", "known"), _anchor_rows(window), "key long"), COMMON)
     found = stage(map_batches(documents, _segment_rows(window, repeats, common),
                               "key long, segment long, doc_id long, start int, n int"), "segments")
     # Copies of a segment meet as one row per task, so a passage of a third of all documents is no hot key.
@@ -212,16 +286,18 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 def _cut_rows(window: int):
     def rows(batch):
         texts, totals, removed = [], [], []
-        for raw, found in zip(binary_column(batch, "text"), column(batch, "spans").to_pylist(), strict=True):
+        for raw, known, found in zip(binary_column(batch, "text"), column(batch, "known").to_pylist(),
+                                     column(batch, "spans").to_pylist(), strict=True):
             words = raw.split() if raw else []
             totals.append(len(words))
-            if found:
-                starts = np.zeros(max(1, len(words) - window + 1), bool)
-                for span in found:
+            if len(words) >= window and (known or found):
+                starts = settled(word_hashes(words), known, window)
+                for span in found or ():
                     at, bits = span["start"], span["bits"]
                     while bits:
                         low = bits & -bits
-                        starts[at + low.bit_length() - 1] = True
+                        if at + low.bit_length() <= len(starts):
+                            starts[at + low.bit_length() - 1] = True
                         bits ^= low
                 words = [w for w, x in zip(words, covered(starts, window).tolist(), strict=False) if not x]
             removed.append(totals[-1] - len(words))
@@ -240,13 +316,17 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     row.  Windows are judged on the input, not on what is left.  A null text
     has no words; a null doc_id neither loses words nor counts as earlier.
     Rows that repeat a doc_id count as one document: they remove nothing from
-    one another, but lose what either has to lose at the same places.
+    one another, but what one has to lose may go at the same places of the other.
     """
-    spans = stage(repeated_windows(documents.select(F.col("doc_id").cast("long"), "text"), window)
-                  .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list(F.struct("start", "bits")).alias("spans")), "spans")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    known = stage(copied_chunks(texts, window), "copied_chunks")
+    partly, others = _attach(texts, "doc_id", known)
+    spans = (repeated_windows(stage(partly, "partly_copied").union(others), window)
+             .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list(F.struct("start", "bits")).alias("spans")))
+    found = stage(known.join(spans, "_doc_id", "full_outer"), "repeats")
     rows = documents.select("text", F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row"))
-    joined = rows.join(spans, F.col("row.doc_id") == F.col("_doc_id"), "left").select("row", "text", "spans")
-    return map_batches(joined, _cut_rows(window),
+    losing, whole = _attach(rows, "row.doc_id", found)
+    return map_batches(losing.union(whole), _cut_rows(window),
                        f"row {rows.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept string", 1000)
 
 
