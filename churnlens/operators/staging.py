@@ -8,14 +8,16 @@ returns a DataFrame reading it back, so later passes scan only the columns
 they need and the lineage is cut (a lost executor re-reads files instead of
 recomputing the shuffle).
 
-Callers that write their final result eagerly can release what they staged
-on the way (``mark`` before, ``release`` after): only folders staged by this
+Callers can release what they staged on the way (``mark`` before, ``release``
+after), except what their result still reads: only folders staged by this
 thread since the mark are removed.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,18 +27,36 @@ from churnlens.session import run_folder
 # never release each other's intermediates.
 _local = threading.local()
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def _staged() -> list[str]:
-    if not hasattr(_local, "paths"):
-        _local.paths = []
-    return _local.paths
+
+def _staged() -> list[tuple[str, DataFrame]]:
+    if not hasattr(_local, "folders"):
+        _local.folders = []
+    return _local.folders
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Has Spark delete the shuffle files of queries made and run inside as
+    soon as each ends.  By default they stay until the driver collects
+    garbage, so a job of many steps fills the disks."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    path = run_folder(df.sparkSession, f"staged/{name}")
-    df.write.mode("overwrite").parquet(path)
-    _staged().append(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, f"staged/{name}")
+    with shuffles_freed(spark):
+        df.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    _staged().append((path, stored))
+    return stored
 
 
 def mark() -> int:
@@ -44,12 +64,17 @@ def mark() -> int:
     return len(_staged())
 
 
-def release(spark: SparkSession, since: int) -> None:
-    """Remove the folders the calling thread staged after ``since``; call
-    only once nothing reads them any more."""
+def release(spark: SparkSession, since: int, *keep: DataFrame) -> None:
+    """Remove the folders the calling thread staged after ``since``, except
+    those of the DataFrames in ``keep``; call only once nothing reads them any
+    more."""
     staged = _staged()
-    paths = staged[since:]
+    folders = staged[since:]
     del staged[since:]
-    for p in paths:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(p)
+    for folder in folders:
+        path, stored = folder
+        if any(stored is k for k in keep):
+            staged.append(folder)
+            continue
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
