@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.staging import stage
+from churnlens.operators.staging import mark, release, stage
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -36,9 +36,10 @@ def components(edges: DataFrame) -> DataFrame:
     largest component, and no component meets in one task.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    last = None
+    last, since = None, mark()
     while True:
         edges = stage(_star(_star(edges, True), False), "stars")
+        release(edges.sparkSession, since, edges)
         state = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))"), F.countDistinct("a")).first()
         if state == last or not state[0]:
             break

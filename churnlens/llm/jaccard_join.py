@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from churnlens.llm import slots
 from churnlens.llm.components import components
 from churnlens.llm.text import binary_column, column, map_batches, read_table, shingle_hashes, word_hashes
-from churnlens.operators.staging import stage
+from churnlens.operators.staging import mark, release, stage
 
 SIZE = 4
 PERCENT = 85
@@ -300,11 +300,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sets = stage(map_batches(documents, _set_rows, "doc_id long, n long, node long, first binary, sketch binary"), "sets")
-    links = _links(documents, sets.where("doc_id is not null"))
+    since = mark()
+    links = stage(_links(documents, sets.where("doc_id is not null")), "all_links")
+    release(documents.sparkSession, since, links)
     labels = components(links).withColumnsRenamed({"node": "_node", "component": "label"})
     nodes = (sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
              .join(labels, F.col("node") == F.col("_node"), "left").select("node", "least", F.coalesce("label", "node").alias("label")))
     nodes = stage(nodes, "labelled")
+    release(documents.sparkSession, since, nodes)
     groups = nodes.groupBy("label").agg(F.min("least").alias("component_id"))
     named = nodes.join(groups, "label").select(F.col("node").alias("_node"), "component_id")
     return (sets.select("doc_id", "n", "node").join(named, F.col("node") == F.col("_node"), "left")
@@ -319,12 +322,15 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     subsets = stage(map_batches(sets.where(F.col("n") <= limit).select("n", "node", "first"), _subset_rows(limit),
                                 "key long, node long, lead boolean").distinct(), "subsets")
     leads = subsets.groupBy("key").agg(F.min(F.when(F.col("lead"), F.col("node"))).alias("a"), F.count(F.lit(1)).alias("m"))
+    spark, since = documents.sparkSession, mark() - 1
     links = stage(subsets.join(leads.where("m > 1 and a is not null"), "key").where("node != a")
                   .select("a", F.col("node").alias("b")).distinct(), "small_links")
+    release(spark, since, links)
     lists = stage(map_batches(sets.select("n", "node", "first"), _posting_rows(limit, repeats, common),
                               "key long, node long, n long").distinct(), "lists")
     shared = lists.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("key")
     lists = stage(lists.join(shared, "key"), "shared_lists")
+    release(spark, since, links, lists)
     sketches = stage(sets.select("node", "sketch").join(lists.select("node").distinct(), "node", "left_semi")
                      .dropDuplicates(["node"]), "sketches")
     first = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, limit + 1, False), "closest_pairs")

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.operators.staging import shuffles_freed
+
 BITS = 25
 
 
@@ -30,9 +32,9 @@ def repeated(keys: DataFrame, frequent: int, bits: int = BITS) -> tuple[np.ndarr
     """Tables of the keys that occur at least twice, and more than ``frequent`` times, in the column ``key``."""
     word, bit = _bit("key", bits)
     counted = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = (counted.groupBy(word).agg(F.bit_or(bit).alias("twice"),
-                                      F.bit_or(F.when(F.col("n") > frequent, bit).otherwise(F.lit(0).cast("long"))).alias("often"))
-            .toArrow())
+    often = F.when(F.col("n") > frequent, bit).otherwise(F.lit(0).cast("long"))
+    with shuffles_freed(keys.sparkSession):
+        rows = counted.groupBy(word).agg(F.bit_or(bit).alias("twice"), F.bit_or(often).alias("often")).toArrow()
     words = rows["word"].to_numpy()
     return _pack(words, rows["twice"].to_numpy(), bits), _pack(words, rows["often"].to_numpy(), bits)
 
@@ -40,7 +42,8 @@ def repeated(keys: DataFrame, frequent: int, bits: int = BITS) -> tuple[np.ndarr
 def present(keys: DataFrame, bits: int = BITS) -> np.ndarray:
     """A table of the keys that occur at all."""
     word, bit = _bit("key", bits)
-    rows = keys.groupBy(word).agg(F.bit_or(bit).alias("any")).toArrow()
+    with shuffles_freed(keys.sparkSession):
+        rows = keys.groupBy(word).agg(F.bit_or(bit).alias("any")).toArrow()
     return _pack(rows["word"].to_numpy(), rows["any"].to_numpy(), bits)
 
 

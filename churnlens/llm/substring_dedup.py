@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import slots
 from churnlens.llm.text import binary_column, column, covered, filter_batches, map_batches, read_table, shingle_hashes, word_hashes
-from churnlens.operators.staging import stage
+from churnlens.operators.staging import mark, release, stage
 
 WINDOW = 13
 ANCHOR = 6
@@ -318,12 +318,15 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Rows that repeat a doc_id count as one document: they remove nothing from
     one another, but what one has to lose may go at the same places of the other.
     """
+    spark, since = documents.sparkSession, mark()
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     known = stage(copied_chunks(texts, window), "copied_chunks")
+    release(spark, since, known)
     partly, others = _attach(texts, "doc_id", known)
     spans = (repeated_windows(stage(partly, "partly_copied").union(others), window)
              .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list(F.struct("start", "bits")).alias("spans")))
     found = stage(known.join(spans, "_doc_id", "full_outer"), "repeats")
+    release(spark, since, found)
     rows = documents.select("text", F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row"))
     losing, whole = _attach(rows, "row.doc_id", found)
     return map_batches(losing.union(whole), _cut_rows(window),
