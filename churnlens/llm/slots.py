@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.staging import shuffles_freed
 
-BITS = 25
+BITS = 27
 
 
 def _pack(words: list[int], values: list[int], bits: int) -> np.ndarray:
