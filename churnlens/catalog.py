@@ -322,6 +322,15 @@ def customer_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
                                     PROFILE_AS_OF)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each account, stored (replacing earlier contents) and
+    returned from the store."""
+    out = job_folder(spark, "customer_history", data_dir)
+    versions = history.customer_history(customers_raw(spark, data_dir), customer_updates(spark, data_dir))
+    write_table(versions, out)
+    return spark.read.schema(versions.schema).parquet(out)
+
+
 def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.plan_transitions(customers_raw(spark, data_dir), customer_updates(spark, data_dir))
 

@@ -174,3 +174,40 @@ def monthly_churn_events(customers_raw: DataFrame, updates: DataFrame) -> DataFr
                  F.count_if("_return").cast("long").alias("returns"),
                  F.count_distinct("customer_id").alias("accounts"))
             .orderBy("month"))
+
+
+def customer_history(customers_raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per version of each account, with the period in which it held.
+
+    Corrections of one moment apply together, and a version starts only where
+    they change a value.  A delivered account's first version has no start;
+    an account known from corrections alone starts with the earliest of them.
+    Like ``previous_in_sequence``, each step works on an account's days first
+    and then on one row per day, so a busy account never sorts in one task."""
+    moments = distinct_corrections(updates).groupBy("customer_id", "updated_at").agg(*(
+        F.max(F.when(F.col(f).isNotNull(), F.struct("update_id", F.col(f).alias("v"))))["v"].alias(f) for f in CORRECTABLE))
+    start = customers_raw.select("customer_id", F.lit(None).cast("timestamp_ntz").alias("updated_at"), *CORRECTABLE)
+    day = F.coalesce(F.to_date("updated_at"), F.lit(_START_BUCKET).cast("date"))
+    steps = start.unionByName(moments).withColumn("_day", day)
+    in_day = Window.partitionBy("customer_id", "_day").orderBy(F.asc_nulls_first("updated_at"))
+    days = Window.partitionBy("customer_id").orderBy("_day")
+
+    # Each field's latest value: of the same day, else of the days before.
+    latest = steps.groupBy("customer_id", "_day").agg(*(
+        F.max(F.when(F.col(f).isNotNull(), F.struct("updated_at", F.col(f).alias("v"))))["v"].alias(f) for f in CORRECTABLE))
+    before = latest.select("customer_id", "_day", *(
+        F.last(f, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_{f}") for f in CORRECTABLE))
+    filled = (steps.select("customer_id", "_day", "updated_at", *(F.last(f, ignorenulls=True).over(in_day).alias(f) for f in CORRECTABLE))
+              .join(before, ["customer_id", "_day"])
+              .select("customer_id", "updated_at", F.struct(*(F.coalesce(f, f"_{f}").alias(f) for f in CORRECTABLE)).alias("now")))
+    changes = (previous_in_sequence(filled, "customer_id", ["updated_at"], "now", day)
+               .where(~F.col("now").eqNullSafe(F.col("prev"))).withColumn("_day", day))
+
+    # Numbers and ends of versions: within the day, else from the days around it.
+    around = (changes.groupBy("customer_id", "_day").agg(F.count(F.lit(1)).alias("n"), F.min("updated_at").alias("first"))
+              .select("customer_id", "_day", F.lead("first").over(days).alias("_next"),
+                      F.coalesce(F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier")))
+    return (changes.withColumn("_row", F.row_number().over(in_day)).withColumn("_lead", F.lead("updated_at").over(in_day))
+            .join(around, ["customer_id", "_day"])
+            .select("customer_id", (F.col("_earlier") + F.col("_row")).cast("int").alias("version"), F.col("updated_at").alias("valid_from"),
+                    F.coalesce("_lead", "_next").alias("valid_to"), *(f"now.{f}" for f in CORRECTABLE)))
