@@ -1,125 +1,202 @@
 """Cross-entropy difference: how much better a model of good text predicts a document than one of all text.
 
-Both bigram models share one vocabulary, the commonest words of the corpus,
-with one entry for all others.  Bigram counts live in a table of fixed size,
-by hash, so the models fit every task whatever the corpus; what is counted is
-every word of every document.
+Both bigram models count every word and every pair of neighbouring words of
+the corpus, by 63-bit hash, without a limit on their number.  The counts are a
+stored table, cut into ranges of the hash that grow in number with the corpus.
+Documents are scored in blocks: a block asks each range once for every
+different word and pair it holds, so a common pair costs a row per block, not
+one per document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.text import binary_column, column, map_batches, read_table, word_hashes
+from churnlens.llm.text import binary_column, column, map_batches, read_table, shingle_hashes, word_hashes
+from churnlens.operators.staging import mark, release, stage
 
-WORDS = 1 << 16
-PAIRS = 1 << 18
+#: Bytes of text per block of documents, and per range of the counts.
+BLOCK = 1 << 22
+RANGE = 1 << 20
+_ODD = np.uint64(1)
+_HALF = np.uint64(32)
 
 
 @dataclass(frozen=True)
 class Models:
-    """Log probabilities need counts only: per corpus (background, target), of words and of hashed word pairs."""
+    """Counts in the background and in the target: a row per hash range, and totals over all words.
 
-    vocabulary: np.ndarray
-    words: np.ndarray  # 2 by vocabulary size + 1
-    pairs: np.ndarray  # 2 by PAIRS
+    A row of ``counts`` has its range, the sorted keys and both counts of each.
+    """
 
+    counts: DataFrame
+    ranges: int
+    vocabulary: int
+    totals: tuple[int, int]
 
-def word_ids(raw: bytes | None, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word's number; all words outside the vocabulary share the last."""
-    hashes = word_hashes(raw.lower().split()) if raw else np.zeros(0, np.uint64)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-    return np.where(vocabulary[place] == hashes, place, len(vocabulary)) if len(vocabulary) else np.zeros(len(hashes), int)
 
+def keys_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words (even) and of all pairs (odd) of some texts, and the text that each word is in.
 
-def pair_slots(ids: np.ndarray) -> np.ndarray:
-    mixed = (ids[:-1].astype(np.uint64) * np.uint64(WORDS + 1) + ids[1:].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - 18)).astype(np.int64)
+    Pair i is of words i and i + 1; where these are in different texts, it means nothing.
+    """
+    found = [word_hashes(raw.lower().split()) if raw else np.zeros(0, np.uint64) for raw in texts]
+    flat = np.concatenate([np.zeros(0, np.uint64), *found])
+    return flat & ~_ODD, shingle_hashes(flat, 2) | _ODD, np.repeat(np.arange(len(found)), [len(x) for x in found])
 
 
-def _word_counts(batch):
-    hashes = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
-        word_hashes(raw.lower().split()) for raw in binary_column(batch, "text") if raw)]))
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, int)
-    return {"word": hashes[first].view(np.int64), "n": np.diff(np.r_[first, len(hashes)])}
+def _cuts(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges that sorted keys fall in, and where each begins, with the end of the last."""
+    place = ((keys >> _HALF) * np.uint64(ranges)) >> _HALF
+    starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(keys) else np.zeros(0, int)
+    return place[starts].astype(np.int64), np.r_[starts, len(keys)]
 
 
-def vocabulary_of(documents: DataFrame, size: int = WORDS) -> np.ndarray:
-    """Hashes of the ``size`` commonest words of all texts, in order."""
-    counts = map_batches(documents.select("text"), _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.sort(counts.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_numpy().view(np.uint64))
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers with all first bytes first, then all second ones: the high bytes of small numbers compress to nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def fit_models(documents: DataFrame, target: DataFrame) -> Models:
-    """Counts words and pairs over all documents, and over those whose doc_id is in ``target``."""
-    vocabulary = vocabulary_of(documents)
-    width = len(vocabulary) + 1
-    schema = pa.schema([("slot", pa.int32()), ("background", pa.int64()), ("target", pa.int64())])
+def unpack(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
-    def count(batches):
-        counts = np.zeros((2, width + PAIRS), np.int64)
-        for batch in batches:
-            for raw, good in zip(binary_column(batch, "text"), column(batch, "good").to_pylist(), strict=True):
-                ids = word_ids(raw, vocabulary)
-                if len(ids):
-                    found = np.concatenate([ids, width + pair_slots(ids)])
-                    np.add.at(counts[0], found, 1)
-                    if good:
-                        np.add.at(counts[1], found, 1)
-        used = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[0, used]), pa.array(counts[1, used])], schema=schema)
 
-    marked = documents.select("doc_id", "text").join(target.select("doc_id").distinct().withColumn("good", F.lit(True)), "doc_id", "left")
-    rows = (marked.select("text", "good").mapInArrow(count, "slot int, background long, target long")
-            .groupBy("slot").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow())
-    counts = np.zeros((2, width + PAIRS))
-    counts[:, rows["slot"].to_numpy()] = rows["background"].to_numpy(), rows["target"].to_numpy()
-    return Models(vocabulary, counts[:, :width], counts[:, width:])
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def losses(ids: np.ndarray, models: Models, prior: float = 100.0) -> tuple[float, float]:
-    """Mean negative log probability of the words after the first under the background and the target model.
+def unpack_keys(raw: bytes) -> np.ndarray:
+    return np.cumsum(unpack(raw).view(np.uint64), dtype=np.uint64)
 
-    Pair counts are smoothed by word probabilities, and the target's words by
-    the background's, so what the target lacks is less likely there.
-    """
-    size, out, base, slots = len(models.vocabulary) + 1, [], None, pair_slots(ids)
-    for words, pairs in zip(models.words, models.pairs, strict=True):
-        single = (words[ids[1:]] + (1 if base is None else size * base)) / (words.sum() + size)
-        base = single if base is None else base
-        before = words[ids[:-1]]
-        out.append(float(-np.log((np.minimum(pairs[slots], before) + prior * single) / (before + prior)).mean()))
-    return out[0], out[1]
+
+def _pieces(values: np.ndarray, cuts: np.ndarray, form=pack) -> pa.Array:
+    return pa.array([form(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+
+
+def _joined(table: pa.Table, name: str) -> np.ndarray:
+    form, kind = (unpack_keys, np.uint64) if name == "keys" else (unpack, np.int64)
+    return np.concatenate([np.zeros(0, kind), *map(form, table[name].to_pylist())])
 
 
-def score(documents: DataFrame, models: Models) -> DataFrame:
+def _in_blocks(documents: DataFrame) -> DataFrame:
+    """Adds ``block``: runs of about BLOCK bytes of text within a partition."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, done = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(column(batch, "text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 64
+            ends = done + np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + (ends - sizes) // BLOCK, pa.int64())],
+                                             names=[*batch.schema.names, "block"])
+            done = int(ends[-1]) if len(ends) else done
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in documents.schema)
+    return documents.mapInArrow(number, f"{fields}, block long")
+
+
+def fit_models(documents: DataFrame, target: DataFrame) -> Models:
+    """Counts words and pairs over all documents, and over those whose doc_id is in ``target``."""
+    ranges = 1 + int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE
+
+    def count(batch):
+        words, pairs, owner = keys_of(binary_column(batch, "text"))
+        good = pc.fill_null(column(batch, "good"), False).to_numpy(zero_copy_only=False)[owner]
+        inside = owner[1:] == owner[:-1]
+        keys, place = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)
+        chosen = np.concatenate([good, good[1:][inside]])
+        found, cuts = _cuts(keys, ranges)
+        return {"range": found, "keys": _pieces(keys, cuts, pack_keys),
+                "background": _pieces(np.bincount(place, minlength=len(keys)), cuts),
+                "target": _pieces(np.bincount(place[chosen], minlength=len(keys)), cuts)}
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = _joined(table, "keys")
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        keys, sums = keys[first], [np.add.reduceat(_joined(table, x)[order], first) for x in ("background", "target")]
+        word = keys & _ODD == 0
+        return pa.table({"range": table["range"][:1], "words": [int(word.sum())],
+                         "in_background": [int(sums[0][word].sum())], "in_target": [int(sums[1][word].sum())],
+                         "keys": pa.array([pack_keys(keys)], pa.binary()), "background": pa.array([pack(sums[0])], pa.binary()),
+                         "target": pa.array([pack(sums[1])], pa.binary())})
+
+    marked = documents.select("doc_id", "text").join(target.select("doc_id").distinct().withColumn("good", F.lit(True)), "doc_id", "left")
+    parts = map_batches(marked.select("text", "good"), count, "range long, keys binary, background binary, target binary")
+    counts = stage(parts.groupBy("range").applyInArrow(
+        add, "range long, words long, in_background long, in_target long, keys binary, background binary, target binary"), "pair_counts")
+    words, background, good = (x or 0 for x in counts.agg(F.sum("words"), F.sum("in_background"), F.sum("in_target")).first())
+    return Models(counts.select("range", "keys", "background", "target"), ranges, words, (background, good))
+
+
+def _look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
+    """Both counts of every key that the blocks ask for; a key that was never counted has zeros."""
+    known, out = _joined(counts, "keys"), {"background": [], "target": []}
+    values = {x: np.append(_joined(counts, x), 0) for x in out}
+    for raw in asked["keys"].to_pylist():
+        keys = unpack_keys(raw)
+        place = np.searchsorted(known, keys)
+        place[np.append(known, _ODD)[place] != keys] = len(known)
+        for name, found in out.items():
+            found.append(pack(values[name][place]))
+    return pa.table({"block": asked["block"], "range": asked["range"], **{x: pa.array(y, pa.binary()) for x, y in out.items()}})
+
+
+def score(documents: DataFrame, models: Models, prior: float = 100.0) -> DataFrame:
     """Scores every whole text; returns doc_id, n_words, target_loss, background_loss and score.
 
-    ``score`` is the target's loss less the background's, per word: the lower,
-    the more a text is like the target.  Texts of fewer than two words, null
-    ones included, have null losses.  Each input row gives one row.
+    A loss is the mean negative log probability of the words after the first.
+    Pair counts are smoothed by word probabilities, and the target's words by
+    the background's, so what the target lacks is less likely there.
+    ``score`` is the target's loss less the background's: the lower, the more
+    a text is like the target.  Texts of fewer than two words, null ones
+    included, have null losses.  Each input row gives one row.
     """
-    def rows(batch):
-        sizes, found = [], []
-        for raw in binary_column(batch, "text"):
-            ids = word_ids(raw, models.vocabulary)
-            sizes.append(len(ids))
-            found.append(losses(ids, models) if len(ids) > 1 else (None, None))
-        return {"doc_id": column(batch, "doc_id"), "n_words": sizes, "target_loss": [b for _, b in found],
-                "background_loss": [a for a, _ in found]}
-
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), rows,
-                       "doc_id long, n_words long, target_loss double, background_loss double").withColumn(
-        "score", F.col("target_loss") - F.col("background_loss"))
+    ranges, totals, size = models.ranges, models.totals, models.vocabulary + 1
+    blocks = stage(_in_blocks(documents.select(F.col("doc_id").cast("long"), "text")), "text_blocks")
+
+    def ask(table: pa.Table) -> pa.Table:
+        words, pairs, owner = keys_of(table["text"].cast(pa.large_binary()).to_pylist())
+        keys = np.unique(np.concatenate([words, pairs[owner[1:] == owner[:-1]]]))
+        found, cuts = _cuts(keys, ranges)
+        return pa.table({"block": np.full(len(found), table["block"][0].as_py(), np.int64), "range": found, "keys": _pieces(keys, cuts, pack_keys)})
+
+    def losses(table: pa.Table, counts: pa.Table) -> pa.Table:
+        words, pairs, owner = keys_of(table["text"].cast(pa.large_binary()).to_pylist())
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        keys, place = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)
+        counts, base, out = counts.sort_by("range"), None, []
+        n_words, n_pairs = (np.bincount(x, minlength=len(table)) for x in (owner, owner[inside]))
+        for name, total in zip(("background", "target"), totals, strict=True):
+            found = _joined(counts, name)[place]
+            single = (found[inside + 1] + (1 if base is None else size * base)) / (total + size)
+            base = single if base is None else base
+            before = found[inside]
+            loss = -np.log((found[len(words) :] + prior * single) / (before + prior))
+            sums = np.bincount(owner[inside], loss, len(table))
+            out.append(pa.array(sums / np.maximum(n_pairs, 1), pa.float64(), mask=n_pairs == 0))
+        return pa.table({"doc_id": table["doc_id"], "n_words": n_words, "target_loss": out[1], "background_loss": out[0]})
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary")
+    counts = stage(asked.groupBy("range").cogroup(models.counts.groupBy("range")).applyInArrow(
+        _look_up, "block long, range long, background binary, target binary"), "block_counts")
+    return (blocks.groupBy("block").cogroup(counts.groupBy("block"))
+            .applyInArrow(losses, "doc_id long, n_words long, target_loss double, background_loss double")
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document against those labelled good and not toxic."""
-    documents = read_table(spark, data_dir, "documents")
+    documents, since = read_table(spark, data_dir, "documents"), mark()
     good = read_table(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
-    return score(documents, fit_models(documents, good))
+    scores = stage(score(documents, fit_models(documents, good)), "scores")
+    release(spark, since, scores)
+    return scores

@@ -5,8 +5,10 @@ All texts are made up for the tests, deliberately broken ones included.
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -184,11 +186,39 @@ def test_language_model_prefers_texts_like_the_target(spark):
     assert rows[100].score is None and rows[100].n_words == 0
 
 
+def test_language_model_counts_every_word_and_pair(spark):
+    rng = random.Random(7)
+    # More different words than 2**16 and more pairs than 2**18, so tables of a fixed size would merge some.
+    texts = [" ".join(f"w{rng.randrange(120_000)}" for _ in range(3000)) for _ in range(120)] + ODD
+    docs, good = frame(spark, texts), set(range(0, 120, 3))
+    models = lm_scoring.fit_models(docs, spark.createDataFrame([(i,) for i in good], "doc_id long"))
+    rows = {r.doc_id: r for r in lm_scoring.score(docs, models).collect()}
+    split = [(t or "").encode().lower().split() for t in texts]
+    counts = [Counter(), Counter()]
+    for i, w in enumerate(split):
+        for model in counts[: 1 + (i in good)]:
+            model.update(w)
+            model.update(zip(w, w[1:]))
+    totals = [sum(n for k, n in c.items() if isinstance(k, bytes)) for c in counts]
+    size = 1 + sum(isinstance(k, bytes) for k in counts[0])
+    assert len(rows) == len(texts) and size > 1 << 16 and len(counts[0]) > 1 << 18
+    for i, w in enumerate(split):
+        sums = [0.0, 0.0]
+        for a, b in zip(w, w[1:]):
+            base = (counts[0][b] + 1) / (totals[0] + size)
+            for k, single in enumerate((base, (counts[1][b] + size * base) / (totals[1] + size))):
+                sums[k] -= math.log((counts[k][a, b] + 100 * single) / (counts[k][a] + 100))
+        expected = [x / (len(w) - 1) for x in sums] if len(w) > 1 else [None, None]
+        assert rows[i].n_words == len(w)
+        assert [rows[i].background_loss, rows[i].target_loss] == (pytest.approx(expected) if len(w) > 1 else expected)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     none = frame(spark, []).selectExpr("*", "'x' as node", "1 as start", "2 as label", "3 as size")
     assert substring_dedup.remove_repeats(none).count() == 0
     assert jaccard_join.similar_groups(none).count() == 0
     assert source_mixing.mix(none).count() == 0
+    assert lm_scoring.score(none, lm_scoring.fit_models(none, none)).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_rules.judge(none, quality_rules.fit_rules(none, labels)).count() == 0
     assert quality_classifier.classify(none, labels).count() == 0
