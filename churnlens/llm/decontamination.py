@@ -23,6 +23,8 @@ from churnlens.llm.text import binary_column, column, filter_batches, map_batche
 Q = 8
 STEP = 4
 BITS = 20
+#: A byte that no UTF-8 text has.
+OUTSIDE = b"\xff"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,11 +124,13 @@ def search(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
             if count < bound[who] or who in found and found[who][3] == 0:
                 continue
             budget = int(passages.budgets[who])
-            start = max(0, int(diagonal[row]) - 2 * budget - 1)
-            region = text[start : int(diagonal[row]) + len(passages.texts[who]) + 3 * budget + 2]
+            start = int(diagonal[row]) - 2 * budget - 1
+            stop = int(diagonal[row]) + len(passages.texts[who]) + 3 * budget + 2
+            # Beyond the text's ends the band goes on, so a passage there may lack characters too.
+            region = OUTSIDE * -start + text[max(0, start) : stop] + OUTSIDE * (stop - len(text))
             result = align(passages.texts[who], region, budget)
             if result and (who not in found or result[0] < found[who][3]):
-                end = start + result[1]
+                end = min(len(text), start + result[1])
                 found[who] = who, max(0, end - len(passages.texts[who])), end, result[0]
     return sorted(found.values())
 

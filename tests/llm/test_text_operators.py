@@ -129,6 +129,17 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert decontamination.without_leaks(frame(spark, docs), benchmark).count() == len(docs) - 3
 
 
+def test_passages_that_lack_a_character_at_the_edges_of_a_text(spark):
+    rng = random.Random(8)
+    passage = words(rng, 40)
+    short = passage[:50] + passage[51:]
+    docs = [f"{short} {words(rng, 200)}", f"{words(rng, 200)} {short}", short, passage[: len(passage) // 2]]
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.contaminated(frame(spark, docs), benchmark).collect()}
+    assert {i: r.edits for i, r in rows.items()} == {0: 1, 1: 1, 2: 1}
+    assert (rows[0].start, rows[1].stop, rows[2].start, rows[2].stop) == (0, len(docs[1]), 0, len(short))
+
+
 def test_article_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body><nav><a href=/a>Menu, one</a></nav>
       <div class="cookie-notice"><p>We use cookies, many, many cookies, and you, dear reader, must agree.</p></div>
