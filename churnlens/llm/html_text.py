@@ -2,7 +2,8 @@
 
 Paragraphs earn points for length and commas and pass them to the elements
 around them, less for elements whose text is mostly links.  The element with
-the most points holds the article; neighbours that score well belong to it.
+the most points holds the article.  If it lies in an article or main element,
+all of that is the text; if not, neighbours that score well belong to it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,14 @@ ASIDE_WORDS = set("ad ads advert advertisement adverts advertising banner breadc
                   "navigation newsletter notice notices pager pagination popup promo promoted promotion recommended "
                   "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Of these, the ones whose entries are often articles of their own; the others may also wrap the page's article.
+LIST_TAGS = set("nav footer aside menu dialog".split())
+LIST_WORDS = set("ad ads advert advertisement adverts advertising comment comments disqus promo promoted promotion "
+                 "recommended related replies reply respond sponsor sponsored".split())
+#: Names of what an element has or lacks, such as has-sidebar, don't say what it is.
+PROPERTY = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")
+#: Elements that belong to the text beside them whatever their score.
+TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table".split())
 SCORED = {"p", "pre", "td", "blockquote", "li", "dd", "div", "section", "article", "main", "body"}
 
 
@@ -43,7 +52,7 @@ class Node:
 
     tag: str
     parent: Node | None
-    aside: bool
+    aside: int  # 2 in a list or bar beside the article, 1 in what may also wrap it
     first: int
     last: int = 0
     score: float = 0.0
@@ -52,19 +61,19 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def _is_aside(tag: str, attributes: str, inside: set[str]) -> bool:
+def _is_aside(tag: str, attributes: str, inside: set[str]) -> int:
     if tag in ASIDE_TAGS or tag == "header" and "article" not in inside:
-        return True
+        return 1 + (tag in LIST_TAGS)
     if tag in {"html", "body", "article", "main"} or not attributes:
-        return False
-    words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(
-        a or b or c for a, b, c in ATTRIBUTE.findall(attributes))).lower())
-    return not ASIDE_WORDS.isdisjoint(words)
+        return 0
+    names = re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))).lower()
+    words = re.split(r"[^a-z]+", PROPERTY.sub(" ", names))
+    return 0 if ASIDE_WORDS.isdisjoint(words) else 1 if LIST_WORDS.isdisjoint(words) else 2
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The page's tree of block elements, and its text blocks in page order with the element that each lies in."""
-    root = Node("html", None, False, 0)
+    root = Node("html", None, 0, 0)
     stack, blocks, parts, link = [root], [], [], 0
 
     def end_block() -> None:
@@ -104,7 +113,8 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             link = 0
             if stack[-1].tag == "p" or stack[-1].tag in CLOSE_THEMSELVES.get(tag, ()):
                 close(len(stack) - 1)
-            node = Node(tag, stack[-1], stack[-1].aside or _is_aside(tag, attributes, {x.tag for x in stack[-3:]}), len(blocks))
+            around = 0 if tag in {"article", "main"} and stack[-1].aside == 1 else stack[-1].aside
+            node = Node(tag, stack[-1], max(around, _is_aside(tag, attributes, {x.tag for x in stack[-3:]})), len(blocks))
             stack[-1].children.append(node)
             stack.append(node)
     rest = page[at:]
@@ -140,11 +150,14 @@ def main_text(page: str | None) -> str:
             node.score = node.score * 1.5 + 1
     candidates = [x for x in nodes if x.tag in SCORED and not x.aside and x.chars] or [root]
     best = max(candidates, key=lambda x: (x.score, -x.first))
-    kept = [best]
-    if best.parent:
+    whole = best
+    while whole and whole.tag not in {"article", "main"}:
+        whole = whole.parent
+    kept = [whole or best]
+    if not whole and best.parent:
         least = max(2.0, 0.2 * best.score)
         kept = [x for x in best.parent.children if x is best or not x.aside and (
-            x.score >= least or x.tag in {"p", "h1", "h2"} and x.chars and x.linked < 0.25 * x.chars)]
+            x.score >= least or x.tag in TEXT_TAGS and x.chars and x.linked < 0.25 * x.chars)]
     return "\n".join(text for x in kept for node, text in blocks[x.first : x.last] if not node.aside)
 
 

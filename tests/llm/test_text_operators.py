@@ -140,6 +140,17 @@ def test_passages_that_lack_a_character_at_the_edges_of_a_text(spark):
     assert (rows[0].start, rows[1].stop, rows[2].start, rows[2].stop) == (0, len(docs[1]), 0, len(short))
 
 
+def test_whole_article_with_short_sections_lists_and_headings():
+    part = "<p>One more paragraph, with some commas, and enough words to count.</p>"
+    body = f"<section>{part * 100}</section><section><h3>Short</h3>{part * 10}<ul><li>a</li></ul></section>"
+    lines = 110 + 2
+    for page in (f"<article>{body}</article>", f"<div class='layout has-sidebar'><article>{body}</article></div>",
+                 f"<div class='widget'><main>{body}<div class='related'><article>{part}</article></div></main></div>"):
+        assert len(html_text.main_text(page).split("\n")) == lines
+    beside = html_text.main_text(f"<body><h3>Head</h3><div>{part * 20}</div><ul><li>a</li><li>b</li></ul></body>")
+    assert beside.startswith("Head\n") and beside.endswith("\na\nb")
+
+
 def test_article_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body><nav><a href=/a>Menu, one</a></nav>
       <div class="cookie-notice"><p>We use cookies, many, many cookies, and you, dear reader, must agree.</p></div>
