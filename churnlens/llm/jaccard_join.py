@@ -42,9 +42,9 @@ COMMON = 3
 BLOCK = 2000
 
 
-def needed(a, b):
+def needed(a, b, percent: int = PERCENT):
     """The least overlap that links sets of ``a`` and ``b`` n-grams."""
-    return -(-PERCENT * (a + b) // (100 + PERCENT))
+    return -(-percent * (a + b) // (100 + percent))
 
 
 def shingles(raw: bytes | None, size: int = SIZE) -> np.ndarray:
@@ -61,27 +61,27 @@ def shingles(raw: bytes | None, size: int = SIZE) -> np.ndarray:
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def prefix(n: int) -> int:
+def prefix(n: int, percent: int = PERCENT) -> int:
     """So many first n-grams of a set hold one of every set that is similar to it, in any order shared by all."""
-    return n - (PERCENT * n + 99) // 100 + 1
+    return n - (percent * n + 99) // 100 + 1
 
 
-def partners(n: int) -> list[tuple[int, int]]:
+def partners(n: int, percent: int = PERCENT) -> list[tuple[int, int]]:
     """Sizes (smaller, larger) of the pairs of similar sets that one of size ``n`` can be part of."""
-    return [(n, m) for m in range(n, n * 100 // PERCENT + 1)] + [(m, n) for m in range((PERCENT * n + 99) // 100, n)]
+    return [(n, m) for m in range(n, n * 100 // percent + 1)] + [(m, n) for m in range((percent * n + 99) // 100, n)]
 
 
-def subset_count(n: int) -> int:
-    return sum(comb(n, needed(a, b)) for a, b in partners(n))
+def subset_count(n: int, percent: int = PERCENT) -> int:
+    return sum(comb(n, needed(a, b, percent)) for a, b in partners(n, percent))
 
 
-def boundary(postings: float) -> int:
+def boundary(postings: float, percent: int = PERCENT) -> int:
     """The largest set for which subsets cost no more than lists.
 
     A list of ``postings`` sets costs a comparison with each of them, as many
     steps as the set has n-grams.
     """
-    return max((n for n in range(1, SMALL + 1) if subset_count(n) <= prefix(n) * postings * n), default=1)
+    return max((n for n in range(1, SMALL + 1) if subset_count(n, percent) <= prefix(n, percent) * postings * n), default=1)
 
 
 def node_id(found: np.ndarray) -> int | None:
@@ -89,18 +89,21 @@ def node_id(found: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
 
 
-def _set_rows(batch):
-    sizes, nodes, stored, sketches = [], [], [], []
-    for raw in binary_column(batch, "text"):
-        found = shingles(raw)
-        n = len(found)
-        sizes.append(n)
-        nodes.append(node_id(found))
-        low = max(prefix(n), int(np.searchsorted(found, np.uint64(int(REGION * 2**64))))) if n > SMALL else n
-        stored.append(found[:low].tobytes())
-        sketches.append(sketch(found))
-    return {"doc_id": column(batch, "doc_id"), "n": sizes, "node": nodes, "first": pa.array(stored, pa.binary()),
-            "sketch": pa.array(sketches, pa.binary())}
+def _set_rows(size: int, percent: int):
+    def rows(batch):
+        sizes, nodes, stored, sketches = [], [], [], []
+        for raw in binary_column(batch, "text"):
+            found = shingles(raw, size)
+            n = len(found)
+            sizes.append(n)
+            nodes.append(node_id(found))
+            low = max(prefix(n, percent), int(np.searchsorted(found, np.uint64(int(REGION * 2**64))))) if n > SMALL else n
+            stored.append(found[:low].tobytes())
+            sketches.append(sketch(found))
+        return {"doc_id": column(batch, "doc_id"), "n": sizes, "node": nodes, "first": pa.array(stored, pa.binary()),
+                "sketch": pa.array(sketches, pa.binary())}
+
+    return rows
 
 
 def _keys(batch):
@@ -108,9 +111,9 @@ def _keys(batch):
     return {"key": pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))}
 
 
-def _posting_rows(limit: int, repeats: np.ndarray, common: np.ndarray):
+def _posting_rows(limit: int, repeats: np.ndarray, common: np.ndarray, percent: int):
     """Inverted lists of sets that can be similar to one above ``limit``: rare n-grams first, and only repeated ones."""
-    least = (PERCENT * (limit + 1) + 99) // 100
+    least = (percent * (limit + 1) + 99) // 100
 
     def rows(batch):
         tokens, nodes, sizes = [np.zeros(0, np.int64)], [], []
@@ -120,7 +123,7 @@ def _posting_rows(limit: int, repeats: np.ndarray, common: np.ndarray):
             found = np.frombuffer(raw, np.int64)
             high = found.view(np.uint64) >= np.uint64(int(REGION * 2**64))
             rank = np.where(high, 2, slots.marked(common, found))
-            found = found[np.argsort(rank, kind="stable")[: prefix(n)]]
+            found = found[np.argsort(rank, kind="stable")[: prefix(n, percent)]]
             found = found[slots.marked(repeats, found) | (found.view(np.uint64) >= np.uint64(int(REGION * 2**64)))]
             tokens.append(found)
             nodes.append(np.full(len(found), node))
@@ -130,7 +133,7 @@ def _posting_rows(limit: int, repeats: np.ndarray, common: np.ndarray):
     return rows
 
 
-def _subset_rows(limit: int):
+def _subset_rows(limit: int, percent: int):
     """Keys of the subsets that similar small sets share; ``lead`` marks the smaller size of the pair."""
     def rows(batch):
         keys, nodes, leads = [], [], []
@@ -138,11 +141,11 @@ def _subset_rows(limit: int):
             if not 0 < n <= limit:
                 continue
             tokens = [raw[i : i + 8] for i in range(0, len(raw), 8)]
-            for a, b in partners(n):
-                if b > limit or needed(a, b) > a:
+            for a, b in partners(n, percent):
+                if b > limit or needed(a, b, percent) > a:
                     continue
                 start = bytes((a, b))
-                for part in combinations(tokens, needed(a, b)):
+                for part in combinations(tokens, needed(a, b, percent)):
                     keys.append(xxhash.xxh3_64_intdigest(start + b"".join(part)) - (1 << 63))
                     nodes.append(node)
                     leads.append(n == a)
@@ -169,12 +172,12 @@ def _folded(table: np.ndarray, width: int) -> np.ndarray:
     return table
 
 
-def _possible(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, least_size: int):
+def _possible(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, least_size: int, percent: int):
     """Pairs of members (differing bits, i, j) with different labels that may be similar, at least one large."""
     order = np.argsort(sizes, kind="stable")
     sizes, labels = sizes[order], labels[order]
     widths = np.array([len(sketches[i]) for i in order])
-    ends = np.searchsorted(sizes, sizes * 100 // PERCENT, "right")
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
     tables = {w: np.frombuffer(b"".join(sketches[i] for i in order[widths == w]), np.uint64).reshape(-1, w // 8)
               for w in np.unique(widths).tolist()}
     starts = {w: int(np.argmax(widths == w)) for w in tables}
@@ -188,12 +191,12 @@ def _possible(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, leas
             others = np.concatenate([others, _folded(tables[int(widths[same])][: end - same], w // 8)])
         bits = np.bitwise_count(others ^ tables[w][i - starts[w]]).sum(1, dtype=np.int64)
         n = sizes[i + 1 : end]
-        fits = (bits <= sizes[i] + n - 2 * needed(sizes[i], n)) & (labels[i + 1 : end] != labels[i]) & (n >= least_size)
+        fits = (bits <= sizes[i] + n - 2 * needed(sizes[i], n, percent)) & (labels[i + 1 : end] != labels[i]) & (n >= least_size)
         for j in np.flatnonzero(fits).tolist():
             yield int(bits[j]), int(order[i]), int(order[i + 1 + j])
 
 
-def _candidates(least_size: int, every: bool):
+def _candidates(least_size: int, every: bool, percent: int):
     """Pairs to compare from lists that arrive sorted by key.
 
     Unless ``every`` is set, a list with more possible pairs than members
@@ -203,7 +206,7 @@ def _candidates(least_size: int, every: bool):
 
     def pairs(key, rows):
         nodes, sizes, labels, sketches = zip(*rows, strict=True)
-        found = list(_possible(np.array(sizes), sketches, np.array(labels), least_size))
+        found = list(_possible(np.array(sizes), sketches, np.array(labels), least_size, percent))
         out = []
         if not every and len(found) > len(nodes):
             out.append((None, None, key))
@@ -238,7 +241,7 @@ def _candidates(least_size: int, every: bool):
     return run
 
 
-def _pairs(lists: DataFrame, sketches: DataFrame, least_size: int, every: bool) -> DataFrame:
+def _pairs(lists: DataFrame, sketches: DataFrame, least_size: int, every: bool, percent: int) -> DataFrame:
     """Pairs (a < b) to compare within lists of key, node, n and label, and unfinished keys.
 
     A list of more than BLOCK sets is cut into blocks, and each two blocks
@@ -252,21 +255,24 @@ def _pairs(lists: DataFrame, sketches: DataFrame, least_size: int, every: bool)
              .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "n", "label"))
     return (dealt.join(sketches, "node").select("key", "i", "j", "node", "n", "label", "sketch")
             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(_candidates(least_size, every), "a long, b long, key long").distinct())
+            .mapInArrow(_candidates(least_size, every, percent), "a long, b long, key long").distinct())
 
 
-def _compare(batch):
+def _compare(percent: int):
     """Pairs whose whole sets are similar."""
-    left, right = [], []
-    for a, b, x, y in zip(*(column(batch, c).to_pylist() for c in ("a", "b", "set_a", "set_b")), strict=True):
-        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
-        if int((both[1:] == both[:-1]).sum()) >= needed(len(x) // 8, len(y) // 8):
-            left.append(a)
-            right.append(b)
-    return {"a": left, "b": right}
+    def rows(batch):
+        left, right = [], []
+        for a, b, x, y in zip(*(column(batch, c).to_pylist() for c in ("a", "b", "set_a", "set_b")), strict=True):
+            both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
+            if int((both[1:] == both[:-1]).sum()) >= needed(len(x) // 8, len(y) // 8, percent):
+                left.append(a)
+                right.append(b)
+        return {"a": left, "b": right}
+
+    return rows
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar; only one document of each node in a pair gives its set."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     firsts = stage(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared")
@@ -276,7 +282,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFram
 
     def rows(batch):
         batch = batch.filter(pa.array(slots.marked(wanted, column(batch, "key").to_numpy())))
-        found = [shingles(x) for x in binary_column(batch, "text")]
+        found = [shingles(x, size) for x in binary_column(batch, "text")]
         return {"doc_id": column(batch, "doc_id"), "node": [node_id(x) for x in found],
                 "found": pa.array([x.tobytes() for x in found], pa.binary())}
 
@@ -285,23 +291,23 @@ def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFram
     whole = stage(whole.join(firsts, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "found"), "whole_sets")
     joined = (pairs.join(whole.select(F.col("node").alias("a"), F.col("found").alias("set_a")), "a")
               .join(whole.select(F.col("node").alias("b"), F.col("found").alias("set_b")), "b"))
-    return map_batches(joined.select("a", "b", "set_a", "set_b"), _compare, "a long, b long", 1000)
+    return map_batches(joined.select("a", "b", "set_a", "set_b"), _compare(percent), "a long, b long", 1000)
 
 
-def similar_groups(documents: DataFrame) -> DataFrame:
+def similar_groups(documents: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """Groups documents by chains of similar sets; returns doc_id, n_shingles and component_id.
 
-    A document's set holds its distinct runs of four words with A to Z in
-    lower case.  Two documents link when 100 times the overlap is at least 85
-    times the union.  ``component_id`` is the least doc_id that links reach,
+    A document's set holds its distinct runs of ``size`` words with A to Z
+    in lower case.  Two documents link when 100 times the overlap is at least
+    ``percent`` times the union.  ``component_id`` is the least doc_id that links reach,
     the document's own included.  A null text or one without words has an
     empty set and links with nothing.  Each input row gives one row; rows with
     a null doc_id stay alone with a null component_id.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = stage(map_batches(documents, _set_rows, "doc_id long, n long, node long, first binary, sketch binary"), "sets")
+    sets = stage(map_batches(documents, _set_rows(size, percent), "doc_id long, n long, node long, first binary, sketch binary"), "sets")
     since = mark()
-    links = stage(_links(documents, sets.where("doc_id is not null")), "all_links")
+    links = stage(_links(documents, sets.where("doc_id is not null"), size, percent), "all_links")
     release(documents.sparkSession, since, links)
     labels = components(links).withColumnsRenamed({"node": "_node", "component": "label"})
     nodes = (sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
@@ -315,35 +321,35 @@ def similar_groups(documents: DataFrame) -> DataFrame:
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
-def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(documents: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between different sets to connect all that similar pairs connect."""
     repeats, common = slots.repeated(map_batches(sets.select("first"), _keys, "key long"), COMMON)
-    limit = boundary(COMMON)
-    subsets = stage(map_batches(sets.where(F.col("n") <= limit).select("n", "node", "first"), _subset_rows(limit),
+    limit = boundary(COMMON, percent)
+    subsets = stage(map_batches(sets.where(F.col("n") <= limit).select("n", "node", "first"), _subset_rows(limit, percent),
                                 "key long, node long, lead boolean").distinct(), "subsets")
     leads = subsets.groupBy("key").agg(F.min(F.when(F.col("lead"), F.col("node"))).alias("a"), F.count(F.lit(1)).alias("m"))
     spark, since = documents.sparkSession, mark() - 1
     links = stage(subsets.join(leads.where("m > 1 and a is not null"), "key").where("node != a")
                   .select("a", F.col("node").alias("b")).distinct(), "small_links")
     release(spark, since, links)
-    lists = stage(map_batches(sets.select("n", "node", "first"), _posting_rows(limit, repeats, common),
+    lists = stage(map_batches(sets.select("n", "node", "first"), _posting_rows(limit, repeats, common, percent),
                               "key long, node long, n long").distinct(), "lists")
     shared = lists.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("key")
     lists = stage(lists.join(shared, "key"), "shared_lists")
     release(spark, since, links, lists)
     sketches = stage(sets.select("node", "sketch").join(lists.select("node").distinct(), "node", "left_semi")
                      .dropDuplicates(["node"]), "sketches")
-    first = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, limit + 1, False), "closest_pairs")
+    first = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, limit + 1, False, percent), "closest_pairs")
     closest, unfinished = first.where("a is not null").select("a", "b"), first.where("key is not null").select("key")
-    links = stage(links.union(_linked(closest, documents, sets)), "links")
+    links = stage(links.union(_linked(closest, documents, sets, size, percent)), "links")
     if unfinished.isEmpty():
         return links
     # What is still apart within an unfinished list is compared pair by pair.
     labels = components(links).withColumnRenamed("node", "_node")
     lists = lists.join(unfinished.distinct(), "key").join(labels, F.col("node") == F.col("_node"), "left").select(
         "key", "node", "n", F.coalesce("component", "node").alias("label"))
-    rest = stage(_pairs(stage(lists, "labelled_lists"), sketches, limit + 1, True).select("a", "b").join(closest, ["a", "b"], "left_anti"), "other_pairs")
-    return links.union(_linked(rest, documents, sets))
+    rest = stage(_pairs(stage(lists, "labelled_lists"), sketches, limit + 1, True, percent).select("a", "b").join(closest, ["a", "b"], "left_anti"), "other_pairs")
+    return links.union(_linked(rest, documents, sets, size, percent))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

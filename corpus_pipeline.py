@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document of least doc_id of each group of near copies; documents without a doc_id stay."""
-    later = (jaccard_join.similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct())
+    later = (jaccard_join.similar_groups(docs, size=5, percent=80).where("component_id < doc_id").select("doc_id").distinct())
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 

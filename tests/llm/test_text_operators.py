@@ -74,6 +74,13 @@ def test_similar_groups_equal_brute_force(spark, texts):
     assert [rows[i].component_id for i in range(len(texts))] == least
 
 
+def test_similar_groups_by_another_measure(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = frame(spark, [text, text + " " + " ".join(f"x{i}" for i in range(20))])
+    assert {r.component_id for r in jaccard_join.similar_groups(docs).collect()} == {0, 1}
+    assert {r.component_id for r in jaccard_join.similar_groups(docs, size=5, percent=80).collect()} == {0}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
     found = dict(components.components(spark.createDataFrame(edges, "a long, b long")).collect())
