@@ -73,23 +73,23 @@ def tilt(sizes: np.ndarray, counts: np.ndarray, target: float, steps: int = 50)
 
 def _copies(group: pd.DataFrame) -> pd.DataFrame:
     """Whole copies for a block of one source, largest documents first; each takes up what rounding left so far."""
-    group = group.sort_values(["size", "order", "doc_id"], ascending=[False, True, True])
+    group = group.sort_values(["size", "order", "row_key"], ascending=[False, True, True])
     left, out = 0.0, []
     for size, rate in zip(group["size"], group["rate"], strict=True):
         left += size * rate
         copies = min(MOST_COPIES, max(0, round(left / size))) if size else round(rate)
         left -= copies * size
         out.append(copies)
-    return group.assign(copies=out)[["doc_id", "size", "source_size", "target", "rate", "copies"]]
+    return group.assign(copies=out)[["row_key", "doc_id", "size", "source_size", "target", "rate", "copies"]]
 
 
 def balance(documents: DataFrame, targets: DataFrame, block_rows: int = 1_000) -> DataFrame:
     """Whole copies per document so that each source meets its target number of words.
 
-    ``documents`` has doc_id, source and size; ``targets`` has source,
-    source_size, n_docs and target.  Sources may be null.  Returns doc_id,
-    size, source_size, target, rate and copies (0 to 2), one row per input
-    row.  Only a histogram of sizes per source meets in one task for the
+    ``documents`` has row_key, doc_id, source and size; ``targets`` has
+    source, source_size, n_docs and target.  Sources may be null.  Returns
+    row_key, doc_id, size, source_size, target, rate and copies (0 to 2), one
+    row per input row.  Only a histogram of sizes per source meets in one task for the
     dual; copies are rounded in blocks of about ``block_rows`` documents.
     """
     # Rates depend only on source and size, so the histogram stands for all documents.
@@ -105,21 +105,23 @@ def balance(documents: DataFrame, targets: DataFrame, block_rows: int = 1_000) -
     rates = rates.withColumnsRenamed({"source": "_source", "size": "_size"})
     blocks = F.ceil(F.col("n_docs") / block_rows)
     return (documents.join(rates, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
-            .withColumn("order", F.xxhash64("doc_id"))
+            .withColumn("order", F.xxhash64("row_key"))
             .withColumn("block", F.pmod("order", blocks))
-            .select("source", "block", "order", "doc_id", "size", "source_size", "target", "rate")
+            .select("source", "block", "order", "row_key", "doc_id", "size", "source_size", "target", "rate")
             .groupBy("source", "block")
-            .applyInPandas(_copies, "doc_id long, size long, source_size long, target double, rate double, copies int"))
+            .applyInPandas(_copies, "row_key long, doc_id long, size long, source_size long, target double, rate double, copies int"))
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+def mix(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, row_key: str = "doc_id") -> DataFrame:
     """Mixes all documents so that sources share ``share`` times all words by repeating ``weights``.
 
     Sources take the weights in code point order, null last.  A null text has
     size 0 and takes no words.  Returns what ``balance`` returns and taken,
     the words of a document's copies.  Reruns give the same copies.
+    ``row_key`` names a column of whole numbers that tells rows apart where
+    doc_id may be null or repeat.
     """
-    sizes = stage(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count().alias("size")),
+    sizes = stage(documents.select(F.col(row_key).cast("long").alias("row_key"), F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count().alias("size")),
                   "document_sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
     ranked = global_row_number(sources, [F.col("source").asc_nulls_last()], "place")

@@ -45,8 +45,10 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds ``copies``, how often the mix takes a document; documents that it doesn't take go."""
-    copies = source_mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id")
+    # Ids may be null or repeat, so each row gets a number, stored with it to stay the same.
+    rows = stage(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_key")), "numbered")
+    mixed = source_mixing.mix(rows.select("row_key", "row.doc_id", "row.source", "row.text"), row_key="row_key")
+    return rows.join(mixed.where("copies > 0").select("row_key", "copies"), "row_key").select("row.*", "copies")
 
 
 STAGES = [

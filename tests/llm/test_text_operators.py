@@ -268,3 +268,16 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     left = {r.doc_id for r in table.collect()}
     good = {i for i, k in enumerate(kinds) if k < 2}
     assert 0 not in left and len(left & good) > 0.97 * len(good) and len(left - good) < 5
+
+
+def test_mix_stage_with_null_and_repeated_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"t{i} {words(rng, 30)}", "en", "ab"[i % 2], 0) for i in range(120)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "copies"]
+    found = mixed.collect()
+    assert len({r.text for r in found}) == len(found) and {r.doc_id for r in found} >= {None, 7}
+    assert abs(sum(r.copies * len(r.text.split()) for r in found) - 1.5 * 120 * 31) <= 62
