@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import expressions as X
 from churnlens.operators import cleaning, history, quality, staging
+from churnlens.operators.versioned import VersionedTable
 from churnlens.plans import analytics as A
+from churnlens.plans import clean_tables as clean
 from churnlens.plans import job, model, retention
-from churnlens.plans.clean_tables import CLEANING_VERSION, clean_tables, stored_customers, stored_transactions
-from churnlens.operators.versioned import VersionedTable
-from churnlens.schemas import CUSTOMERS_CLEAN, TRANSACTIONS_CLEAN
-from churnlens.session import job_folder, run_folder, table_path
+from churnlens.plans.clean_tables import stored_customers, stored_transactions
+from churnlens.session import job_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
-from churnlens.sources.files import committed, input_fingerprint
-from churnlens.sources.tables import read_raw, sql_query, write_table
+from churnlens.sources.tables import read_raw, sql_query
 from churnlens.streaming import jobs as streams
 
 # What sql_on_clean_tables answers unless it is given another statement.
@@ -56,36 +55,32 @@ def cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "cancellations")
 
 
-def _clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_customers(customers_raw(spark, data_dir))
-
-
-def _clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(transactions_raw(spark, data_dir))
-
-
 def _clean_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean accounts and payments for the reports, cleaned once per input
     and read from the stored copy afterwards."""
-    return clean_tables(spark, data_dir)
+    return clean.clean_tables(spark, data_dir)
+
+
+def _stored(name: str, data_dir: str, df: DataFrame, since: int | None = None) -> DataFrame:
+    """Stores a result as the table of its name, replacing earlier contents, and
+    returns it from the store; what was staged for it ``since`` a mark goes."""
+    spark = df.sparkSession
+    out = VersionedTable(spark, job_folder(spark, name, data_dir), df.schema).write(df)
+    if since is not None:
+        staging.release(spark, since)
+    return out
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, filled accounts with tenure and age band, stored (replacing
     earlier contents) and returned from the store."""
-    out = job_folder(spark, "clean_customers", data_dir)
-    write_table(_clean_customers(spark, data_dir), out)
-    return spark.read.schema(CUSTOMERS_CLEAN).parquet(out)
+    return clean.clean_customers(spark, data_dir)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, fenced and imputed row per payment, stored (replacing
     earlier contents, partitioned by month) and returned from the store."""
-    out = job_folder(spark, "clean_transactions", data_dir)
-    start = staging.mark()
-    write_table(_clean_transactions(spark, data_dir), out, partition_by=["txn_month"])
-    staging.release(spark, start)
-    return spark.read.schema(TRANSACTIONS_CLEAN).parquet(out).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
+    return clean.clean_transactions(spark, data_dir)
 
 
 # ---------------------------------------------------------------- cleaning audits
@@ -265,10 +260,8 @@ def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed list of non-zero findings, stored as a table (replaced on
     every run) and returned from the store."""
-    out = job_folder(spark, "quality_issues", data_dir)
     issues = quality.quality_issues(customers_raw(spark, data_dir), transactions_raw(spark, data_dir))
-    issues.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).orderBy("seq")
+    return _stored("quality_issues", data_dir, issues).orderBy("seq")
 
 
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,16 +298,15 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all corrections into the stored account table.
 
-    The table is stored in versions: each run merges the corrections stored so
-    far with the current raw accounts, then the delivered corrections, and
-    writes the next version.  The merge keeps, per field, the newest
+    Each run merges the corrections stored so far with the current raw accounts,
+    then the delivered corrections.  The merge keeps, per field, the newest
     correction by event time, so a repeated batch leaves the rows unchanged."""
-    table = VersionedTable(spark, job_folder(spark, "customers_upsert", data_dir))
-    newest, accounts = table.newest_version(), history.account_state(customers_raw(spark, data_dir))
-    if newest is not None:
-        accounts = history.rebase(accounts, table.read())
-    table.write(history.merge_corrections(accounts, customer_updates(spark, data_dir)), (newest or 0) + 1)
-    return history.account_view(table.read())
+    accounts = history.account_state(customers_raw(spark, data_dir))
+    table = VersionedTable(spark, job_folder(spark, "customers_upsert", data_dir), accounts.schema)
+    stored = table.read()
+    if stored is not None:
+        accounts = history.rebase(accounts, stored)
+    return history.account_view(table.write(history.merge_corrections(accounts, customer_updates(spark, data_dir))))
 
 
 def customer_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,10 +317,7 @@ def customer_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each account, stored (replacing earlier contents) and
     returned from the store."""
-    out = job_folder(spark, "customer_history", data_dir)
-    versions = history.customer_history(customers_raw(spark, data_dir), customer_updates(spark, data_dir))
-    write_table(versions, out)
-    return spark.read.schema(versions.schema).parquet(out)
+    return _stored("customer_history", data_dir, history.customer_history(customers_raw(spark, data_dir), customer_updates(spark, data_dir)))
 
 
 def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,39 +355,38 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.load_incrementally(spark, transactions_raw(spark, data_dir),
-                                          run_folder(spark, "transactions_incremental_load"))
+                                          job_folder(spark, "transactions_incremental_load", data_dir))
 
 
 # ---------------------------------------------------------------- streams
-# Each call replays the whole input into a fresh folder, so the report always
-# reflects the current files.  To keep a stream running across restarts, call
-# the functions in churnlens.streaming.jobs with a fixed output folder.
+# Each call goes on where the last one over the same data folder ended: it
+# processes the files that have arrived since and returns the whole result.
 
 def stream_first_copy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_first_copy_transactions(
-        spark, table_path(data_dir, "transactions_raw"), run_folder(spark, "stream_first_copy"))
+        spark, table_path(data_dir, "transactions_raw"), job_folder(spark, "stream_first_copy", data_dir))
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_monthly_trend(
-        spark, table_path(data_dir, "transactions_raw"), run_folder(spark, "stream_monthly_trend"))
+        spark, table_path(data_dir, "transactions_raw"), job_folder(spark, "stream_monthly_trend", data_dir))
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_quality_counts(
         spark, table_path(data_dir, "transactions_raw"), customers_raw(spark, data_dir),
-        run_folder(spark, "stream_quality_counts"))
+        job_folder(spark, "stream_quality_counts", data_dir))
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_hourly_arrivals(
-        spark, table_path(data_dir, "transactions_raw"), run_folder(spark, "stream_hourly_arrivals"))
+        spark, table_path(data_dir, "transactions_raw"), job_folder(spark, "stream_hourly_arrivals", data_dir))
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_customer_upsert(
         spark, customers_raw(spark, data_dir), table_path(data_dir, "customer_updates"),
-        run_folder(spark, "stream_customer_upsert"))
+        job_folder(spark, "stream_customer_upsert", data_dir))
 
 
 # ---------------------------------------------------------------- model, generator, job
@@ -415,28 +403,16 @@ def synthetic_churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.gen_transactions(spark, n_transactions, max(n_customers, 1))
 
 
-def _report_folder(spark: SparkSession, data_dir: str) -> str:
-    """Output folder of the report job for the current raw input files."""
-    key = input_fingerprint(spark, [table_path(data_dir, "customers_raw"),
-                                    table_path(data_dir, "transactions_raw")], CLEANING_VERSION)
-    return job_folder(spark, f"churn_report/{key}", data_dir)
-
-
 def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job (checks, cleaning, stored tables, report); every run
-    replaces the outputs of the previous run over the same input."""
-    return job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir),
-                                _report_folder(spark, data_dir), clean=clean_tables(spark, data_dir))
+    replaces the outputs of the one before."""
+    return job.run_churn_report(spark, data_dir)
 
 
 def churn_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long-format report table of the latest job run over the current
-    input; the job runs first when no committed report exists."""
-    out = _report_folder(spark, data_dir)
-    if not committed(spark, f"{out}/report"):
-        job.run_churn_report(spark, customers_raw(spark, data_dir), transactions_raw(spark, data_dir), out,
-                             clean=clean_tables(spark, data_dir))
-    return spark.read.parquet(f"{out}/report").orderBy("section_no", "row_no")
+    """The long-format report table of a run of the job over the current input."""
+    job.run_churn_report(spark, data_dir)
+    return job.output(spark, data_dir, "report", job.REPORT).read().orderBy("section_no", "row_no")
 
 
 def churn_by_payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,10 +448,7 @@ def plan_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accounts to contact, stored (replacing earlier contents) and returned from the store."""
-    out = job_folder(spark, "retention_target_list", data_dir)
-    targets = retention.retention_target_list(*_clean_pair(spark, data_dir))
-    write_table(targets, out)
-    return spark.read.schema(targets.schema).parquet(out)
+    return _stored("retention_target_list", data_dir, retention.retention_target_list(*_clean_pair(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- monitoring and ad-hoc queries
@@ -490,17 +463,14 @@ def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad rows per arrival day, stored (replacing earlier contents) and returned from the store."""
-    out = job_folder(spark, "load_quality_monitor", data_dir)
     start = staging.mark()
-    daily = quality.load_quality(transactions_raw(spark, data_dir))
-    write_table(daily, out)
-    staging.release(spark, start)
-    return spark.read.schema(daily.schema).parquet(out)
+    return _stored("load_quality_monitor", data_dir, quality.load_quality(transactions_raw(spark, data_dir)), start)
 
 
 def sql_on_clean_tables(spark: SparkSession, data_dir: str, statement: str = REVENUE_BY_PLAN_AND_PRODUCT) -> DataFrame:
     """Answers a SELECT over the stored clean tables ``customers`` and ``transactions``.
 
-    Cleaning runs only if these files have not been cleaned yet."""
-    accounts, payments = _clean_pair(spark, data_dir)
-    return sql_query(spark, statement, {"customers": accounts, "transactions": payments})
+    Cleaning runs only if these files have not been cleaned yet.  Afterwards the
+    session's SQL finds both tables under their names as well."""
+    clean.publish(spark, data_dir)
+    return sql_query(spark, statement)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import expressions as X
 from churnlens.functions.stats import attach, iqr_fences, median_of
-from churnlens.operators.staging import stage
+from churnlens.operators.staging import mark, release, stage
 
 # Plausible ages kept by cleaning (inclusive); wider than adult-only on purpose.
 CLEAN_AGE_RANGE = (18, 90)
@@ -44,10 +44,6 @@ def dedup_keep_first(df: DataFrame, keys: list[str], order_by: list[Column | str
               .drop("_rn"))
 
 
-def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.na.drop(subset=cols)
-
-
 def filter_range(df: DataFrame, c: str, lo: float, hi: float, keep_missing: bool = True) -> DataFrame:
     """Keep rows whose value is inside [lo, hi] (inclusive), or missing."""
     cond = F.col(c).between(lo, hi)
@@ -62,15 +58,6 @@ def impute_median(df: DataFrame, c: str, exact: bool = True) -> DataFrame:
     return attach(df, med).withColumn(c, F.coalesce(F.col(c), F.col("_median"))).drop("_median")
 
 
-def replace_values(df: DataFrame, c: str, mapping: dict[str, str]) -> DataFrame:
-    """Replace exact matches of sentinel values."""
-    return df.na.replace(mapping, subset=[c])
-
-
-def fill_constants(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    return df.na.fill(defaults)
-
-
 def filter_iqr(df: DataFrame, c: str, k: float = FENCE_K, floor: float | None = 0.0,
                exact: bool = True) -> DataFrame:
     """Keep rows whose value lies inside the k*IQR fence of the column, or is
@@ -192,15 +179,24 @@ def cleaning_medians(customers_raw: DataFrame, transactions_raw: DataFrame,
                         F.count_if(F.col(c).isNull()).alias("missing"))
         return counts.crossJoin(median_of(df, c, exact, alias="median"))
 
+    start = mark()
     kept = fenced_first_copies(transactions_raw, k, exact).where(~F.col("fence_drop"))
-    return (row(age_filtered(customers_raw), "age_num", "age")
-            .unionByName(row(kept, "amount", "amount")))
+    return _settled(row(age_filtered(customers_raw), "age_num", "age").unionByName(row(kept, "amount", "amount")), start)
+
+
+def _settled(few_rows: DataFrame, since: int) -> DataFrame:
+    """A result of a few rows as constants, so that the payments staged for it can go."""
+    spark = few_rows.sparkSession
+    out = spark.createDataFrame(few_rows.collect(), few_rows.schema)
+    release(spark, since)
+    return out
 
 
 def cleaning_audit(customers_raw: DataFrame, transactions_raw: DataFrame,
                    k: float = FENCE_K) -> DataFrame:
     """What cleaning removed and kept (metric, n_rows), from per-row keep flags
     in one aggregate per table rather than a count per step."""
+    start = mark()
     lo, hi = CLEAN_AGE_RANGE
     cust = with_parsed_age(customers_raw).agg(
         F.count_if(F.col("age_num").between(lo, hi) | F.col("age_num").isNull())
@@ -213,5 +209,5 @@ def cleaning_audit(customers_raw: DataFrame, transactions_raw: DataFrame,
            .select((F.col("raw_rows") - F.col("first_rows")).alias("duplicates_removed"),
                    "outliers_removed", "clean_customers",
                    (F.col("first_rows") - F.col("outliers_removed")).alias("clean_transactions")))
-    return row.unpivot([], ["duplicates_removed", "outliers_removed", "clean_customers",
-                            "clean_transactions"], "metric", "n_rows")
+    return _settled(row.unpivot([], ["duplicates_removed", "outliers_removed", "clean_customers",
+                                     "clean_transactions"], "metric", "n_rows"), start)

@@ -15,19 +15,11 @@ value wins.  A later copy never replaces a stored row.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.cleaning import dedup_keep_first
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored dataset, or None when nothing has been written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from churnlens.sources.files import read_stored
 
 
 def insert_new_keys(batch: DataFrame, path: str, batch_col: str, batch_value: int | str,
@@ -38,26 +30,24 @@ def insert_new_keys(batch: DataFrame, path: str, batch_col: str, batch_value: in
 
     Earlier batches are those with a smaller batch value, or, when
     ``committed`` (a list of batch values) is given, exactly those batches
-    (a partition filter, so other batches' files are not read).  Returns the rows written for this batch, read back
-    from the store so later steps do not recompute the batch's lineage."""
-    spark = batch.sparkSession
+    (a partition filter, so other batches' files are not read).  Returns the rows
+    written for this batch, read back from the store so later steps do not
+    recompute the batch's lineage."""
     first = dedup_keep_first(batch, keys, order_by)
-    stored = read_store(spark, path)
-    if stored is not None:
-        if committed is None:
-            stored = stored.where(F.col(batch_col) < F.lit(batch_value))
-        else:
-            stored = stored.where(F.col(batch_col).cast("string").isin([str(v) for v in committed]))
-        first = first.join(stored.select(*keys), keys, "left_anti")
-    (first.withColumn(batch_col, F.lit(batch_value))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(batch_col).parquet(path))
-    return (spark.read.parquet(path).where(F.col(batch_col) == F.lit(batch_value))
-            .drop(batch_col))
-
-
-def write_batch_partition(df: DataFrame, path: str, batch_col: str, batch_value: int | str) -> None:
-    """Replace one batch's partition of a partial-results dataset."""
-    (df.withColumn(batch_col, F.lit(batch_value))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(batch_col).parquet(path))
+    partitioned = first.withColumn(batch_col, F.lit(batch_value))
+    stored = read_stored(batch.sparkSession, path, partitioned.schema)
+    if committed is None:
+        earlier = stored.where(F.col(batch_col) < F.lit(batch_value))
+    else:
+        earlier = stored.where(F.col(batch_col).isin(committed))
+    new = first.join(earlier.select(*keys), keys, "left_anti").select(*first.columns)
+    return write_batch_partition(new, path, batch_col, batch_value).where(F.col(batch_col) == F.lit(batch_value)).drop(batch_col)
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_col: str, batch_value: int | str) -> DataFrame:
+    """Replace one batch's partition of a partial-results dataset; returns the
+    rows of this batch and of those with a smaller value."""
+    partitioned = df.withColumn(batch_col, F.lit(batch_value))
+    (partitioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col).parquet(path))
+    return read_stored(df.sparkSession, path, partitioned.schema).where(F.col(batch_col) <= F.lit(batch_value))

@@ -1,57 +1,80 @@
-"""Clean tables computed once per input and shared by every report.
-
-Cleaning is the expensive part of each report (a shuffle of all payments to
-keep first copies, exact quantiles, a median).  Reports therefore read
-stored clean tables: the first report over a given input cleans it and
-stores the result under the checkpoint folder; later reports read the
-stored Parquet (clean payments partitioned by month, so monthly reports
-prune files).
-
-The stored copy is keyed by a fingerprint of the raw input files (path,
-size, modification time) and of the cleaning version and parameters, so a
-replaced input or changed cleaning produces a new copy instead of a stale
-answer.  A copy counts only once its write committed (Spark's _SUCCESS
-marker).
+"""The stored clean tables that every report reads.
+
+Cleaning is the expensive part of each report (a shuffle of all payments to keep
+first copies, exact quantiles, a median).  It therefore runs once per input: each
+data folder has one stored table of clean accounts and one of clean payments
+(partitioned by month, so monthly reports prune files).  A table remembers which raw
+files and which cleaning version it was made from; when these change, the next
+report cleans again and replaces it.
+
+After a run, SQL finds the tables as ``customers`` and ``transactions``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import cleaning, staging
+from churnlens.operators.versioned import VersionedTable
 from churnlens.schemas import CUSTOMERS_CLEAN, TRANSACTIONS_CLEAN
-from churnlens.session import checkpoint_root, table_path
-from churnlens.sources.files import committed, input_fingerprint
-from churnlens.sources.tables import read_raw, write_table
+from churnlens.session import job_folder, table_path
+from churnlens.sources.files import input_fingerprint
+from churnlens.sources.tables import read_raw
 
 # Changes whenever the cleaning recipes change what they output.
-CLEANING_VERSION = "4"
+CLEANING_VERSION = "5"
+
+
+def customers_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    return VersionedTable(spark, job_folder(spark, "clean_customers", data_dir), CUSTOMERS_CLEAN)
+
+
+def transactions_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    return VersionedTable(spark, job_folder(spark, "clean_transactions", data_dir), TRANSACTIONS_CLEAN, ("txn_month",))
 
 
-def _folder(spark: SparkSession, data_dir: str, table: str, *settings: object) -> str:
-    key = input_fingerprint(spark, [table_path(data_dir, table)], CLEANING_VERSION, *settings)
-    return f"{checkpoint_root(spark)}/churnlens/clean_tables/{table}-{key}"
+def _clean(spark: SparkSession, data_dir: str, raw: str, table: VersionedTable, name: str,
+           recipe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    made_from, start = input_fingerprint(spark, [table_path(data_dir, raw)], CLEANING_VERSION), staging.mark()
+    stored = table.write(recipe(read_raw(spark, data_dir, raw)), made_from=made_from)
+    staging.release(spark, start)
+    table.publish(name)
+    return stored
 
 
-def stored_customers(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
-    """Stored clean accounts, computed on first use; needs no payments."""
-    path = _folder(spark, data_dir, "customers_raw", exact)
-    if not committed(spark, path):
-        write_table(cleaning.clean_customers(read_raw(spark, data_dir, "customers_raw"), exact=exact), path)
-    return spark.read.schema(CUSTOMERS_CLEAN).parquet(path)
+def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans the accounts and replaces the stored table."""
+    return _clean(spark, data_dir, "customers_raw", customers_table(spark, data_dir), "customers", cleaning.clean_customers)
 
 
-def stored_transactions(spark: SparkSession, data_dir: str, k: float = cleaning.FENCE_K, exact: bool = True) -> DataFrame:
-    """Stored clean payments, computed on first use; the table may have no rows."""
-    path = _folder(spark, data_dir, "transactions_raw", k, exact)
-    if not committed(spark, path):
-        start = staging.mark()
-        write_table(cleaning.clean_transactions(read_raw(spark, data_dir, "transactions_raw"), k, exact),
-                    path, partition_by=["txn_month"])
-        staging.release(spark, start)
-    return spark.read.schema(TRANSACTIONS_CLEAN).parquet(path).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans the payments and replaces the stored table."""
+    return _clean(spark, data_dir, "transactions_raw", transactions_table(spark, data_dir), "transactions", cleaning.clean_transactions)
+
+
+def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored clean accounts, cleaned first if the raw files have changed; needs no payments."""
+    made_from = input_fingerprint(spark, [table_path(data_dir, "customers_raw")], CLEANING_VERSION)
+    stored = customers_table(spark, data_dir).read(made_from=made_from)
+    return stored if stored is not None else clean_customers(spark, data_dir)
+
+
+def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored clean payments, cleaned first if the raw files have changed; the table may have no rows."""
+    made_from = input_fingerprint(spark, [table_path(data_dir, "transactions_raw")], CLEANING_VERSION)
+    stored = transactions_table(spark, data_dir).read(made_from=made_from)
+    return stored if stored is not None else clean_transactions(spark, data_dir)
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stored clean accounts and payments."""
     return stored_customers(spark, data_dir), stored_transactions(spark, data_dir)
+
+
+def publish(spark: SparkSession, data_dir: str) -> None:
+    """Makes SQL find the clean tables of this data folder, cleaned first if the raw files have changed."""
+    clean_tables(spark, data_dir)
+    customers_table(spark, data_dir).publish("customers")
+    transactions_table(spark, data_dir).publish("transactions")

@@ -1,98 +1,108 @@
 """The end-to-end churn report job.
 
-Checks the raw accounts and payments, cleans them, stores the clean tables
-and a long-format report table, and returns the run's row-count summary.
-Every output is written with overwrite, so a re-run replaces it instead of
-appending.  The report reads the *stored* clean tables, so the cleaning
-lineage (de-duplication shuffle, quantiles) runs once per run instead of
-once per report query.
+Checks the raw accounts and payments, cleans them, stores the findings, the clean
+tables and a long-format report, and returns the run's row-count summary.  Every
+output has one place per data folder and is replaced by the next run.  The report
+reads the *stored* clean tables, so the cleaning lineage (de-duplication shuffle,
+quantiles) runs once per run instead of once per report query.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from churnlens.operators import cleaning, quality
+from churnlens.operators import quality, staging
 from churnlens.operators.ranking import global_row_number
+from churnlens.operators.versioned import VersionedTable
 from churnlens.plans import analytics as A
-from churnlens.sources.tables import read_table, write_table
-
-SUMMARY_METRICS = ["duplicates_removed", "outliers_removed", "clean_customers", "clean_transactions"]
-
-
-# Sections whose row count can grow with the data (one row per distinct
-# city spelling, and pasted addresses are distinct) are numbered by a
-# distributed sort; the others have one row per plan, band, month or check.
-UNBOUNDED_SECTIONS = {"revenue_by_city"}
-
-
-def report_table(sections: list[tuple[str, DataFrame, list]]) -> DataFrame:
-    """Gather results into one long table (section_no, section, row_no,
-    field, value).
-
-    Sections with a bounded number of rows (plans, bands, months, checks)
-    are numbered with an ordered window over that small result; sections
-    that can grow with the data use ``global_row_number``."""
-    parts = []
-    for no, (name, df, order) in enumerate(sections, start=1):
-        fields = df.columns
-        if name in UNBOUNDED_SECTIONS:
-            numbered = global_row_number(df, [F.col(o) if isinstance(o, str) else o for o in order],
-                                         out="row_no")
-        else:
-            numbered = df.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-        as_text = numbered.select(
-            F.lit(no).alias("section_no"), F.lit(name).alias("section"), "row_no",
-            *[F.col(c).cast("string").alias(c) for c in fields])
-        long = as_text.unpivot(["section_no", "section", "row_no"], fields, "field", "value")
-        pos = F.create_map(*[x for i, c in enumerate(fields) for x in (F.lit(c), F.lit(i))])
-        parts.append(long.withColumn("_field_no", pos[F.col("field")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("section_no", "row_no", "_field_no").drop("_field_no")
-
-
-def report_sections(issues: DataFrame, customers: DataFrame, transactions: DataFrame) -> list:
-    """Quality findings, the analytical queries and the computed findings, in
-    report order, each with the columns that order its rows."""
+from churnlens.plans.clean_tables import clean_customers, clean_transactions
+from churnlens.session import job_folder
+from churnlens.sources.tables import read_raw
+
+ISSUES = T.StructType([
+    T.StructField("seq", T.IntegerType()),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("n_rows", T.LongType()),
+])
+REPORT = T.StructType([
+    T.StructField("section_no", T.IntegerType()),
+    T.StructField("section", T.StringType()),
+    T.StructField("row_no", T.LongType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+SUMMARY = T.StructType([
+    T.StructField("metric", T.StringType()),
+    T.StructField("n_rows", T.LongType()),
+])
+
+
+class Section(NamedTuple):
+    """A result in the report; its rows are ordered by a number, then by a text."""
+    name: str
+    rows: DataFrame
+    number: Column
+    text: Column
+
+
+def report_table(sections: list[Section]) -> DataFrame:
+    """Gathers results into one long table (section_no, section, row_no, field, value).
+
+    The rows of all sections are numbered together by one distributed sort, so a
+    section may be as large as it likes."""
+    def cells(no: int, s: Section) -> DataFrame:
+        fields = F.array(*(F.struct(F.lit(i).alias("at"), F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
+                           for i, c in enumerate(s.rows.columns)))
+        return s.rows.select(F.lit(no).alias("section_no"), F.lit(s.name).alias("section"), s.number.cast("double").alias("number"),
+                             s.text.cast("string").alias("text"), fields.alias("cells"))
+
+    rows = reduce(DataFrame.unionByName, (cells(no, s) for no, s in enumerate(sections, start=1)))
+    ranked = global_row_number(rows, [F.col(c) for c in ("section_no", "number", "text")])
+    starts = ranked.groupBy("section_no").agg(F.min("rank").alias("start"))
+    return (ranked.join(F.broadcast(starts), "section_no")
+            .select("section_no", "section", (F.col("rank") - F.col("start") + 1).alias("row_no"), F.inline("cells"))
+            .orderBy("section_no", "row_no", "at").drop("at"))
+
+
+def report_sections(issues: DataFrame, customers: DataFrame, transactions: DataFrame) -> list[Section]:
+    """Quality findings, the analytical queries and the computed findings, in report order."""
+    alike = F.lit(0)
     return [
-        ("quality_issues", issues, ["seq"]),
-        ("churn_by_plan", A.churn_by_plan(customers), [F.desc("churn_rate_pct"), "plan"]),
-        ("churn_by_age_group", A.churn_by_age_group(customers), [F.asc_nulls_first("age_group")]),
-        ("spend_by_churn_status", A.spend_by_churn_status(customers, transactions), ["is_churned"]),
-        ("monthly_trend", A.monthly_trend(transactions), ["txn_month"]),
-        ("revenue_by_city", A.revenue_by_city(customers, transactions),
-         [F.desc("total_revenue"), "city"]),
-        ("highest_churn_segments", A.highest_churn_segments(customers), [F.desc("dimension")]),
-        ("churned_share_by_month", A.churned_share_by_month(customers, transactions), ["txn_month"]),
-        ("churn_by_frequency", A.churn_by_frequency(customers, transactions), ["band"]),
+        Section("quality_issues", issues, F.col("seq"), F.col("check_name")),
+        Section("churn_by_plan", A.churn_by_plan(customers), -F.col("churn_rate_pct"), F.col("plan")),
+        Section("churn_by_age_group", A.churn_by_age_group(customers), alike, F.col("age_group")),
+        Section("spend_by_churn_status", A.spend_by_churn_status(customers, transactions), alike, F.col("is_churned")),
+        Section("monthly_trend", A.monthly_trend(transactions), alike, F.col("txn_month")),
+        Section("revenue_by_city", A.revenue_by_city(customers, transactions), -F.col("total_revenue"), F.col("city")),
+        Section("highest_churn_segments", A.highest_churn_segments(customers), (F.col("dimension") != "plan").cast("int"), F.col("dimension")),
+        Section("churned_share_by_month", A.churned_share_by_month(customers, transactions), alike, F.col("txn_month")),
+        Section("churn_by_frequency", A.churn_by_frequency(customers, transactions), alike, F.col("band")),
     ]
 
 
-def run_churn_report(spark: SparkSession, customers_raw: DataFrame, transactions_raw: DataFrame,
-                     out_dir: str, clean: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Run the whole job into ``out_dir`` and return (metric, n_rows).
+def output(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> VersionedTable:
+    """The place of one of the job's own outputs for a data folder."""
+    return VersionedTable(spark, f"{job_folder(spark, 'churn_report', data_dir)}/{name}", schema)
+
 
-    Stores: quality_issues, customers (clean), transactions (clean,
-    partitioned by txn_month so monthly reads prune files), report, summary.
-    ``clean`` may pass clean tables already computed from these raw tables
-    by the same recipes (for example a stored copy), which are then stored
-    instead of cleaning again."""
-    issues = quality.quality_issues(customers_raw, transactions_raw)
-    write_table(issues, f"{out_dir}/quality_issues")
+def run_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole job over a data folder and returns (metric, n_rows).
 
-    if clean is None:
-        clean = (cleaning.clean_customers(customers_raw), cleaning.clean_transactions(transactions_raw))
-    write_table(clean[0], f"{out_dir}/customers")
-    write_table(clean[1], f"{out_dir}/transactions", partition_by=["txn_month"])
-    customers = read_table(spark, f"{out_dir}/customers")
-    transactions = read_table(spark, f"{out_dir}/transactions").select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
-    stored_issues = read_table(spark, f"{out_dir}/quality_issues")
+    Stores the findings, clean accounts and payments, the report and the summary."""
+    customers_raw, transactions_raw = read_raw(spark, data_dir, "customers_raw"), read_raw(spark, data_dir, "transactions_raw")
+    issues = output(spark, data_dir, "quality_issues", ISSUES).write(quality.quality_issues(customers_raw, transactions_raw))
+    customers, transactions = clean_customers(spark, data_dir), clean_transactions(spark, data_dir)
 
-    write_table(report_table(report_sections(stored_issues, customers, transactions)),
-                f"{out_dir}/report")
+    start = staging.mark()
+    output(spark, data_dir, "report", REPORT).write(report_table(report_sections(issues, customers, transactions)))
+    staging.release(spark, start)
 
     raw = transactions_raw.agg(F.count(F.lit(1)).alias("raw_rows"),
                                F.count_distinct("transaction_id").alias("keys"))
@@ -102,6 +112,5 @@ def run_churn_report(spark: SparkSession, customers_raw: DataFrame, transactions
                .select((F.col("raw_rows") - F.col("keys")).alias("duplicates_removed"),
                        (F.col("keys") - F.col("clean_transactions")).alias("outliers_removed"),
                        F.col("clean_customers"), F.col("clean_transactions"))
-               .unpivot([], SUMMARY_METRICS, "metric", "n_rows"))
-    write_table(summary, f"{out_dir}/summary")
-    return read_table(spark, f"{out_dir}/summary")
+               .unpivot([], ["duplicates_removed", "outliers_removed", "clean_customers", "clean_transactions"], "metric", "n_rows"))
+    return output(spark, data_dir, "summary", SUMMARY).write(summary)

@@ -56,6 +56,23 @@ def churn_features(customers: DataFrame, transactions: DataFrame) -> DataFrame:
         .alias("months_since_first"))
 
 
+def churn_probability(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str], seed: int = 7) -> DataFrame:
+    """Learns ``label`` from the features of ``train`` and adds ``churn_probability``
+    to the rows of ``score``; it is 0.5 if there is nothing to learn from."""
+    if train.isEmpty():
+        return score.withColumn("churn_probability", F.lit(0.5))
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
+                            outputCols=[f"{c}_vec" for c in categorical],
+                            handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="features")
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=4,
+                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
+    model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(train)
+    return (model.transform(score).withColumn("churn_probability", vector_to_array("probability")[1].cast("double"))
+            .select(*score.columns, "churn_probability"))
+
+
 def churn_risk_scores(customers: DataFrame, transactions: DataFrame, seed: int = 7) -> DataFrame:
     """(customer_id, churn_probability) for every held-out account."""
     # Materialise the features once in the checkpoint folder: fitting makes
@@ -64,21 +81,8 @@ def churn_risk_scores(customers: DataFrame, transactions: DataFrame, seed: int =
     checkpoint_root(customers.sparkSession)
     feats = churn_features(customers, transactions).checkpoint()
     train = feats.where(~is_held_out()).withColumn("label", F.col("is_churned").cast("double"))
-    score = feats.where(is_held_out())
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}_vec" for c in CATEGORICAL_FEATURES],
-        outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=4,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(train)
-    return (model.transform(score)
-            .select("customer_id",
-                    vector_to_array("probability")[1].cast("double").alias("churn_probability")))
+    return (churn_probability(train, feats.where(is_held_out()), NUMERIC_FEATURES, CATEGORICAL_FEATURES, seed)
+            .select("customer_id", "churn_probability"))
 
 
 def roc_auc(scores: DataFrame, labels: DataFrame) -> float:

@@ -1,22 +1,24 @@
-"""Incremental loading of arriving payment batches into a stored first-copy
-table keyed by transaction_id.
-
-Each batch is identified by a key (for example its arrival day or quarter).
-A batch is loaded by inserting only keys not yet stored by a committed
-batch, then recording the batch in a commit log.  A stop at any point is
-safe: an uncommitted batch's partial output is replaced when it is loaded
-again, and a committed batch is skipped, so no key is lost or stored twice.
-Batches are loaded in arrival order, so the stored row of every key is its
-first-arrived copy and later copies never replace it.
+"""Incremental loading of arriving payments into a stored first-copy table
+keyed by transaction_id.
+
+Payments are loaded in batches, cut by arrival number.  A batch inserts only keys
+not yet stored by a committed batch and is then recorded in a commit log, together
+with the last arrival number it covers.  A stop at any point is safe: the output of
+an uncommitted batch is replaced when it is loaded again, and the next run goes on
+behind the last committed number, so no key is lost or stored twice.  Batches are
+loaded in arrival order, so the stored row of every key is its first-arrived copy
+and later copies never replace it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from churnlens.operators.keyed_store import insert_new_keys, read_store
+from churnlens.operators.keyed_store import insert_new_keys
 from churnlens.schemas import TRANSACTIONS_RAW
+from churnlens.sources.files import read_stored
 
 
 class FirstCopyTable:
@@ -27,63 +29,51 @@ class FirstCopyTable:
         self.rows_path = f"{path}/rows"
         self.commits_path = f"{path}/commits"
 
-    def committed(self) -> DataFrame:
-        log = read_store(self.spark, self.commits_path)
-        if log is None:
-            return self.spark.createDataFrame([], "batch_key string")
-        return log.select("batch_key")
-
-    def committed_keys(self) -> list[str]:
-        """Keys of committed batches (one small row per batch)."""
-        return sorted({r.batch_key for r in self.committed().collect()})
+    def committed(self) -> list[int]:
+        """The last arrival number of each committed batch (one small row per batch)."""
+        log = read_stored(self.spark, self.commits_path, "last_seq long")
+        return sorted({r.last_seq for r in log.collect()})
 
-    def load(self, batch: DataFrame, batch_key: str, committed: list[str] | None = None) -> bool:
-        """Load one batch; returns False when it was already committed.
+    def load(self, batch: DataFrame, last_seq: int) -> bool:
+        """Load the payments up to an arrival number that follow the last
+        committed batch; returns False when they are committed already.
 
-        ``committed`` is the list of committed batch keys when the caller
-        already read it; stored rows of those batches are the only ones the
-        batch is checked against (a partition filter on the batch key)."""
-        if committed is None:
-            committed = self.committed_keys()
-        if batch_key in committed:
+        Only stored rows of committed batches are compared with (a partition
+        filter on the batch)."""
+        done = self.committed()
+        if done and last_seq <= done[-1]:
             return False
-        insert_new_keys(batch, self.rows_path, "batch_key", batch_key, ["transaction_id"],
-                        ["ingest_seq"], committed=committed)
-        (self.spark.createDataFrame([(batch_key,)], "batch_key string")
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(self.commits_path))
-        committed.append(batch_key)
+        insert_new_keys(batch, self.rows_path, "last_seq", last_seq, ["transaction_id"], ["ingest_seq"], committed=done)
+        self.spark.range(1).select(F.lit(last_seq).cast("long").alias("last_seq"), F.current_timestamp().alias("committed_at")
+                                   ).write.mode("append").parquet(self.commits_path)
         return True
 
     def table(self) -> DataFrame:
         """The stored first copies of committed batches, raw columns verbatim."""
-        rows = read_store(self.spark, self.rows_path)
-        if rows is None:
-            return self.spark.createDataFrame([], TRANSACTIONS_RAW)
-        keys = self.committed_keys()
-        return (rows.where(F.col("batch_key").cast("string").isin(keys))
-                .select(*TRANSACTIONS_RAW.fieldNames()))
+        rows = read_stored(self.spark, self.rows_path, T.StructType([*TRANSACTIONS_RAW, T.StructField("last_seq", T.LongType())]))
+        return rows.where(F.col("last_seq").isin(self.committed())).select(*TRANSACTIONS_RAW.names)
 
 
-def arrival_batches(transactions: DataFrame, period: str = "quarter") -> list[tuple[str, DataFrame]]:
-    """Cut arriving payments into batches by arrival period of ingested_at,
-    in arrival order.  Only the list of period keys (bounded by the
-    calendar) reaches the driver."""
-    fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "quarter": None}[period]
-    key = (F.date_format("ingested_at", fmt) if fmt else
-           F.concat(F.year("ingested_at").cast("string"), F.lit("Q"),
-                    F.quarter("ingested_at").cast("string")))
-    keyed = transactions.withColumn("_batch", key)
-    keys = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
-    return [(k, keyed.where(F.col("_batch") == k).drop("_batch")) for k in keys]
+def arrival_batches(transactions: DataFrame, period: str = "quarter", after: int | None = None) -> list[tuple[int, DataFrame]]:
+    """Payments that arrived behind number ``after``, cut where an arrival period
+    ends: (last arrival number, rows) in order.  Only one number per period
+    reaches the driver."""
+    new = transactions if after is None else transactions.where(F.col("ingest_seq") > after)
+    ends = new.groupBy(F.date_trunc(period, "ingested_at").alias("period")).agg(F.max("ingest_seq").alias("last")).collect()
+    out = []
+    for last in sorted({r.last for r in ends}):
+        since = out[-1][0] if out else after
+        rows = transactions.where(F.col("ingest_seq") <= last)
+        out.append((last, rows if since is None else rows.where(F.col("ingest_seq") > since)))
+    return out
 
 
 def load_incrementally(spark: SparkSession, transactions: DataFrame, path: str,
                        period: str = "quarter") -> DataFrame:
-    """Load all arrival batches of ``transactions`` in order into the table at
-    ``path`` (already committed batches are skipped) and return the table."""
+    """Load the payments that arrived since the last run, batch by batch, into the
+    table at ``path`` and return the table."""
     table = FirstCopyTable(spark, path)
-    committed = table.committed_keys()
-    for key, batch in arrival_batches(transactions, period):
-        table.load(batch, key, committed)
+    done = table.committed()
+    for last_seq, batch in arrival_batches(transactions, period, done[-1] if done else None):
+        table.load(batch, last_seq)
     return table.table()

@@ -4,8 +4,8 @@ reject each row, and keep rejected rows apart in a quarantine table.
 Only structural problems reject a row (no key, an unreadable date, an
 impossible flag).  Dirty values that cleaning knows how to handle (odd ages,
 spellings, missing amounts) are accepted and left to the checks and
-cleaning.  Accepted rows are stored unchanged; rejected rows are stored with
-their reason.  Both stores are replaced on every run.
+cleaning.  One pass stores accepted rows unchanged and rejected rows, with their
+reason, in a partition of their own.  Every run replaces both.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions import expressions as X
+from churnlens.operators.versioned import VersionedTable
 from churnlens.schemas import CUSTOMERS_RAW, TRANSACTIONS_RAW
 from churnlens.sources.tables import read_parquet
 
@@ -36,28 +37,20 @@ def transaction_reason() -> Column:
              .when(~X.is_iso_date("txn_date"), "bad_date"))
 
 
-def split_rows(df: DataFrame, reason: Column) -> DataFrame:
-    """Every input row with its rejection reason (null when accepted)."""
-    return df.withColumn("reason", reason)
+def loaded_table(spark: SparkSession, out_dir: str, schema: T.StructType) -> VersionedTable:
+    """The stored records with ``reason`` (null if accepted) and ``accepted``, by which they lie apart."""
+    columns = [*schema, T.StructField("reason", T.StringType()), T.StructField("accepted", T.BooleanType())]
+    return VersionedTable(spark, out_dir, T.StructType(columns), ("accepted",))
 
 
 def ingest(spark: SparkSession, path: str, schema: T.StructType, reason: Column,
            out_dir: str, name: str, id_cols: list[str]) -> DataFrame:
-    """Read ``path`` under ``schema`` (failing on a missing or mistyped
-    column), store accepted rows unchanged in ``out_dir/accepted`` and
-    rejected rows with their reason in ``out_dir/quarantine``.  Returns one
-    verdict row per input row (id columns, accepted, reason), read back from
-    the stores."""
-    df = read_parquet(spark, path, schema, name)
-    flagged = split_rows(df, reason)
-    flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        f"{out_dir}/accepted")
-    flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    accepted = spark.read.parquet(f"{out_dir}/accepted").select(
-        *id_cols, F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
-    rejected = spark.read.parquet(f"{out_dir}/quarantine").select(
-        *id_cols, F.lit(False).alias("accepted"), "reason")
-    return accepted.unionByName(rejected)
+    """Read ``path`` under ``schema`` (failing on a missing or mistyped column)
+    and store every record in ``out_dir``.  Returns one verdict row per input row
+    (id columns, accepted, reason), read back from the store."""
+    flagged = read_parquet(spark, path, schema, name).withColumn("reason", reason)
+    stored = loaded_table(spark, out_dir, schema).write(flagged.withColumn("accepted", F.col("reason").isNull()))
+    return stored.select(*id_cols, "accepted", "reason")
 
 
 def ingest_customers(spark: SparkSession, path: str, out_dir: str) -> DataFrame:

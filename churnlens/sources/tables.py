@@ -1,4 +1,4 @@
-"""Reading raw tables under declared schemas, and storing results.
+"""Reading raw tables under declared schemas, and answering SQL.
 
 Raw input is Parquet.  It is read with the declared schema (no inference,
 so column pruning and filter pushdown reach the scan), after checking the
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from churnlens.schemas import RAW_TABLES
-from churnlens.sources.files import input_fingerprint
 from churnlens.session import table_path
 
 # Stored types that may be read under a wider declared type without loss.
@@ -47,21 +46,11 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str = "tabl
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Inputs already validated in this process, by file fingerprint and schema.
-_validated: set[tuple[str, str]] = set()
-
-
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType,
                  name: str = "table") -> DataFrame:
-    """Read Parquet under a declared schema after validating the footer schema.
-
-    Validation infers the stored schema, which costs a small job; it is done
-    once per set of input files (a replaced file has a new fingerprint and
-    is validated again)."""
-    key = (input_fingerprint(spark, [path]), schema.json())
-    if key not in _validated:
-        check_schema(spark.read.parquet(path).schema, schema, name)
-        _validated.add(key)
+    """Read Parquet under a declared schema after validating the footer schema
+    (Spark opens one file for that, however many there are)."""
+    check_schema(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -71,22 +60,9 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name], name)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store a table, replacing all earlier contents (static overwrite, even
-    for partitioned tables), so a re-run never appends or leaves stale
-    partitions behind."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
+def sql_query(spark: SparkSession, statement: str) -> DataFrame:
+    """The rows of a SELECT given as text.
 
-def sql_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Run Spark SQL over DataFrames registered as temporary views."""
-    for view, df in tables.items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(sql)
+    The statement is read as part of a query, so that one which would change
+    something doesn't parse."""
+    return spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")

@@ -28,9 +28,10 @@ from pyspark.sql import types as T
 
 from churnlens.functions import expressions as X
 from churnlens.operators import history
-from churnlens.operators.keyed_store import insert_new_keys, read_store, write_batch_partition
+from churnlens.operators.keyed_store import insert_new_keys, write_batch_partition
 from churnlens.operators.versioned import VersionedTable
 from churnlens.schemas import CUSTOMER_UPDATES, TRANSACTIONS_RAW
+from churnlens.sources.files import read_stored
 
 # Rows whose arrival is more than this many hours after the start of their
 # payment day count as late.
@@ -94,10 +95,7 @@ def stream_first_copy_transactions(spark: SparkSession, source: str, out_dir: st
     store = f"{out_dir}/first_copies"
     run_to_completion(read_stream(spark, source, TRANSACTIONS_RAW, max_files_per_trigger),
                       first_copy_handler(store), f"{out_dir}/_checkpoint")
-    stored = read_store(spark, store)
-    if stored is None:
-        return spark.createDataFrame([], TRANSACTIONS_RAW)
-    return stored.select(*TRANSACTIONS_RAW.fieldNames())
+    return read_stored(spark, store, TRANSACTIONS_RAW)
 
 
 # ---------------------------------------------------------------- monthly trend
@@ -107,23 +105,19 @@ def monthly_trend_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
                                   ("first_copies", "month_sums", "month_accounts", "monthly_trend"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         new = insert_new_keys(batch, store, "batch_id", batch_id, ["transaction_id"], ["ingest_seq"])
         new = new.withColumn("txn_month", X.month_label(X.parse_date("txn_date")))
-        amount = X.nan_to_null("amount")
-        write_batch_partition(
+        all_sums = write_batch_partition(
             new.groupBy("txn_month").agg(F.count(F.lit(1)).alias("transactions"),
-                                         F.sum(X.thousandths(amount)).alias("amount_k")),
+                                         F.sum(X.thousandths(X.nan_to_null("amount"))).alias("amount_k")),
             sums, "batch_id", batch_id)
-        write_batch_partition(new.select("txn_month", "customer_id").distinct(),
-                              pairs, "batch_id", batch_id)
+        all_pairs = write_batch_partition(new.select("txn_month", "customer_id").distinct(),
+                                          pairs, "batch_id", batch_id)
         touched = new.select("txn_month").distinct()
-        s = (spark.read.parquet(sums).where(F.col("batch_id") <= batch_id)
-             .join(touched, "txn_month", "left_semi")
+        s = (all_sums.join(touched, "txn_month", "left_semi")
              .groupBy("txn_month").agg(F.sum("transactions").alias("transactions"),
                                        F.sum("amount_k").alias("amount_k")))
-        p = (spark.read.parquet(pairs).where(F.col("batch_id") <= batch_id)
-             .join(touched, "txn_month", "left_semi")
+        p = (all_pairs.join(touched, "txn_month", "left_semi")
              .groupBy("txn_month").agg(F.count_distinct("customer_id").alias("active_customers")))
         (s.join(p, "txn_month")
           .select("txn_month", F.col("transactions").cast("long"),
@@ -143,11 +137,8 @@ def stream_monthly_trend(spark: SparkSession, source: str, out_dir: str,
     whenever a batch touches it, late payments included)."""
     run_to_completion(read_stream(spark, source, TRANSACTIONS_RAW, max_files_per_trigger),
                       monthly_trend_handler(out_dir), f"{out_dir}/_checkpoint")
-    stored = read_store(spark, f"{out_dir}/monthly_trend")
     schema = "txn_month string, transactions bigint, amount_total double, active_customers bigint"
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.select("txn_month", "transactions", "amount_total", "active_customers").orderBy("txn_month")
+    return read_stored(spark, f"{out_dir}/monthly_trend", schema).orderBy("txn_month")
 
 
 # ---------------------------------------------------------------- quality counters
@@ -180,11 +171,9 @@ def stream_quality_counts(spark: SparkSession, source: str, customers_raw: DataF
     ids = customers_raw.select("customer_id").distinct()
     run_to_completion(read_stream(spark, source, TRANSACTIONS_RAW, max_files_per_trigger),
                       quality_counts_handler(out_dir, ids), f"{out_dir}/_checkpoint")
-    stored = read_store(spark, f"{out_dir}/counters")
     cols = ["rows_seen", "missing_amounts", "negative_amounts", "missing_product_types",
             "orphan_rows", "new_keys"]
-    if stored is None:
-        stored = spark.createDataFrame([], ", ".join(f"{c} bigint" for c in cols))
+    stored = read_stored(spark, f"{out_dir}/counters", ", ".join(f"{c} bigint" for c in cols))
     s = stored.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
     return s.select("rows_seen", (F.col("rows_seen") - F.col("new_keys")).alias("surplus_copies"),
                     "missing_amounts", "negative_amounts", "missing_product_types", "orphan_rows")
@@ -196,16 +185,13 @@ def hourly_arrivals_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
     partials, result = f"{out_dir}/hour_keys", f"{out_dir}/hourly_arrivals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         per_key = (batch.withColumn("window_start", _hour_start("ingested_at"))
                    .groupBy("window_start", "transaction_id")
                    .agg(F.count(F.lit(1)).alias("n"), F.count_if(_late()).alias("late")))
-        write_batch_partition(per_key, partials, "batch_id", batch_id)
         month = F.date_format("window_start", "yyyy-MM")
-        months = (spark.read.parquet(partials).where(F.col("batch_id") == batch_id)
-                  .select(month.alias("_month")).distinct())
-        hours = (spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
-                 .withColumn("_month", month)
+        stored = write_batch_partition(per_key, partials, "batch_id", batch_id).withColumn("_month", month)
+        months = stored.where(F.col("batch_id") == batch_id).select("_month").distinct()
+        hours = (stored
                  .join(months, "_month", "left_semi")
                  .groupBy("_month", "window_start")
                  .agg(F.sum("n").cast("long").alias("rows_received"),
@@ -221,19 +207,17 @@ def stream_hourly_arrivals(spark: SparkSession, source: str, out_dir: str,
     """Rows received, late rows and distinct keys per hour of arrival."""
     run_to_completion(read_stream(spark, source, TRANSACTIONS_RAW, max_files_per_trigger),
                       hourly_arrivals_handler(out_dir), f"{out_dir}/_checkpoint")
-    stored = read_store(spark, f"{out_dir}/hourly_arrivals")
     schema = "window_start timestamp_ntz, rows_received bigint, late_rows bigint, distinct_keys bigint"
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.select("window_start", "rows_received", "late_rows", "distinct_keys").orderBy("window_start")
+    return read_stored(spark, f"{out_dir}/hourly_arrivals", schema).orderBy("window_start")
 
 
 # ---------------------------------------------------------------- account corrections
 
 def upsert_handler(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        base = table.read(before=batch_id)
-        table.write(history.merge_corrections(base, batch), batch_id)
+        # The raw accounts are version 0.
+        base = table.read(before=batch_id + 1)
+        table.write(history.merge_corrections(base, batch), batch_id + 1)
     return handle
 
 
@@ -241,14 +225,15 @@ def stream_customer_upsert(spark: SparkSession, customers_raw: DataFrame, source
                            out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply corrections to the stored account table as they stream in.
 
-    The table is stored in versions (one partition per micro-batch plus the
-    initial load as version -1); a batch reads the newest version before its
-    own and writes its own, so a replayed batch recomputes the same version.
+    The table is stored in versions, one per micro-batch; a batch reads the
+    newest version before its own and writes its own, so a replayed batch
+    recomputes the same version.
     Per-field versions (updated_at, update_id) make the merge order-free:
     a correction older than the stored value never overwrites it."""
-    table = VersionedTable(spark, f"{out_dir}/accounts")
-    if table.newest_version() is None:
-        table.write(history.account_state(customers_raw), -1)
+    state = history.account_state(customers_raw)
+    table = VersionedTable(spark, f"{out_dir}/accounts", state.schema)
+    if table.newest() is None:
+        table.write(state)
     run_to_completion(read_stream(spark, source, CUSTOMER_UPDATES, max_files_per_trigger),
                       upsert_handler(table), f"{out_dir}/_checkpoint")
     return history.account_view(table.read())

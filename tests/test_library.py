@@ -61,8 +61,9 @@ def test_ingest_verdicts_and_quarantine(spark):
                ingest.ingest_customers(spark, f"{src}/customers_raw.parquet", out).collect()}
     assert verdict == {"C1": (True, None), "  ": (False, "missing_key"), "C3": (False, "bad_date"),
                        "C4": (False, "bad_flag"), "C5": (False, "bad_date")}
-    assert spark.read.parquet(f"{out}/accepted").columns == CUSTOMERS_RAW.fieldNames()
-    assert spark.read.parquet(f"{out}/quarantine").count() == 4
+    stored = ingest.loaded_table(spark, out, CUSTOMERS_RAW).read()
+    assert stored.where("accepted").select(*CUSTOMERS_RAW.names).count() == len(verdict) - 4
+    assert stored.where("not accepted and reason is not null").count() == 4
 
 
 def test_missing_or_mistyped_column_fails(spark):
@@ -117,23 +118,24 @@ def test_round_ratio_is_exact_half_away_from_zero(spark, pairs, places):
 
 def test_report_job_rerun_replaces_outputs(spark):
     d = data_dir("sf0.001")
-    c, t = read_raw(spark, d, "customers_raw"), read_raw(spark, d, "transactions_raw")
-    out = tempfile.mkdtemp(prefix="job-")
-    first = normalise(job.run_churn_report(spark, c, t, out).collect())
-    stored = {n: normalise(spark.read.parquet(f"{out}/{n}").collect())
-              for n in ("customers", "transactions", "report", "quality_issues")}
-    second = normalise(job.run_churn_report(spark, c, t, out).collect())
-    assert first == second
-    for n, rows in stored.items():
-        assert normalise(spark.read.parquet(f"{out}/{n}").collect()) == rows, n
-    report = spark.read.parquet(f"{out}/report")
+
+    def outputs() -> dict[str, list]:
+        stored = {n: job.output(spark, d, n, schema).read() for n, schema in (("quality_issues", job.ISSUES), ("report", job.REPORT), ("summary", job.SUMMARY))}
+        return {n: normalise(df.collect()) for n, df in (stored | {t: spark.table(t) for t in ("customers", "transactions")}).items()}
+
+    first, stored = normalise(catalog.churn_report_job(spark, d).collect()), outputs()
+    assert normalise(catalog.churn_report_job(spark, d).collect()) == first
+    assert outputs() == stored
+    report = job.output(spark, d, "report", job.REPORT).read()
     numbers = report.groupBy("section").agg(F.collect_set("row_no").alias("nos")).collect()
     assert len(numbers) == 9
     for r in numbers:
         assert sorted(r.nos) == list(range(1, len(r.nos) + 1)), r.section
-    summary = dict((r.metric, r.n_rows) for r in spark.read.parquet(f"{out}/summary").collect())
+    by_city = [r.value for r in report.where("section = 'revenue_by_city' and field = 'city'").orderBy("row_no").collect()]
+    assert by_city == [r.city for r in catalog.revenue_by_city(spark, d).collect()]
+    summary = {r.metric: r.n_rows for r in job.output(spark, d, "summary", job.SUMMARY).read().collect()}
     assert (summary["duplicates_removed"] + summary["outliers_removed"] + summary["clean_transactions"]
-            == t.count())
+            == read_raw(spark, d, "transactions_raw").count())
 
 
 PLAN_QUERIES = ["revenue_by_city", "spend_by_churn_status", "monthly_trend", "churn_by_frequency",

@@ -103,17 +103,19 @@ def test_incremental_load_reload_and_crash(spark, txn_small):
     table = incremental.FirstCopyTable(spark, path)
     batches = incremental.arrival_batches(txn_small, "month")
     assert len(batches) > 2
-    for key, batch in batches[:2]:
-        assert table.load(batch, key)
+    assert sum(batch.count() for _, batch in batches) == txn_small.count()
+    for last_seq, batch in batches[:2]:
+        assert table.load(batch, last_seq)
     assert not table.load(batches[0][1], batches[0][0]), "a committed batch is skipped"
     # A stop after writing a batch's rows but before committing it.
     from churnlens.operators.keyed_store import insert_new_keys
-    key, batch = batches[2]
-    insert_new_keys(batch, table.rows_path, "batch_key", key, ["transaction_id"], ["ingest_seq"],
-                    committed=table.committed_keys())
-    for key, batch in batches[2:]:
-        table.load(batch, key)
-    got = table.table()
+    last_seq, batch = batches[2]
+    insert_new_keys(batch, table.rows_path, "last_seq", last_seq, ["transaction_id"], ["ingest_seq"],
+                    committed=table.committed())
+    # The next run finds payments that arrived meanwhile, also in a period begun before.
+    got = incremental.load_incrementally(spark, txn_small.where(F.col("ingest_seq") < batches[4][0] - 5), path)
+    assert got.count() < txn_small.select("transaction_id").distinct().count()
+    got = incremental.load_incrementally(spark, txn_small, path)
     want = cleaning.first_copies(txn_small)
     assert got.count() == want.count()
     assert normalise(got.collect()) == normalise(want.collect())
