@@ -10,7 +10,8 @@ recomputing the shuffle).
 
 Callers can release what they staged on the way (``mark`` before, ``release``
 after), except what their result still reads: only folders staged by this
-thread since the mark are removed.
+thread since the mark are removed.  Values shared with all tasks (``share``) go
+with them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.session import run_folder
@@ -30,7 +32,7 @@ _local = threading.local()
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _staged() -> list[tuple[str, DataFrame]]:
+def _staged() -> list[tuple[str | None, DataFrame | Broadcast]]:
     if not hasattr(_local, "folders"):
         _local.folders = []
     return _local.folders
@@ -59,6 +61,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return stored
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Sends a value to each executor once, however many steps use it."""
+    sent = spark.sparkContext.broadcast(value)
+    _staged().append((None, sent))
+    return sent
+
+
 def mark() -> int:
     """A position in the list of folders staged by the calling thread."""
     return len(_staged())
@@ -76,5 +85,8 @@ def release(spark: SparkSession, since: int, *keep: DataFrame) -> None:
         if any(stored is k for k in keep):
             staged.append(folder)
             continue
+        if path is None:
+            stored.destroy()
+            continue
         jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
