@@ -9,9 +9,10 @@ its lists.
 
 Only connections are wanted.  Within a list, bit sketches rule out most pairs
 for certain; of the others, a tree of the closest pairs is compared first.
-Where members stay in different groups, all pairs between these groups that
-the sketches can't rule out follow.  This misses nothing, and a group of near
-copies never writes out all its pairs.
+Where members stay in different groups, the whole sets meet in the task that holds
+the list.  It compares what the sketches can't rule out, skips members that are
+joined by then, and writes only the links that join.  This misses nothing, and a
+group of near copies never writes out more rows than it has members.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ SMALL = 24
 REGION = 0.25
 #: N-grams in more documents than this come last in the order of a set.
 COMMON = 3
-#: Sets of one list that are compared in one task at most, twice over.
-BLOCK = 2000
+#: Sets of one list, and n-grams in them, that are compared in one task at most, twice over.
+BLOCK, GRAMS = 2000, 2_000_000
 
 
 def needed(a, b, percent: int = PERCENT):
@@ -111,7 +112,7 @@ def _keys(batch):
     return {"key": pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))}
 
 
-def _posting_rows(limit: int, repeats: np.ndarray, common: np.ndarray, percent: int):
+def _posting_rows(limit: int, repeats: slots.KeySet, common: slots.KeySet, percent: int):
     """Inverted lists of sets that can be similar to one above ``limit``: rare n-grams first, and only repeated ones."""
     least = (percent * (limit + 1) + 99) // 100
 
@@ -122,9 +123,9 @@ def _posting_rows(limit: int, repeats: np.ndarray, common: np.ndarray, percent:
                 continue
             found = np.frombuffer(raw, np.int64)
             high = found.view(np.uint64) >= np.uint64(int(REGION * 2**64))
-            rank = np.where(high, 2, slots.marked(common, found))
+            rank = np.where(high, 2, common.has(found))
             found = found[np.argsort(rank, kind="stable")[: prefix(n, percent)]]
-            found = found[slots.marked(repeats, found) | (found.view(np.uint64) >= np.uint64(int(REGION * 2**64)))]
+            found = found[repeats.has(found) | (found.view(np.uint64) >= np.uint64(int(REGION * 2**64)))]
             tokens.append(found)
             nodes.append(np.full(len(found), node))
             sizes.append(np.full(len(found), n))
@@ -196,33 +197,59 @@ def _possible(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, leas
             yield int(bits[j]), int(order[i]), int(order[i + 1 + j])
 
 
-def _candidates(least_size: int, every: bool, percent: int):
-    """Pairs to compare from lists that arrive sorted by key.
+class Forest:
+    """Members and the groups that links have joined them to."""
+
+    def __init__(self) -> None:
+        self.root: dict[int, int] = {}
+
+    def find(self, x: int) -> int:
+        while (up := self.root.get(x, x)) != x:
+            self.root[x] = x = self.root.get(up, up)
+        return x
+
+    def join(self, x: int, y: int) -> None:
+        self.root[self.find(x)] = self.find(y)
 
-    Unless ``every`` is set, a list with more possible pairs than members
-    gives a tree of the closest, and its key in a row of its own as unfinished.
-    """
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64())])
 
+def _closest(least_size: int, percent: int):
+    """Pairs of a list to compare: all that are possible, if they are no more than its
+    members; otherwise a tree of the closest, and the key in a row of its own as unfinished."""
     def pairs(key, rows):
         nodes, sizes, labels, sketches = zip(*rows, strict=True)
         found = list(_possible(np.array(sizes), sketches, np.array(labels), least_size, percent))
         out = []
-        if not every and len(found) > len(nodes):
+        if len(found) > len(nodes):
             out.append((None, None, key))
-            root, tree = list(range(len(nodes))), []
+            forest, tree = Forest(), []
             for pair in sorted(found):
-                x, y = pair[1:]
-                while root[x] != x:
-                    root[x] = x = root[root[x]]
-                while root[y] != y:
-                    root[y] = y = root[root[y]]
-                if x != y:
-                    root[x] = y
+                if forest.find(pair[1]) != forest.find(pair[2]):
+                    forest.join(*pair[1:])
                     tree.append(pair)
             found = tree
         return out + [(min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), None) for _, i, j in found]
 
+    return pairs
+
+
+def _joining(least_size: int, percent: int):
+    """Links between members of a list that are in different groups until then."""
+    def pairs(key, rows):
+        nodes, sizes, labels, sketches, sets = zip(*rows, strict=True)
+        forest, out = Forest(), []
+        for _, i, j in _possible(np.array(sizes), sketches, np.array(labels), least_size, percent):
+            if forest.find(labels[i]) != forest.find(labels[j]) and similar(sets[i], sets[j], percent):
+                forest.join(labels[i], labels[j])
+                out.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), None))
+        return out
+
+    return pairs
+
+
+def _by_list(pairs):
+    """Applies ``pairs`` to each list (or two blocks of one) of rows that arrive sorted by it."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64())])
+
     def run(batches):
         group, last = [], None
         for batch in batches:
@@ -241,54 +268,59 @@ def _candidates(least_size: int, every: bool, percent: int):
     return run
 
 
-def _pairs(lists: DataFrame, sketches: DataFrame, least_size: int, every: bool, percent: int) -> DataFrame:
-    """Pairs (a < b) to compare within lists of key, node, n and label, and unfinished keys.
+def _pairs(lists: DataFrame, members: DataFrame, pairs) -> DataFrame:
+    """What ``pairs`` gives for the lists of key, node, n and label, with the other columns of ``members``.
 
-    A list of more than BLOCK sets is cut into blocks, and each two blocks
-    meet in a group of their own, so no task holds a whole long list.
+    A long list is cut into blocks, and each two blocks meet in a group of their
+    own, so no task holds a whole long list.
     """
-    long = (lists.groupBy("key").agg(F.count(F.lit(1)).alias("m"), F.min("label").alias("low"), F.max("label").alias("high"))
-            .where("low != high").select("key", F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks")))
+    long = (lists.groupBy("key").agg(F.count(F.lit(1)).alias("m"), F.sum("n").alias("grams"), F.min("label").alias("low"), F.max("label").alias("high"))
+            .where("low != high").select("key", F.ceil(F.greatest(F.col("m") / BLOCK, F.col("grams") / GRAMS)).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     dealt = (lists.join(long, "key").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "n", "label"))
-    return (dealt.join(sketches, "node").select("key", "i", "j", "node", "n", "label", "sketch")
+    return (dealt.join(members, "node").select("key", "i", "j", "node", "n", "label", *(c for c in members.columns if c != "node"))
             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(_candidates(least_size, every, percent), "a long, b long, key long").distinct())
+            .mapInArrow(_by_list(pairs), "a long, b long, key long").distinct())
+
+
+def similar(x: bytes, y: bytes, percent: int = PERCENT) -> bool:
+    """Whether two whole sets, as sorted hashes, link."""
+    both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+    both.sort(kind="stable")
+    return np.count_nonzero(both[1:] == both[:-1]) >= needed(len(x) // 8, len(y) // 8, percent)
 
 
 def _compare(percent: int):
     """Pairs whose whole sets are similar."""
     def rows(batch):
-        left, right = [], []
-        for a, b, x, y in zip(*(column(batch, c).to_pylist() for c in ("a", "b", "set_a", "set_b")), strict=True):
-            both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
-            if int((both[1:] == both[:-1]).sum()) >= needed(len(x) // 8, len(y) // 8, percent):
-                left.append(a)
-                right.append(b)
-        return {"a": left, "b": right}
+        pairs = zip(*(column(batch, c).to_pylist() for c in ("a", "b", "set_a", "set_b")), strict=True)
+        found = [(a, b) for a, b, x, y in pairs if similar(x, y, percent)]
+        return {"a": [a for a, _ in found], "b": [b for _, b in found]}
 
     return rows
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar; only one document of each node in a pair gives its set."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    firsts = stage(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared")
+def _whole_sets(nodes: DataFrame, documents: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """The whole set of each node (node, found), made anew from one of its documents."""
+    firsts = stage(sets.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared")
     wanted = slots.present(firsts.select(F.xxhash64("doc_id").alias("key")))
-    if not wanted.any():
-        return pairs
 
     def rows(batch):
-        batch = batch.filter(pa.array(slots.marked(wanted, column(batch, "key").to_numpy())))
+        batch = batch.filter(pa.array(wanted.has(column(batch, "key").to_numpy())))
         found = [shingles(x, size) for x in binary_column(batch, "text")]
         return {"doc_id": column(batch, "doc_id"), "node": [node_id(x) for x in found],
                 "found": pa.array([x.tobytes() for x in found], pa.binary())}
 
     whole = map_batches(documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).where("doc_id is not null"),
                         rows, "doc_id long, node long, found binary")
-    whole = stage(whole.join(firsts, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "found"), "whole_sets")
+    return stage(whole.join(firsts, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "found"), "whole_sets")
+
+
+def _linked(pairs: DataFrame, documents: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar."""
+    whole = _whole_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), documents, sets, size)
     joined = (pairs.join(whole.select(F.col("node").alias("a"), F.col("found").alias("set_a")), "a")
               .join(whole.select(F.col("node").alias("b"), F.col("found").alias("set_b")), "b"))
     return map_batches(joined.select("a", "b", "set_a", "set_b"), _compare(percent), "a long, b long", 1000)
@@ -339,17 +371,21 @@ def _links(documents: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     release(spark, since, links, lists)
     sketches = stage(sets.select("node", "sketch").join(lists.select("node").distinct(), "node", "left_semi")
                      .dropDuplicates(["node"]), "sketches")
-    first = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, limit + 1, False, percent), "closest_pairs")
+    first = stage(_pairs(lists.withColumn("label", F.col("node")), sketches, _closest(limit + 1, percent)), "closest_pairs")
     closest, unfinished = first.where("a is not null").select("a", "b"), first.where("key is not null").select("key")
     links = stage(links.union(_linked(closest, documents, sets, size, percent)), "links")
     if unfinished.isEmpty():
         return links
-    # What is still apart within an unfinished list is compared pair by pair.
+    # Of the unfinished lists, those matter whose members are still apart; near copies share many lists, and equal ones count once.
     labels = components(links).withColumnRenamed("node", "_node")
-    lists = lists.join(unfinished.distinct(), "key").join(labels, F.col("node") == F.col("_node"), "left").select(
-        "key", "node", "n", F.coalesce("component", "node").alias("label"))
-    rest = stage(_pairs(stage(lists, "labelled_lists"), sketches, limit + 1, True, percent).select("a", "b").join(closest, ["a", "b"], "left_anti"), "other_pairs")
-    return links.union(_linked(rest, documents, sets, size, percent))
+    lists = stage(lists.join(unfinished.distinct(), "key").join(labels, F.col("node") == F.col("_node"), "left").select(
+        "key", "node", "n", F.coalesce("component", "node").alias("label")), "labelled_lists")
+    members = F.expr("bit_xor(xxhash64(node))"), F.expr("bit_xor(xxhash64(node, 1))")
+    apart = (lists.groupBy("key").agg(*(x.alias(f"members_{i}") for i, x in enumerate(members)), F.min("label").alias("low"), F.max("label").alias("high"))
+             .where("low != high").groupBy("members_0", "members_1").agg(F.min("key").alias("key")).select("key"))
+    lists = stage(lists.join(apart, "key"), "lists_apart")
+    whole = _whole_sets(lists.select("node"), documents, sets, size)
+    return links.union(_pairs(lists, sketches.join(whole, "node"), _joining(limit + 1, percent)).select("a", "b"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

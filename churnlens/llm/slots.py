@@ -1,53 +1,64 @@
-"""Bit tables of fixed size that say which hashed keys repeat in a corpus.
+"""Sets of hashed keys as bits, small enough to be sent to every task.
 
-Counting needs a shuffle, but what comes back to every task is one bit per
-hash slot, so its size never depends on the data.  Different keys may share a
-slot: callers must stay right if a key is marked that does not repeat.
+Finding the keys needs a shuffle, but what comes back is a bit per slot of a table
+with 16 times as many slots as keys, up to 128 MB.  Different keys may share a slot:
+callers must stay right if a key counts as held that isn't.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.staging import shuffles_freed
+from churnlens.operators.staging import share, shuffles_freed, stage
 
-BITS = 27
+#: Slots of a table are two to the power of this, at least and at most.
+FEWEST, MOST = 10, 30
 
 
-def _pack(words: list[int], values: list[int], bits: int) -> np.ndarray:
-    table = np.zeros(1 << (bits - 6), np.int64)
-    table[words] = values
-    return table.view(np.uint64)
+class KeySet:
+    """A table of bits; every executor gets it once, and ``staging.release`` takes it back."""
 
+    def __init__(self, spark: SparkSession, words: np.ndarray, values: np.ndarray, bits: int) -> None:
+        table = np.zeros(1 << (bits - 6), np.int64)
+        table[words] = values
+        self.empty, self._bits, self._sent = not table.any(), bits, share(spark, table.view(np.uint64))
 
-def _bit(key: str, bits: int) -> tuple[Column, Column]:
-    slot = F.shiftrightunsigned(key, 64 - bits)
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key's slot is set."""
+        slot = keys.view(np.uint64) >> np.uint64(64 - self._bits)
+        return (self._sent.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _bits(count: int) -> int:
+    return min(max((16 * count).bit_length(), FEWEST), MOST)
+
+
+def _bit(bits: int) -> tuple[Column, Column]:
+    slot = F.shiftrightunsigned("key", 64 - bits)
     return F.shiftright(slot, 6).cast("int").alias("word"), F.call_function(
         "shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
 
 
-def repeated(keys: DataFrame, frequent: int, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
-    """Tables of the keys that occur at least twice, and more than ``frequent`` times, in the column ``key``."""
-    word, bit = _bit("key", bits)
-    counted = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+def repeated(keys: DataFrame, frequent: int) -> tuple[KeySet, KeySet]:
+    """The keys that occur at least twice, and more than ``frequent`` times, in the column ``key``."""
+    spark = keys.sparkSession
+    counted = stage(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated_keys")
+    bits = _bits(counted.count())
+    word, bit = _bit(bits)
     often = F.when(F.col("n") > frequent, bit).otherwise(F.lit(0).cast("long"))
-    with shuffles_freed(keys.sparkSession):
+    with shuffles_freed(spark):
         rows = counted.groupBy(word).agg(F.bit_or(bit).alias("twice"), F.bit_or(often).alias("often")).toArrow()
     words = rows["word"].to_numpy()
-    return _pack(words, rows["twice"].to_numpy(), bits), _pack(words, rows["often"].to_numpy(), bits)
+    return KeySet(spark, words, rows["twice"].to_numpy(), bits), KeySet(spark, words, rows["often"].to_numpy(), bits)
 
 
-def present(keys: DataFrame, bits: int = BITS) -> np.ndarray:
-    """A table of the keys that occur at all."""
-    word, bit = _bit("key", bits)
+def present(keys: DataFrame) -> KeySet:
+    """The keys that occur at all."""
+    keys = stage(keys.select("key").distinct(), "present_keys")
+    bits = _bits(keys.count())
+    word, bit = _bit(bits)
     with shuffles_freed(keys.sparkSession):
         rows = keys.groupBy(word).agg(F.bit_or(bit).alias("any")).toArrow()
-    return _pack(rows["word"].to_numpy(), rows["any"].to_numpy(), bits)
-
-
-def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key's slot is set."""
-    slot = keys.view(np.uint64) >> np.uint64(64 - int(len(table)).bit_length() - 5)
-    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return KeySet(keys.sparkSession, rows["word"].to_numpy(), rows["any"].to_numpy(), bits)

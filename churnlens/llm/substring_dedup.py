@@ -160,7 +160,7 @@ def _attach(rows: DataFrame, doc_id: str, found: DataFrame) -> tuple[DataFrame,
 
     def part(with_found: bool) -> DataFrame:
         keyed = rows.withColumn("_key", F.xxhash64(F.col(doc_id).cast("long")))
-        return filter_batches(keyed, lambda b: slots.marked(table, column(b, "_key").to_numpy()) == with_found).drop("_key")
+        return filter_batches(keyed, lambda b: table.has(column(b, "_key").to_numpy()) == with_found).drop("_key")
 
     added = [f for f in found.schema if f.name != "_doc_id"]
     return (part(True).join(found, F.col(doc_id) == F.col("_doc_id"), "left").select(*rows.columns, *(f.name for f in added)),
@@ -184,7 +184,7 @@ def _digest(text: bytes) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def _segment_rows(window: int, repeats: np.ndarray, common: np.ndarray, mixed: np.ndarray | None = None):
+def _segment_rows(window: int, repeats: slots.KeySet, common: slots.KeySet, mixed: slots.KeySet | None = None):
     """Segments: runs of windows with the same repeated anchor.
 
     Without ``mixed`` they come as places and digests.  With it, only those
@@ -203,9 +203,9 @@ def _segment_rows(window: int, repeats: np.ndarray, common: np.ndarray, mixed: n
             first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (done[1:] != done[:-1])])
             ends = np.r_[first[1:], len(least)]
             first, ends = first[~done[first]], ends[~done[first]]
-            keep, often = slots.marked(repeats, least[first]), slots.marked(common, least[first])
+            keep, often = repeats.has(least[first]), common.has(least[first])
             if mixed is not None:
-                keep &= slots.marked(mixed, least[first]) & ~often
+                keep &= mixed.has(least[first]) & ~often
             key = least.view(np.int64)
             for a, b, single in zip(first[keep].tolist(), ends[keep].tolist(), often[keep].tolist(), strict=True):
                 width = 1 if single else RUN
