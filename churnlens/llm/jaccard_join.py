@@ -9,10 +9,10 @@ its lists.
 
 Only connections are wanted.  Within a list, bit sketches rule out most pairs
 for certain; of the others, a tree of the closest pairs is compared first.
-Where members stay in different groups, the whole sets meet in the task that holds
-the list.  It compares what the sketches can't rule out, skips members that are
-joined by then, and writes only the links that join.  This misses nothing, and a
-group of near copies never writes out more rows than it has members.
+Where members stay in different groups, those that may still be similar meet with
+their whole sets in the task that holds the list.  It skips members that are joined
+by then and writes only the links that join.  This misses nothing, and a group of
+near copies never writes out more rows than it has members.
 """
 
 from __future__ import annotations
@@ -232,6 +232,16 @@ def _closest(least_size: int, percent: int):
     return pairs
 
 
+def _undecided(least_size: int, percent: int):
+    """Members of a list that may be similar to one of another group, each with the key."""
+    def pairs(key, rows):
+        nodes, sizes, labels, sketches = zip(*rows, strict=True)
+        found = {i for _, *pair in _possible(np.array(sizes), sketches, np.array(labels), least_size, percent) for i in pair}
+        return [(nodes[i], None, key) for i in found]
+
+    return pairs
+
+
 def _joining(least_size: int, percent: int):
     """Links between members of a list that are in different groups until then."""
     def pairs(key, rows):
@@ -285,6 +295,12 @@ def _pairs(lists: DataFrame, members: DataFrame, pairs) -> DataFrame:
             .mapInArrow(_by_list(pairs), "a long, b long, key long").distinct())
 
 
+def _once(lists: DataFrame) -> DataFrame:
+    """One of the lists that have the same members; near copies share many such lists."""
+    sums = lists.groupBy("key").agg(F.expr("bit_xor(xxhash64(node))").alias("one"), F.expr("bit_xor(xxhash64(node, 1))").alias("other"))
+    return lists.join(sums.groupBy("one", "other").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def similar(x: bytes, y: bytes, percent: int = PERCENT) -> bool:
     """Whether two whole sets, as sorted hashes, link."""
     both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
@@ -376,14 +392,13 @@ def _links(documents: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     links = stage(links.union(_linked(closest, documents, sets, size, percent)), "links")
     if unfinished.isEmpty():
         return links
-    # Of the unfinished lists, those matter whose members are still apart; near copies share many lists, and equal ones count once.
+    # What matters now is who may be similar to a member of another group.
     labels = components(links).withColumnRenamed("node", "_node")
-    lists = stage(lists.join(unfinished.distinct(), "key").join(labels, F.col("node") == F.col("_node"), "left").select(
+    lists = stage(_once(lists.join(unfinished.distinct(), "key")).join(labels, F.col("node") == F.col("_node"), "left").select(
         "key", "node", "n", F.coalesce("component", "node").alias("label")), "labelled_lists")
-    members = F.expr("bit_xor(xxhash64(node))"), F.expr("bit_xor(xxhash64(node, 1))")
-    apart = (lists.groupBy("key").agg(*(x.alias(f"members_{i}") for i, x in enumerate(members)), F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low != high").groupBy("members_0", "members_1").agg(F.min("key").alias("key")).select("key"))
-    lists = stage(lists.join(apart, "key"), "lists_apart")
+    release(spark, since, links, lists, sketches)
+    open_members = stage(_pairs(lists, sketches, _undecided(limit + 1, percent)).select("key", F.col("a").alias("node")), "undecided")
+    lists = stage(lists.join(_once(open_members), ["key", "node"]), "undecided_lists")
     whole = _whole_sets(lists.select("node"), documents, sets, size)
     return links.union(_pairs(lists, sketches.join(whole, "node"), _joining(limit + 1, percent)).select("a", "b"))
 

@@ -281,3 +281,25 @@ def test_mix_stage_with_null_and_repeated_ids(spark):
     found = mixed.collect()
     assert len({r.text for r in found}) == len(found) and {r.doc_id for r in found} >= {None, 7}
     assert abs(sum(r.copies * len(r.text.split()) for r in found) - 1.5 * 120 * 31) <= 62
+
+
+def test_large_group_of_near_copies_writes_no_more_links_than_members(spark):
+    rng = random.Random(8)
+    base = words(rng, 60).split(" ")
+    texts = [" ".join(rng.choice("xyz") + w if rng.random() < 0.03 else w for w in base) for _ in range(400)]
+    docs = frame(spark, texts).select("doc_id", "text")
+    rows = jaccard_join.map_batches(docs, jaccard_join._set_rows(4, 85), "doc_id long, n long, node long, first binary, sketch binary")
+    sets = jaccard_join.stage(rows, "test_sets")
+    links = jaccard_join._links(docs, sets, 4, 85).distinct().count()
+    nodes = sets.select("node").distinct().count()
+    assert 0 < links < 3 * nodes
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    shingles = [frozenset(jaccard_join.shingles(t.encode()).tolist()) for t in texts]
+    root = list(range(400))
+    for i in range(400):
+        for j in range(i):
+            if 100 * len(shingles[i] & shingles[j]) >= 85 * len(shingles[i] | shingles[j]) and root[i] != root[j]:
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    assert found == dict(enumerate(root))
+    assert len(set(root)) > 5
