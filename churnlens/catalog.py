@@ -19,7 +19,7 @@ from churnlens.operators import cleaning, history, quality, staging
 from churnlens.operators.versioned import VersionedTable
 from churnlens.plans import analytics as A
 from churnlens.plans import clean_tables as clean
-from churnlens.plans import job, model, retention
+from churnlens.plans import forecast, job, model, movements, retention
 from churnlens.plans.clean_tables import stored_customers, stored_transactions
 from churnlens.session import job_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
@@ -451,6 +451,40 @@ def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("retention_target_list", data_dir, retention.retention_target_list(*_clean_pair(spark, data_dir)))
 
 
+# ---------------------------------------------------------------- movements and forecasts
+
+def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.revenue_movements(stored_transactions(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.revenue_restatements(clean.transactions_with_arrival(spark, data_dir))
+
+
+def win_back_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    ended = cancellations(spark, data_dir)
+    spellings = quality.spelling_corrections(quality.category_value_counts({"cancellations": (ended, ["reason"])}))
+    return movements.win_back_by_reason(ended, stored_transactions(spark, data_dir), spellings)
+
+
+def account_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = customers_raw(spark, data_dir)
+    return movements.account_status_conflicts(raw, history.customers_upsert(raw, customer_updates(spark, data_dir)),
+                                              cancellations(spark, data_dir), stored_transactions(spark, data_dir))
+
+
+def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts as known on the first of each month, stored (replacing earlier
+    contents) and returned from the store."""
+    return _stored("churn_training_set", data_dir, forecast.training_set(
+        stored_customers(spark, data_dir), clean.transactions_with_arrival(spark, data_dir),
+        customer_updates(spark, data_dir), cancellations(spark, data_dir)))
+
+
+def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.early_warning(churn_training_set(spark, data_dir))
+
+
 # ---------------------------------------------------------------- monitoring and ad-hoc queries
 
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

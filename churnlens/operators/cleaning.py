@@ -135,14 +135,15 @@ def fenced_first_copies(raw: DataFrame, k: float = FENCE_K, exact: bool = True)
     return flagged.withColumn("fence_drop", F.coalesce(drop, F.lit(False)))
 
 
-def clean_transactions(raw: DataFrame, k: float = FENCE_K, exact: bool = True) -> DataFrame:
+def clean_transactions(raw: DataFrame, k: float = FENCE_K, exact: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per payment: first copy kept, amounts outside
     [0, Q3 + k*IQR] dropped (a dropped key is lost even if a later copy was
     valid), missing amounts filled with the median of the kept ones, and
-    calendar periods derived."""
+    calendar periods derived.  ``keep`` names further raw columns of the kept
+    copy to return."""
     kept = fenced_first_copies(raw, k, exact).where(~F.col("fence_drop"))
     kept = kept.select("transaction_id", "customer_id", "txn_date", "amount",
-                       "product_type", "channel")
+                       "product_type", "channel", *keep)
     kept = impute_median(kept, "amount", exact)
     txn_date = X.parse_date("txn_date")
     return kept.select(
@@ -154,6 +155,7 @@ def clean_transactions(raw: DataFrame, k: float = FENCE_K, exact: bool = True) -
         "channel",
         X.month_label(txn_date).alias("txn_month"),
         X.quarter_label(txn_date).alias("txn_quarter"),
+        *keep,
     )
 
 

@@ -69,17 +69,17 @@ class VersionedTable:
             return None
         return self._rows(version.path)
 
-    def publish(self, name: str) -> None:
-        """Lets SQL read the newest version as ``name``.
+    def publish(self, name: str, columns: list[str]) -> None:
+        """Lets SQL read these columns of the newest version as ``name``.
 
         The name is a view on a table entry of the version's folder.  Replacing the
         view is one step, so a query sees the old version or the new one."""
         path = self.newest().path
         entry = f"{name}_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        stored = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
         parts = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-        self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet {parts} LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {entry} ({stored}) USING parquet {parts} LOCATION '{path}'")
         if self.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {entry}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(self.schema.names)} FROM {entry}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {entry}")

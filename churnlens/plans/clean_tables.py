@@ -15,16 +15,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from churnlens.operators import cleaning, staging
 from churnlens.operators.versioned import VersionedTable
-from churnlens.schemas import CUSTOMERS_CLEAN, TRANSACTIONS_CLEAN
+from churnlens.schemas import CUSTOMERS_CLEAN, TRANSACTIONS_CLEAN, TRANSACTIONS_RAW
 from churnlens.session import job_folder, table_path
 from churnlens.sources.files import input_fingerprint
 from churnlens.sources.tables import read_raw
 
 # Changes whenever the cleaning recipes change what they output.
-CLEANING_VERSION = "5"
+CLEANING_VERSION = "6"
+# What reports and SQL see of the tables.
+COLUMNS = {"customers": CUSTOMERS_CLEAN.names, "transactions": TRANSACTIONS_CLEAN.names}
 
 
 def customers_table(spark: SparkSession, data_dir: str) -> VersionedTable:
@@ -32,7 +35,9 @@ def customers_table(spark: SparkSession, data_dir: str) -> VersionedTable:
 
 
 def transactions_table(spark: SparkSession, data_dir: str) -> VersionedTable:
-    return VersionedTable(spark, job_folder(spark, "clean_transactions", data_dir), TRANSACTIONS_CLEAN, ("txn_month",))
+    """Clean payments, stored with the arrival time of the kept copy."""
+    columns = T.StructType([*TRANSACTIONS_CLEAN, TRANSACTIONS_RAW["ingested_at"]])
+    return VersionedTable(spark, job_folder(spark, "clean_transactions", data_dir), columns, ("txn_month",))
 
 
 def _clean(spark: SparkSession, data_dir: str, raw: str, table: VersionedTable, name: str,
@@ -40,8 +45,8 @@ def _clean(spark: SparkSession, data_dir: str, raw: str, table: VersionedTable,
     made_from, start = input_fingerprint(spark, [table_path(data_dir, raw)], CLEANING_VERSION), staging.mark()
     stored = table.write(recipe(read_raw(spark, data_dir, raw)), made_from=made_from)
     staging.release(spark, start)
-    table.publish(name)
-    return stored
+    table.publish(name, COLUMNS[name])
+    return stored.select(*COLUMNS[name])
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,8 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans the payments and replaces the stored table."""
-    return _clean(spark, data_dir, "transactions_raw", transactions_table(spark, data_dir), "transactions", cleaning.clean_transactions)
+    return _clean(spark, data_dir, "transactions_raw", transactions_table(spark, data_dir), "transactions",
+                  lambda raw: cleaning.clean_transactions(raw, keep=("ingested_at",)))
 
 
 def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,13 @@ def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored clean payments, cleaned first if the raw files have changed; the table may have no rows."""
     made_from = input_fingerprint(spark, [table_path(data_dir, "transactions_raw")], CLEANING_VERSION)
     stored = transactions_table(spark, data_dir).read(made_from=made_from)
-    return stored if stored is not None else clean_transactions(spark, data_dir)
+    return stored.select(*COLUMNS["transactions"]) if stored is not None else clean_transactions(spark, data_dir)
+
+
+def transactions_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored clean payments with ``ingested_at``, when their kept copy arrived."""
+    stored_transactions(spark, data_dir)
+    return transactions_table(spark, data_dir).read()
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -76,5 +88,5 @@ def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 def publish(spark: SparkSession, data_dir: str) -> None:
     """Makes SQL find the clean tables of this data folder, cleaned first if the raw files have changed."""
     clean_tables(spark, data_dir)
-    customers_table(spark, data_dir).publish("customers")
-    transactions_table(spark, data_dir).publish("transactions")
+    customers_table(spark, data_dir).publish("customers", COLUMNS["customers"])
+    transactions_table(spark, data_dir).publish("transactions", COLUMNS["transactions"])
