@@ -10,7 +10,6 @@ is scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,6 @@ LENGTHS = (1, 2, 3, 4)
 SLOT_BITS = 13
 SLOTS = 1 << SLOT_BITS
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -73,7 +71,7 @@ def identify(documents: DataFrame, languages: Languages, batch: int = 64) -> Dat
 
     ``score`` is the winning regression's value, cut to 0 to 1.  A text that is
     null or has no letter is ``und`` with score 0, as is every text if no
-    language was learned.
+    language was learned.  Rows that repeat a doc_id are predicted each by its own text.
     """
     def rows(piece):
         texts = [x or "" for x in column(piece, "text").to_pylist()]
@@ -82,7 +80,7 @@ def identify(documents: DataFrame, languages: Languages, batch: int = 64) -> Dat
             part = texts[at : at + batch]
             values = presence(part) @ languages.weights + languages.bias
             for text, row in zip(part, values, strict=True):
-                known = bool(languages.names and LETTER.search(text))
+                known = bool(languages.names) and any(map(str.isalpha, text))
                 best = int(np.argmax(row)) if known else 0
                 found.append(languages.names[best] if known else UNKNOWN)
                 scores.append(float(np.clip(row[best], 0, 1)) if known else 0.0)
@@ -101,6 +99,6 @@ def document_languages(spark: SparkSession, data_dir: str, most_rows: int = 3000
     documents = read_table(spark, data_dir, "documents").withColumn("doc_id", F.col("doc_id").cast("long"))
     chosen = (documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & ~held_out())
               .select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(most_rows))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+    rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     languages = fit_languages(rows["text"].to_pylist(), rows["lang"].to_pylist())
     return identify(documents, languages).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import slots
-from churnlens.llm.text import binary_column, column, covered, filter_batches, map_batches, read_table, shingle_hashes, word_hashes
+from churnlens.llm.text import binary_column, column, covered, filter_batches, map_batches, number_rows, read_table, shingle_hashes, word_hashes
 from churnlens.operators.staging import mark, release, stage
 
 WINDOW = 13
@@ -314,12 +314,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns row (a struct of the document's columns but for text), n_words,
     n_removed and kept, the words left joined by one space; one row per input
     row.  Windows are judged on the input, not on what is left.  A null text
-    has no words; a null doc_id neither loses words nor counts as earlier.
-    Rows that repeat a doc_id count as one document: they remove nothing from
-    one another, but what one has to lose may go at the same places of the other.
+    has no words.  If a doc_id is null or repeated, every row is a document of
+    its own, and the order in which rows are stored takes the place of doc_id.
     """
-    spark, since = documents.sparkSession, mark()
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    numbered, spark = number_rows(documents), documents.sparkSession
+    since, texts = mark(), numbered.select(F.col("number").alias("doc_id"), "row.text")
     known = stage(copied_chunks(texts, window), "copied_chunks")
     release(spark, since, known)
     partly, others = _attach(texts, "doc_id", known)
@@ -327,8 +326,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
              .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list(F.struct("start", "bits")).alias("spans")))
     found = stage(known.join(spans, "_doc_id", "full_outer"), "repeats")
     release(spark, since, found)
-    rows = documents.select("text", F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("row"))
-    losing, whole = _attach(rows, "row.doc_id", found)
+    rows = numbered.select("number", "row.text", F.struct(*(F.col(f"row.`{c}`") for c in documents.columns if c != "text")).alias("row"))
+    losing, whole = _attach(rows, "number", found)
     return map_batches(losing.union(whole), _cut_rows(window),
                        f"row {rows.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept string", 1000)
 

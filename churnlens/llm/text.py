@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnlens.operators.staging import stage
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -24,6 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def number_rows(documents: DataFrame) -> DataFrame:
+    """The documents as ``row`` with a ``number`` that no other row has.
+
+    That is the doc_id.  If one is null or repeated, all rows are numbered as they
+    are stored, so that documents that share an id are never taken for one."""
+    number, row = F.col("doc_id").cast("long"), F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
+    if documents.groupBy(number.alias("id")).count().where("id is null or count > 1").isEmpty():
+        return documents.select(number.alias("number"), row)
+    return stage(documents.select(F.monotonically_increasing_id().alias("number"), row), "numbered")
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
