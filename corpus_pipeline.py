@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import decontamination, jaccard_join, quality_rules, source_mixing, substring_dedup
-from churnlens.llm.text import read_table
+from churnlens.llm.text import number_rows, read_table
 from churnlens.operators.staging import stage
 
 
@@ -21,9 +21,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of least doc_id of each group of near copies; documents without a doc_id stay."""
-    later = (jaccard_join.similar_groups(docs, size=5, percent=80).where("component_id < doc_id").select("doc_id").distinct())
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document of least doc_id of each group of near copies (the first row, if a doc_id is null or repeated)."""
+    rows = number_rows(docs)
+    groups = jaccard_join.similar_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), size=5, percent=80)
+    return rows.join(groups.where("component_id < doc_id").select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
