@@ -174,7 +174,7 @@ def _folded(table: np.ndarray, width: int) -> np.ndarray:
 
 
 def _possible(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, least_size: int, percent: int):
-    """Pairs of members (differing bits, i, j) with different labels that may be similar, at least one large."""
+    """For each member i, the members (i, others, differing bits) of different labels that may be similar, at least one large."""
     order = np.argsort(sizes, kind="stable")
     sizes, labels = sizes[order], labels[order]
     widths = np.array([len(sketches[i]) for i in order])
@@ -193,8 +193,8 @@ def _possible(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, leas
         bits = np.bitwise_count(others ^ tables[w][i - starts[w]]).sum(1, dtype=np.int64)
         n = sizes[i + 1 : end]
         fits = (bits <= sizes[i] + n - 2 * needed(sizes[i], n, percent)) & (labels[i + 1 : end] != labels[i]) & (n >= least_size)
-        for j in np.flatnonzero(fits).tolist():
-            yield int(bits[j]), int(order[i]), int(order[i + 1 + j])
+        if fits.any():
+            yield int(order[i]), order[i + 1 : end][fits], bits[fits]
 
 
 class Forest:
@@ -217,7 +217,8 @@ def _closest(least_size: int, percent: int):
     members; otherwise a tree of the closest, and the key in a row of its own as unfinished."""
     def pairs(key, rows):
         nodes, sizes, labels, sketches = zip(*rows, strict=True)
-        found = list(_possible(np.array(sizes), sketches, np.array(labels), least_size, percent))
+        found = [(b, i, j) for i, others, bits in _possible(np.array(sizes), sketches, np.array(labels), least_size, percent)
+                 for j, b in zip(others.tolist(), bits.tolist(), strict=True)]
         out = []
         if len(found) > len(nodes):
             out.append((None, None, key))
@@ -236,8 +237,11 @@ def _undecided(least_size: int, percent: int):
     """Members of a list that may be similar to one of another group, each with the key."""
     def pairs(key, rows):
         nodes, sizes, labels, sketches = zip(*rows, strict=True)
-        found = {i for _, *pair in _possible(np.array(sizes), sketches, np.array(labels), least_size, percent) for i in pair}
-        return [(nodes[i], None, key) for i in found]
+        found = np.zeros(len(nodes), bool)
+        for i, others, _ in _possible(np.array(sizes), sketches, np.array(labels), least_size, percent):
+            found[i] = True
+            found[others] = True
+        return [(nodes[i], None, key) for i in np.flatnonzero(found).tolist()]
 
     return pairs
 
@@ -247,10 +251,11 @@ def _joining(least_size: int, percent: int):
     def pairs(key, rows):
         nodes, sizes, labels, sketches, sets = zip(*rows, strict=True)
         forest, out = Forest(), []
-        for _, i, j in _possible(np.array(sizes), sketches, np.array(labels), least_size, percent):
-            if forest.find(labels[i]) != forest.find(labels[j]) and similar(sets[i], sets[j], percent):
-                forest.join(labels[i], labels[j])
-                out.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), None))
+        for i, others, _ in _possible(np.array(sizes), sketches, np.array(labels), least_size, percent):
+            for j in others.tolist():
+                if forest.find(labels[i]) != forest.find(labels[j]) and similar(sets[i], sets[j], percent):
+                    forest.join(labels[i], labels[j])
+                    out.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), None))
         return out
 
     return pairs
