@@ -48,12 +48,14 @@ def word_lengths(tokenizer: sentencepiece.SentencePieceProcessor) -> dict[str, i
     return dict(zip(words, map(len, tokenizer.encode(words, num_threads=1)), strict=True)) | {"": 1}
 
 
-def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096, cache_size: int = 300_000) -> DataFrame:
+def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096, cache_chars: int = 3_000_000) -> DataFrame:
     """Counts each text's tokens; returns doc_id, n_bytes, n_tokens and over_limit (n_tokens > ``limit``).
 
     Whole texts are counted, without begin, end or other added tokens.  A null
     text counts as empty and has no tokens.  Each input row gives one row.
     Under a model whose pieces can span words, each text is encoded whole.
+    A worker remembers the counts of words with ``cache_chars`` characters in all,
+    and forgets them once they are more.
     """
     with open(model_file, "rb") as f:
         model = f.read()
@@ -64,7 +66,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096, cache
 
     def rows(batch):
         if not worker:
-            worker.update(encode=sentencepiece.SentencePieceProcessor(model_proto=model).encode, cache=dict(lengths))
+            worker.update(encode=sentencepiece.SentencePieceProcessor(model_proto=model).encode, cache=dict(lengths), held=0)
         encode, cache = worker["encode"], worker["cache"]
         texts, totals = column(batch, "text"), []
         for text in texts.to_pylist():
@@ -74,9 +76,11 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096, cache
             words = pre_tokens(text or "")
             missed = [x for x in set(words) if x not in cache]
             if missed:
-                if len(cache) > cache_size:
-                    cache = worker["cache"] = dict(lengths)
+                if worker["held"] > cache_chars:
+                    cache, worker["held"] = dict(lengths), 0
+                    worker["cache"] = cache
                     missed = [x for x in set(words) if x not in cache]
+                worker["held"] += sum(map(len, missed))
                 cache.update(zip(missed, map(len, encode(missed, num_threads=1)), strict=True))
             totals.append(sum(map(cache.__getitem__, words)))
         return {"doc_id": column(batch, "doc_id"), "n_bytes": pc.fill_null(pc.binary_length(texts), 0),

@@ -92,6 +92,7 @@ def test_token_counts_equal_the_tokenizer(spark, texts):
     tokenizer = sentencepiece.SentencePieceProcessor(model_file=path)
     odd = [*texts, "a  b<s> \n x ", " ", "▁", "x▁ y", " a", "</s> <unk>"]
     rows = {r.doc_id: r for r in token_counts.count_tokens(frame(spark, odd), path).collect()}
+    assert rows == {r.doc_id: r for r in token_counts.count_tokens(frame(spark, odd), path, cache_chars=1).collect()}
     for i, text in enumerate(odd):
         expected = len(tokenizer.encode(text or ""))
         assert (rows[i].n_tokens, rows[i].n_bytes, rows[i].over_limit) == (expected, len((text or "").encode()), expected > 4096)
