@@ -39,6 +39,10 @@ ASIDE_WORDS = set("ad ads advert advertisement adverts advertising banner breadc
 LIST_TAGS = set("nav footer aside menu dialog".split())
 LIST_WORDS = set("ad ads advert advertisement adverts advertising comment comments disqus promo promoted promotion "
                  "recommended related replies reply respond sponsor sponsored".split())
+#: Words that may stand beside these in the name of a part; inside an article only such whole names count.
+PART_WORDS = set("area articles bar block body bottom box button buttons container content footer form group header inner "
+                 "item items left link links list main menu outer panel post posts right section slot stories thread "
+                 "title top unit wrap wrapper".split())
 #: Names of what an element has or lacks, such as has-sidebar, don't say what it is.
 PROPERTY = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")
 #: Elements that belong to the text beside them whatever their score.
@@ -54,6 +58,7 @@ class Node:
     parent: Node | None
     aside: int  # 2 in a list or bar beside the article, 1 in what may also wrap it
     first: int
+    in_article: bool = False
     last: int = 0
     score: float = 0.0
     chars: int = 0
@@ -61,13 +66,20 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def _is_aside(tag: str, attributes: str, inside: set[str]) -> int:
-    if tag in ASIDE_TAGS or tag == "header" and "article" not in inside:
+def _is_aside(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is beside the text, as ``Node.aside`` says.
+
+    Around the article one word of a class or id is enough (site-footer).  In it the
+    whole name must be that of a part: share-buttons, but not share-price."""
+    if tag in ASIDE_TAGS or tag == "header" and not in_article:
         return 1 + (tag in LIST_TAGS)
     if tag in {"html", "body", "article", "main"} or not attributes:
         return 0
     names = re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))).lower()
-    words = re.split(r"[^a-z]+", PROPERTY.sub(" ", names))
+    names = PROPERTY.sub(" ", names).split()
+    if in_article:
+        names = [x for x in names if set(re.findall("[a-z]+", x)) <= ASIDE_WORDS | PART_WORDS]
+    words = re.findall("[a-z]+", " ".join(names))
     return 0 if ASIDE_WORDS.isdisjoint(words) else 1 if LIST_WORDS.isdisjoint(words) else 2
 
 
@@ -114,7 +126,8 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             if stack[-1].tag == "p" or stack[-1].tag in CLOSE_THEMSELVES.get(tag, ()):
                 close(len(stack) - 1)
             around = 0 if tag in {"article", "main"} and stack[-1].aside == 1 else stack[-1].aside
-            node = Node(tag, stack[-1], max(around, _is_aside(tag, attributes, {x.tag for x in stack[-3:]})), len(blocks))
+            within = stack[-1].in_article
+            node = Node(tag, stack[-1], max(around, _is_aside(tag, attributes, within)), len(blocks), within or tag == "article")
             stack[-1].children.append(node)
             stack.append(node)
     rest = page[at:]
