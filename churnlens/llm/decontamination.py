@@ -49,7 +49,9 @@ def sampled_grams(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """The passages' q-grams, sorted, with the passage and position of each; ``seen`` is a bit table of their hashes."""
+    """The passages' q-grams, sorted, with the passage and position of each; ``seen`` is a bit table of their hashes.
+
+    ``short`` has the passages that are only looked for as a whole text."""
 
     ids: np.ndarray
     texts: list[bytes]
@@ -58,12 +60,16 @@ class Passages:
     owners: np.ndarray
     places: np.ndarray
     seen: np.ndarray
+    short: dict[bytes, list[int]]
 
 
 def index(ids: list[int], texts: list[bytes | None], error_rate: float, least_chars: int) -> Passages:
-    pairs = sorted({(t, i) for i, raw in zip(ids, texts, strict=True) if i is not None and len(t := normal(raw)) >= least_chars})
-    texts = [t for t, _ in pairs]
-    codes = [grams(t) for t in texts]
+    pairs = sorted({(t, i) for i, raw in zip(ids, texts, strict=True) if i is not None and (t := normal(raw))})
+    texts, short = [t for t, _ in pairs], {}
+    for at, text in enumerate(texts):
+        if len(text) < least_chars:
+            short.setdefault(text, []).append(at)
+    codes = [grams(t if len(t) >= least_chars else b"") for t in texts]
     flat = np.concatenate([*codes, np.zeros(0, np.uint64)])
     owners = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
     places = np.concatenate([*(np.arange(len(c)) for c in codes), np.zeros(0, int)]).astype(int)
@@ -71,7 +77,7 @@ def index(ids: list[int], texts: list[bytes | None], error_rate: float, least_ch
     seen = np.zeros(1 << BITS, bool)
     seen[(flat * _MULTIPLIER) >> np.uint64(64 - BITS)] = True
     budgets = np.array([int(error_rate * len(t)) for t in texts], int)
-    return Passages(np.array([i for _, i in pairs], np.int64), texts, budgets, flat[order], owners[order], places[order], seen)
+    return Passages(np.array([i for _, i in pairs], np.int64), texts, budgets, flat[order], owners[order], places[order], seen, short)
 
 
 def align(passage: bytes, region: bytes, budget: int) -> tuple[int, int] | None:
@@ -100,12 +106,13 @@ def align(passage: bytes, region: bytes, budget: int) -> tuple[int, int] | None:
 
 def search(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
     """(passage number, start, end, edits) of passages in a normalised text, the best region of each passage."""
+    whole = [(i, 0, len(text), 0) for i in passages.short.get(text, ())]
     code = sampled_grams(text)
     hits = np.flatnonzero(passages.seen[(code * _MULTIPLIER) >> np.uint64(64 - BITS)])
     low, high = (np.searchsorted(passages.codes, code[hits], side) for side in ("left", "right"))
     times = high - low
     if not times.sum():
-        return []
+        return whole
     at = np.repeat(hits, times) * STEP
     entry = np.repeat(low, times) + np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
     owner, diagonal = passages.owners[entry], at - passages.places[entry]
@@ -132,10 +139,10 @@ def search(text: bytes, passages: Passages) -> list[tuple[int, int, int, int]]:
             if result and (who not in found or result[0] < found[who][3]):
                 end = min(len(text), start + result[1])
                 found[who] = who, max(0, end - len(passages.texts[who])), end, result[0]
-    return sorted(found.values())
+    return sorted([*whole, *found.values()])
 
 
-def passage_blocks(benchmark: DataFrame, error_rate: float = 0.05, least_chars: int = 40,
+def passage_blocks(benchmark: DataFrame, error_rate: float = 0.05, least_chars: int = 20,
                    block_bytes: int = 8_000_000) -> Iterator[Passages]:
     """The benchmark's passages in blocks of about ``block_bytes``, so that each fits every task."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
@@ -150,9 +157,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and passage, with the best region's place in the
     text after lower-casing A to Z and joining words by single spaces.  At
-    most one edit per 20 characters is allowed.  Passages under 40 characters
-    are too short to tell a leak from chance and are left out, like null
-    ones.  Each block of passages reads the documents once.
+    most one edit per 20 characters is allowed.  A passage under 20 characters
+    can stand in any text by chance, so it counts only where it is the whole
+    text.  Null and empty passages are left out.  Each block of passages reads
+    the documents once, and each input row is searched, repeated ids included.
     """
     found = None
     for passages in passage_blocks(benchmark):
