@@ -53,7 +53,8 @@ def statistics(texts: list[bytes | None], lengths: list[int | None], marks: froz
         n = len(words)
         lines = [x for x in raw.split(b"\n") if x.strip()]
         chars = lengths[i] - _count(raw, WHITE_SPACE)
-        windows = shingle_hashes(word_hashes(words), REPEAT_WINDOW)
+        hashes = word_hashes(words)
+        windows = shingle_hashes(hashes, REPEAT_WINDOW)
         repeated = 0
         ordered = np.sort(windows)
         twice = ordered[1:][ordered[1:] == ordered[:-1]]
@@ -61,11 +62,11 @@ def statistics(texts: list[bytes | None], lengths: list[int | None], marks: froz
             repeated = int(covered(np.isin(windows, twice), REPEAT_WINDOW).sum())
         symbols, dup_lines = _count(raw, SYMBOLS), len(lines) - len(set(lines))
         base[i] = n, chars, symbols, dup_lines, repeated
-        distinct = set(words)
+        distinct, commonest = set(words), int(np.unique(hashes, return_counts=True)[1].max())
         found = {x for x in distinct if _plain(x) in marks} if marks else ()
         features[i] = (np.log1p(n), chars / n, symbols / chars, dup_lines / len(lines), repeated / n,
                        _count(raw, DIGITS) / chars, _count(raw, CAPITALS) / chars, _count(raw, PUNCTUATION) / n,
-                       len(distinct) / n, words.count(words[n // 2]) / n, n / len(lines),
+                       len(distinct) / n, commonest / n, n / len(lines),
                        sum(map(words.count, found)) / n if found else 0)
     return base, features
 
