@@ -2,14 +2,15 @@
 
 Each document gets a rate between 0 and 2, near 1 by default.  Of all rates
 whose words meet the source's target, the chosen ones stay closest to the
-default in relative entropy; they tilt exponentially with one multiplier per
-source, which Newton's method finds on the convex dual.  Rates then become
+default in relative entropy, where a document weighs its size plus the mean size
+of its source.  So the odds of a copy tilt exponentially with one multiplier per
+source, short documents stay near one copy and long ones make up the balance.
+Newton's method finds the multipliers on the convex dual.  Rates then become
 whole copies so that each source's words stay near its target.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,31 +45,40 @@ def share_out(sources: DataFrame, total: float) -> DataFrame:
     return sources.withColumn("target", F.least(cap.cast("double"), F.lit(float(unit)) * F.col("weight")))
 
 
-def tilt(sizes: np.ndarray, counts: np.ndarray, target: float, steps: int = 50) -> np.ndarray:
-    """Rates per document size that take ``target`` words, from the histogram of one source's sizes.
+def _rate() -> Column:
+    """Copies per document, by its size, its source's mean size and its source's multiplier."""
+    weight = F.col("size") + F.col("source_size") / F.col("n_docs")
+    odds = F.when(F.col("size") == 0, 0.0).otherwise(F.col("multiplier") * F.col("size") / weight)
+    return MOST_COPIES / (1 + F.exp(-F.greatest(F.lit(-500.0), F.least(F.lit(500.0), odds))))
 
-    The rate is 2 / (1 + exp(-m x)), where x grows from 0 to 1 with the size,
-    so short documents stay near one copy and long ones make up the balance
-    without being dropped or doubled outright.  Newton steps act on the log
-    odds of the words taken, which are nearly linear in m.
+
+def multipliers(histogram: DataFrame, targets: DataFrame, steps: int = 50) -> DataFrame:
+    """Adds ``multiplier`` to the sources of ``targets``, so that the words taken by ``_rate`` meet each target.
+
+    Each Newton step on the dual is one aggregate over the ``histogram`` (source,
+    size and n documents), for all sources together.  Steps act on the log odds of
+    the share taken, which are nearly linear in the multiplier.  A source that is
+    to be taken whole, or not at all, has an infinite multiplier.
     """
-    words = sizes * counts
-    full = float(words.sum()) * MOST_COPIES
-    if not full or target >= full * (1 - 1e-9):
-        return np.full(len(sizes), float(MOST_COPIES))
-    if target <= 0:
-        return np.zeros(len(sizes))
-    x = sizes / (sizes + words.sum() / counts.sum())
-    goal, m = np.log(target / (full - target)), 0.0
+    full = MOST_COPIES * F.col("source_size")
+    ends = F.when(F.col("target") >= full * (1 - 1e-9), float("inf")).when(F.col("target") <= 0, float("-inf"))
+    state = stage(targets.withColumn("multiplier", F.coalesce(ends, F.lit(0.0))), "multipliers")
+    words, half = F.col("size") * F.col("n"), _rate() / MOST_COPIES
+    x = F.col("size") / (F.col("size") + F.col("source_size") / F.col("n_docs"))
     for _ in range(steps):
-        half = 1 / (1 + np.exp(-np.clip(m * x, -500, 500)))
-        taken = (words * half).sum() * MOST_COPIES / full
-        slope = (words * half * (1 - half) * x).sum() * MOST_COPIES / full
-        step = (goal - np.log(taken / (1 - taken))) * taken * (1 - taken) / max(slope, 1e-300)
-        m += step
-        if abs(step) < 1e-10 * max(1, abs(m)):
+        open_sources = state.where("abs(multiplier) < double('infinity')").withColumnRenamed("source", "_source")
+        sums = (histogram.where("size > 0").join(open_sources, F.col("source").eqNullSafe(F.col("_source")))
+                .groupBy("source", "source_size", "n_docs", "target", "multiplier")
+                .agg(F.sum(words * half).alias("taken"), F.sum(words * half * (1 - half) * x).alias("slope")))
+        share = F.greatest(F.lit(1e-15), F.least(F.lit(1 - 1e-15), F.col("taken") / F.col("source_size")))
+        miss = F.log(F.col("target") / (full - F.col("target"))) - F.log(share / (1 - share))
+        step = miss * share * (1 - share) * F.col("source_size") / F.greatest(F.col("slope"), F.lit(1e-300))
+        moved = sums.withColumn("step", step).withColumn("multiplier", F.col("multiplier") + F.col("step")).drop("taken", "slope")
+        state = stage(moved.unionByName(state.where("abs(multiplier) = double('infinity')"), allowMissingColumns=True), "multipliers")
+        if state.where("abs(step) > 1e-9 * greatest(1, abs(multiplier))").isEmpty():
             break
-    return MOST_COPIES / (1 + np.exp(-np.clip(m * x, -500, 500)))
+    # Sums of doubles depend on their order in the last digits, copies must not.
+    return state.drop("step").withColumn("multiplier", F.round("multiplier", 8))
 
 
 def _copies(group: pd.DataFrame) -> pd.DataFrame:
@@ -89,19 +99,14 @@ def balance(documents: DataFrame, targets: DataFrame, block_rows: int = 1_000) -
     ``documents`` has row_key, doc_id, source and size; ``targets`` has
     source, source_size, n_docs and target.  Sources may be null.  Returns
     row_key, doc_id, size, source_size, target, rate and copies (0 to 2), one
-    row per input row.  Only a histogram of sizes per source meets in one task for the
-    dual; copies are rounded in blocks of about ``block_rows`` documents.
+    row per input row.  Copies are rounded in blocks of about ``block_rows``
+    documents, so no task holds a whole source.
     """
     # Rates depend only on source and size, so the histogram stands for all documents.
-    histogram = documents.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
-
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        rates = tilt(group["size"].to_numpy(float), group["n"].to_numpy(float), group["target"].iloc[0])
-        return group.assign(rate=rates)[["source", "size", "source_size", "n_docs", "target", "rate"]]
-
-    rates = (histogram.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-             .drop("_source").groupBy("source")
-             .applyInPandas(solve, "source string, size long, source_size long, n_docs long, target double, rate double"))
+    histogram = stage(documents.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "size_histogram")
+    solved = multipliers(histogram, targets).withColumnRenamed("source", "_source")
+    rates = (histogram.join(solved, F.col("source").eqNullSafe(F.col("_source")))
+             .select("source", "size", "source_size", "n_docs", "target", _rate().alias("rate")))
     rates = rates.withColumnsRenamed({"source": "_source", "size": "_size"})
     blocks = F.ceil(F.col("n_docs") / block_rows)
     return (documents.join(rates, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
