@@ -132,13 +132,24 @@ def co_train(features: DataFrame, rounds: int = 3, most_rows: int = 4000, sure:
     return views
 
 
-def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _known(labels: DataFrame, most_labels: int) -> DataFrame:
+    """doc_id and good of at most about ``most_labels`` labelled documents, chosen by hash so that reruns agree."""
+    known = labels.where("doc_id is not null and quality is not null")
+    share = min(1.0, most_labels / max(1, known.count()))
+    return (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+            .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+            .agg(F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")))
+
+
+def classify(documents: DataFrame, labels: DataFrame, most_labels: int = 50_000) -> DataFrame:
     """Scores every document; returns doc_id, content_score, metadata_score, score and good (score at least 0.5).
 
     Good means quality 1 and not toxic.  ``score`` joins both views' log odds
     less the share of good labels, which both contain.  Null texts and null
     metadata are features like any other.  Without labels all scores are 0.5.
-    Each input row gives one row.
+    Each input row gives one row.  Both views learn from about ``most_labels``
+    labels at most, which are sent to all tasks, and from all other documents by
+    what the views are sure of.
     """
     def rows(batch):
         texts = binary_column(batch, "text")
@@ -146,11 +157,9 @@ def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
         return {"doc_id": column(batch, "doc_id"), "content": pa.array([content_features(x).tobytes() for x in texts], pa.binary()),
                 "metadata": pa.array([metadata_features(s, g, len(t or b"")).tobytes() for s, g, t in places], pa.binary())}
 
-    known = (labels.where("quality is not null").groupBy("doc_id")
-             .agg(F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")))
     found = map_batches(documents.select(F.col("doc_id").cast("long"), "text", "source", "lang"), rows,
                         "doc_id long, content binary, metadata binary")
-    features = stage(found.join(known, "doc_id", "left"), "views")
+    features = stage(found.join(F.broadcast(_known(labels, most_labels)), "doc_id", "left"), "views")
     views = co_train(features)
     bad, good = views[0].totals.tolist()
     share = float(np.log(good / bad)) if good and bad else 0.0
