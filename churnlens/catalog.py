@@ -19,7 +19,7 @@ from churnlens.operators import cleaning, history, quality, staging
 from churnlens.operators.versioned import VersionedTable
 from churnlens.plans import analytics as A
 from churnlens.plans import clean_tables as clean
-from churnlens.plans import forecast, job, model, movements, retention
+from churnlens.plans import erasure, forecast, job, model, movements, retention
 from churnlens.plans.clean_tables import stored_customers, stored_transactions
 from churnlens.session import job_folder, table_path
 from churnlens.sources import incremental, ingest, synthetic
@@ -485,6 +485,13 @@ def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.early_warning(churn_training_set(spark, data_dir))
 
 
+# ---------------------------------------------------------------- data protection
+
+def erase_former_accounts(spark: SparkSession, data_dir: str, customer_ids: DataFrame | None = None) -> DataFrame:
+    """Erases accounts from the stored tables: the given ones, or those that left before 2023."""
+    return erasure.erase_accounts(spark, data_dir, customer_ids)
+
+
 # ---------------------------------------------------------------- monitoring and ad-hoc queries
 
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,12 @@ class VersionedTable:
         fs.create(marker).close()
         return self._rows(folder)
 
+    def clear_older(self) -> None:
+        """Leaves only the newest version: the other folder then holds no rows."""
+        other = "b" if self.newest().path.endswith("/a") else "a"
+        none = self.spark.createDataFrame([], self.schema)
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/{other}")
+
     def _rows(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 

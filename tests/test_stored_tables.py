@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlens import catalog
 from churnlens.operators.versioned import VersionedTable
 from churnlens.schemas import RAW_TABLES
-from churnlens.session import checkpoint_root, table_path
+from churnlens.session import checkpoint_root, job_folder, table_path
 from churnlens.sources.files import input_fingerprint
 from churnlens.sources.tables import read_raw
 
@@ -134,3 +134,20 @@ def test_registered_jobs_go_on_where_they_ended(spark, name):
             read_raw(spark, whole, t).where(part).coalesce(1).write.mode("append").parquet(table_path(parts, t))
         got = getattr(catalog, name)(spark, parts)
     assert normalise(got.collect()) == normalise(getattr(catalog, name)(spark, whole).collect())
+
+
+def test_erased_accounts_are_in_no_stored_file(spark, folder):
+    full = catalog.clean_customers(spark, folder).count()
+    gone = read_raw(spark, folder, "transactions_raw").select("customer_id").where("customer_id is not null").orderBy("customer_id").limit(1)
+    gone_id = gone.first().customer_id
+    named = gone.unionByName(gone).unionByName(spark.createDataFrame([(None,)], "customer_id string"))
+    first, second = (normalise(catalog.erase_former_accounts(spark, folder, named).collect()) for _ in range(2))
+    assert first == second and len(first) == 6
+    assert all(before[1] == erased[1] + after[1] for _, before, erased, after in first) and sum(r[2][1] for r in first) > 0
+    places = [job_folder(spark, f"erased_{name}", folder) for name in RAW_TABLES]
+    for place in [*places, job_folder(spark, "clean_customers", folder), job_folder(spark, "clean_transactions", folder)]:
+        files = spark.read.option("recursiveFileLookup", "true").parquet(place)
+        assert files.where(F.col("customer_id") == gone_id).isEmpty()
+    assert spark.sql("SELECT * FROM transactions").where(F.col("customer_id") == gone_id).isEmpty()
+    # The raw files are as they were, so a report over them has all accounts again.
+    assert catalog.churn_by_plan(spark, folder).agg(F.sum("total_customers")).first()[0] == full
