@@ -324,7 +324,7 @@ def revenue_concentration(customers: DataFrame, transactions: DataFrame) -> Data
     single-partition window."""
     acc = per_account(transactions).join(customers.select("customer_id"), "customer_id")
     ranked = global_row_number(acc, [F.desc("amount_k"), F.asc("customer_id")])
-    total = acc.agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_k").alias("_total"))
+    total = ranked.agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_k").alias("_total"))
     dec = (ranked.crossJoin(F.broadcast(total))
            .withColumn("decile", F.ceil(F.col("rank") * 10 / F.col("_n")).cast("int")))
     return (dec.groupBy("decile")

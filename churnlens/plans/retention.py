@@ -140,18 +140,24 @@ def plan_change_effect(customers_raw: DataFrame, updates: DataFrame, transaction
     """Per kind of plan change, what the accounts paid in the days before and
     after, and how many changes a cancellation followed.
 
-    Every change lists its days and meets payments summed per account and day,
-    so an account with many changes and payments stays spread out."""
+    Time is cut into periods of as many days as are compared.  A change meets the
+    account's events of the three periods that it can reach, with payments summed
+    per day, so an account with many changes and payments stays spread out."""
+    def period(day: F.Column) -> F.Column:
+        return F.floor(F.unix_date(day) / EFFECT_DAYS)
+
     day = F.to_date("updated_at")
-    changes = plan_changes(customers_raw, updates).where(day.between(*(F.lit(x).cast("date") for x in CHANGES_BETWEEN)))
-    days = changes.select("customer_id", "update_id", "from_plan", "to_plan", day.alias("_day"), F.explode(
-        F.sequence(F.date_sub(day, EFFECT_DAYS), F.date_add(day, EFFECT_DAYS - 1))).alias("txn_date"))
-    ends = cancellations.select("customer_id", X.parse_date("ended_on").alias("txn_date"), F.lit(1).alias("_end")).distinct()
-    after = F.col("txn_date") >= F.col("_day")
-    return (days.join(per_account(transactions, "txn_date"), ["customer_id", "txn_date"], "left")
-            .join(ends, ["customer_id", "txn_date"], "left")
+    changes = (plan_changes(customers_raw, updates).where(day.between(*(F.lit(x).cast("date") for x in CHANGES_BETWEEN)))
+               .select("customer_id", "update_id", "from_plan", "to_plan", day.alias("_day"), F.explode(
+                   F.sequence(period(F.date_sub(day, EFFECT_DAYS)), period(F.date_add(day, EFFECT_DAYS - 1)))).alias("_period")))
+    ends = cancellations.select("customer_id", X.parse_date("ended_on").alias("_on"), F.lit(1).alias("_end")).distinct()
+    paid = per_account(transactions, "txn_date").select("customer_id", F.col("txn_date").alias("_on"), "amount_k")
+    events = paid.unionByName(ends, allowMissingColumns=True).withColumn("_period", period(F.col("_on")))
+    since = F.datediff("_on", "_day")
+    before, after = since.between(-EFFECT_DAYS, -1), since.between(0, EFFECT_DAYS - 1)
+    return (changes.join(events, ["customer_id", "_period"], "left")
             .groupBy("from_plan", "to_plan", "update_id")
-            .agg(F.sum(F.when(~after, F.col("amount_k"))).alias("before"), F.sum(F.when(after, F.col("amount_k"))).alias("after"),
+            .agg(F.sum(F.when(before, F.col("amount_k"))).alias("before"), F.sum(F.when(after, F.col("amount_k"))).alias("after"),
                  F.coalesce(F.max(F.when(after, F.col("_end"))), F.lit(0)).alias("ended"))
             .groupBy("from_plan", "to_plan")
             .agg(F.count(F.lit(1)).alias("n_changes"), F.sum("before").alias("before"), F.sum("after").alias("after"),
