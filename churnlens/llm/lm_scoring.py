@@ -1,17 +1,17 @@
 """Cross-entropy difference: how much better a model of good text predicts a document than one of all text.
 
 Both bigram models count every word and every pair of neighbouring words of
-the corpus, by 63-bit hash, without a limit on their number.  The counts are a
-stored table, cut into ranges of the hash that grow in number with the corpus.
-Documents are scored in blocks: a block asks each range once for every
-different word and pair it holds, so a common pair costs a row per block, not
-one per document.
+the corpus, by 63-bit hash, without a limit on their number.  The hashes are cut
+into ranges that grow in number with the corpus.  Documents are read in runs: a
+run sends each range its different words and pairs with their counts, once.  The
+range adds up what all runs sent and answers each with the totals of just its
+keys, so the counts move once and a common pair costs a row per run, not one per
+document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.text import binary_column, column, map_batches, read_table, shingle_hashes, word_hashes
+from churnlens.llm import slots
+from churnlens.llm.text import binary_column, column, filter_batches, map_batches, read_table, shingle_hashes, word_hashes
 from churnlens.operators.staging import mark, release, stage
 
-#: Bytes of text per block of documents, and per range of the counts.
-BLOCK = 1 << 22
-RANGE = 1 << 20
+#: Bytes of text per block of documents, and per range of the hashes.
+BLOCK = 1 << 23
+RANGE = 1 << 21
 _ODD = np.uint64(1)
 _HALF = np.uint64(32)
 
 
-@dataclass(frozen=True)
-class Models:
-    """Counts in the background and in the target: a row per hash range, and totals over all words.
-
-    A row of ``counts`` has its range, the sorted keys and both counts of each.
-    """
-
-    counts: DataFrame
-    ranges: int
-    vocabulary: int
-    totals: tuple[int, int]
-
-
 def keys_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all words (even) and of all pairs (odd) of some texts, and the text that each word is in.
 
@@ -82,121 +70,144 @@ def _pieces(values: np.ndarray, cuts: np.ndarray, form=pack) -> pa.Array:
     return pa.array([form(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
 
 
-def _joined(table: pa.Table, name: str) -> np.ndarray:
-    form, kind = (unpack_keys, np.uint64) if name == "keys" else (unpack, np.int64)
-    return np.concatenate([np.zeros(0, kind), *map(form, table[name].to_pylist())])
-
-
 def _in_blocks(documents: DataFrame) -> DataFrame:
-    """Adds ``block``: runs of about BLOCK bytes of text within a partition."""
+    """Adds ``block``, runs of about BLOCK bytes of text within a partition, and ``row``, which counts a partition's rows."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, done = TaskContext.get().partitionId() << 32, 0
+        first, done, row = TaskContext.get().partitionId() << 32, 0, 0
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(column(batch, "text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 64
             ends = done + np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + (ends - sizes) // BLOCK, pa.int64())],
-                                             names=[*batch.schema.names, "block"])
-            done = int(ends[-1]) if len(ends) else done
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + (ends - sizes) // BLOCK, pa.int64()),
+                                              pa.array(np.arange(row, row + len(ends)), pa.int64())], names=[*batch.schema.names, "block", "row"])
+            done, row = int(ends[-1]) if len(ends) else done, row + len(ends)
 
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(number, f"{fields}, block long")
+    return documents.mapInArrow(number, "doc_id long, text string, block long, row long")
 
 
-def fit_models(documents: DataFrame, target: DataFrame) -> Models:
-    """Counts words and pairs over all documents, and over those whose doc_id is in ``target``."""
-    ranges = 1 + int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE
+def _counted(texts: list[bytes | None], ranges: int) -> dict[str, pa.Array | np.ndarray]:
+    """How often each word and pair occurs in some texts, a row per range."""
+    words, pairs, owner = keys_of(texts)
+    keys, counts = np.unique(np.concatenate([words, pairs[owner[1:] == owner[:-1]]]), return_counts=True)
+    found, cuts = _cuts(keys, ranges)
+    return {"range": found, "keys": _pieces(keys, cuts, pack_keys), "counts": _pieces(counts, cuts)}
+
 
-    def count(batch):
-        words, pairs, owner = keys_of(binary_column(batch, "text"))
-        good = pc.fill_null(column(batch, "good"), False).to_numpy(zero_copy_only=False)[owner]
-        inside = owner[1:] == owner[:-1]
-        keys, place = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)
-        chosen = np.concatenate([good, good[1:][inside]])
-        found, cuts = _cuts(keys, ranges)
-        return {"range": found, "keys": _pieces(keys, cuts, pack_keys),
-                "background": _pieces(np.bincount(place, minlength=len(keys)), cuts),
-                "target": _pieces(np.bincount(place[chosen], minlength=len(keys)), cuts)}
-
-    def add(table: pa.Table) -> pa.Table:
-        keys = _joined(table, "keys")
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        keys, sums = keys[first], [np.add.reduceat(_joined(table, x)[order], first) for x in ("background", "target")]
-        word = keys & _ODD == 0
-        return pa.table({"range": table["range"][:1], "words": [int(word.sum())],
-                         "in_background": [int(sums[0][word].sum())], "in_target": [int(sums[1][word].sum())],
-                         "keys": pa.array([pack_keys(keys)], pa.binary()), "background": pa.array([pack(sums[0])], pa.binary()),
-                         "target": pa.array([pack(sums[1])], pa.binary())})
-
-    marked = documents.select("doc_id", "text").join(target.select("doc_id").distinct().withColumn("good", F.lit(True)), "doc_id", "left")
-    parts = map_batches(marked.select("text", "good"), count, "range long, keys binary, background binary, target binary")
-    counts = stage(parts.groupBy("range").applyInArrow(
-        add, "range long, words long, in_background long, in_target long, keys binary, background binary, target binary"), "pair_counts")
-    words, background, good = (x or 0 for x in counts.agg(F.sum("words"), F.sum("in_background"), F.sum("in_target")).first())
-    return Models(counts.select("range", "keys", "background", "target"), ranges, words, (background, good))
-
-
-def _look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
-    """Both counts of every key that the blocks ask for; a key that was never counted has zeros."""
-    known, out = _joined(counts, "keys"), {"background": [], "target": []}
-    values = {x: np.append(_joined(counts, x), 0) for x in out}
-    for raw in asked["keys"].to_pylist():
-        keys = unpack_keys(raw)
-        place = np.searchsorted(known, keys)
-        place[np.append(known, _ODD)[place] != keys] = len(known)
-        for name, found in out.items():
-            found.append(pack(values[name][place]))
-    return pa.table({"block": asked["block"], "range": asked["range"], **{x: pa.array(y, pa.binary()) for x, y in out.items()}})
-
-
-def score(documents: DataFrame, models: Models, prior: float = 100.0) -> DataFrame:
+def _ask(ranges: int):
+    """Counts run by run.  A block's rows may be read in several runs, which are told apart by their first row."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[bytes | None]]]:
+        block = start = after = None
+        texts: list[bytes | None] = []
+        for batch in batches:
+            blocks, rows = (column(batch, x).to_numpy() for x in ("block", "row"))
+            cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(rows) != 1)) + 1
+            edges = [0, *cuts.tolist(), len(rows)] if len(rows) else [0]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                if (blocks[a], rows[a]) != (block, after):
+                    if texts:
+                        yield block, start, texts
+                    block, start, texts = int(blocks[a]), int(rows[a]), []
+                texts += binary_column(batch.slice(a, b - a), "text")
+                after = int(rows[b - 1]) + 1
+        if texts:
+            yield block, start, texts
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, start, texts in runs(batches):
+            out = _counted(texts, ranges)
+            size = len(out["range"])
+            yield pa.RecordBatch.from_pydict({"block": np.full(size, block, np.int64), "start": np.full(size, start, np.int64), **out})
+
+    return ask
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Adds up a range.  Each run gets both totals of every key that it sent; a row without block has the range's sums.
+
+    What comes without a block is counted in the target."""
+    keys, counts = ([form(x) for x in table[name].to_pylist()] for name, form in (("keys", unpack_keys), ("counts", unpack)))
+    lengths, runs = [len(x) for x in keys], table["block"].is_valid().to_numpy()
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    counts, of_run, word = np.concatenate(counts), np.repeat(runs, lengths), known & _ODD == 0
+    sums = [np.bincount(place[x], counts[x], len(known)).astype(np.int64) for x in (of_run, ~of_run)]
+    parts = [x for x, run in zip(np.split(place, np.cumsum(lengths)[:-1]), runs, strict=True) if run]
+    asked = table.filter(pa.array(runs))
+    nothing = [None] * len(parts)
+    return pa.table({
+        "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "start": pa.array([*asked["start"].to_pylist(), None], pa.int64()),
+        "range": pa.array([table["range"][0].as_py()] * (len(parts) + 1), pa.int64()),
+        **{name: pa.array([*(pack(x[part]) for part in parts), None], pa.binary()) for name, x in zip(("background", "target"), sums, strict=True)},
+        **{name: pa.array([*nothing, int(x)], pa.int64()) for name, x in
+           (("words", word.sum()), ("in_background", sums[0][word].sum()), ("in_target", sums[1][word].sum()))}})
+
+
+def _among(documents: DataFrame, target: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``target``; texts of nearly all others aren't shuffled."""
+    ids = target.select(F.col("doc_id").cast("long")).distinct()
+    wanted = slots.present(ids.select(F.xxhash64("doc_id").alias("key")))
+    likely = filter_batches(documents.withColumn("key", F.xxhash64("doc_id")), lambda batch: wanted.has(column(batch, "key").to_numpy()))
+    return likely.join(ids, "doc_id", "left_semi")
+
+
+def score(documents: DataFrame, target: DataFrame, prior: float = 100.0) -> DataFrame:
     """Scores every whole text; returns doc_id, n_words, target_loss, background_loss and score.
 
-    A loss is the mean negative log probability of the words after the first.
-    Pair counts are smoothed by word probabilities, and the target's words by
-    the background's, so what the target lacks is less likely there.
-    ``score`` is the target's loss less the background's: the lower, the more
-    a text is like the target.  Texts of fewer than two words, null ones
+    The background model counts all documents, the target model those whose
+    doc_id is in ``target``.  A loss is the mean negative log probability of the
+    words after the first.  Pair counts are smoothed by word probabilities, and the
+    target's words by the background's, so what the target lacks is less likely
+    there.  ``score`` is the target's loss less the background's: the lower, the
+    more a text is like the target.  Texts of fewer than two words, null ones
     included, have null losses.  Each input row gives one row.
     """
-    ranges, totals, size = models.ranges, models.totals, models.vocabulary + 1
-    blocks = stage(_in_blocks(documents.select(F.col("doc_id").cast("long"), "text")), "text_blocks")
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    ranges = 1 + int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE
+    schema = "range long, keys binary, counts binary"
+    good = stage(map_batches(_among(documents, target), lambda batch: _counted(binary_column(batch, "text"), ranges), schema), "target_counts")
+    blocks = stage(_in_blocks(documents), "text_blocks")
+    asked = blocks.mapInArrow(_ask(ranges), f"block long, start long, {schema}")
+    totals = stage(asked.unionByName(good, allowMissingColumns=True).groupBy("range").applyInArrow(
+        _answer, "block long, start long, range long, background binary, target binary, words long, in_background long, in_target long"), "run_totals")
+    words, *sums = (x or 0 for x in totals.agg(F.sum("words"), F.sum("in_background"), F.sum("in_target")).first())
+    answers = totals.where("block is not null").select("block", "start", "range", "background", "target")
+    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(_losses(sums, words + 1, prior), "doc_id long, n_words long, target_loss double, background_loss double")
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
-    def ask(table: pa.Table) -> pa.Table:
-        words, pairs, owner = keys_of(table["text"].cast(pa.large_binary()).to_pylist())
-        keys = np.unique(np.concatenate([words, pairs[owner[1:] == owner[:-1]]]))
-        found, cuts = _cuts(keys, ranges)
-        return pa.table({"block": np.full(len(found), table["block"][0].as_py(), np.int64), "range": found, "keys": _pieces(keys, cuts, pack_keys)})
 
-    def losses(table: pa.Table, counts: pa.Table) -> pa.Table:
-        words, pairs, owner = keys_of(table["text"].cast(pa.large_binary()).to_pylist())
+def _losses(totals: list[int], size: int, prior: float):
+    """Scores a block, run by run as its keys were sent."""
+    def run_losses(texts: list[bytes | None], answers: pa.Table) -> list[np.ndarray]:
+        words, pairs, owner = keys_of(texts)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
-        keys, place = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)
-        counts, base, out = counts.sort_by("range"), None, []
-        n_words, n_pairs = (np.bincount(x, minlength=len(table)) for x in (owner, owner[inside]))
+        place, base, out = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)[1], None, []
         for name, total in zip(("background", "target"), totals, strict=True):
-            found = _joined(counts, name)[place]
+            found = np.concatenate([np.zeros(0, np.int64), *map(unpack, answers[name].to_pylist())])[place]
             single = (found[inside + 1] + (1 if base is None else size * base)) / (total + size)
             base = single if base is None else base
-            before = found[inside]
-            loss = -np.log((found[len(words) :] + prior * single) / (before + prior))
-            sums = np.bincount(owner[inside], loss, len(table))
-            out.append(pa.array(sums / np.maximum(n_pairs, 1), pa.float64(), mask=n_pairs == 0))
-        return pa.table({"doc_id": table["doc_id"], "n_words": n_words, "target_loss": out[1], "background_loss": out[0]})
-
-    asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary")
-    counts = stage(asked.groupBy("range").cogroup(models.counts.groupBy("range")).applyInArrow(
-        _look_up, "block long, range long, background binary, target binary"), "block_counts")
-    return (blocks.groupBy("block").cogroup(counts.groupBy("block"))
-            .applyInArrow(losses, "doc_id long, n_words long, target_loss double, background_loss double")
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+            loss = -np.log((found[len(words) :] + prior * single) / (found[inside] + prior))
+            out.append(np.bincount(owner[inside], loss, len(texts)))
+        return [np.bincount(owner, minlength=len(texts)), np.bincount(owner[inside], minlength=len(texts)), *out]
+
+    def losses(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table, answers = table.sort_by("row"), answers.sort_by([("start", "ascending"), ("range", "ascending")])
+        starts = np.unique(answers["start"].to_numpy())
+        # A run without words got no answer; its rows go with the run before.
+        edges = np.searchsorted(table["row"].to_numpy(), starts)
+        parts = [run_losses([None] * int(edges[0] if len(edges) else len(table)), answers[:0])]
+        for start, a, b in zip(starts, edges, [*edges[1:], len(table)], strict=True):
+            texts = table["text"][a:b].cast(pa.large_binary()).to_pylist()
+            parts.append(run_losses(texts, answers.filter(pc.equal(answers["start"], int(start)))))
+        n_words, n_pairs, background, target = (np.concatenate(x) for x in zip(*parts, strict=True))
+        mean = [pa.array(x / np.maximum(n_pairs, 1), pa.float64(), mask=n_pairs == 0) for x in (target, background)]
+        return pa.table({"doc_id": table["doc_id"], "n_words": n_words, "target_loss": mean[0], "background_loss": mean[1]})
+
+    return losses
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document against those labelled good and not toxic."""
     documents, since = read_table(spark, data_dir, "documents"), mark()
     good = read_table(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
-    scores = stage(score(documents, fit_models(documents, good)), "scores")
+    scores = stage(score(documents, good), "scores")
     release(spark, since, scores)
     return scores

@@ -211,18 +211,21 @@ def test_language_model_prefers_texts_like_the_target(spark):
     texts = [words(rng, 80, "abc" if i % 2 else "xyz") for i in range(100)]
     docs = frame(spark, [*texts, *ODD])
     target = spark.createDataFrame([(i,) for i in range(1, 60, 2)], "doc_id long")
-    rows = {r.doc_id: r for r in lm_scoring.score(docs, lm_scoring.fit_models(docs, target)).collect()}
+    rows = {r.doc_id: r for r in lm_scoring.score(docs, target).collect()}
     assert max(rows[i].score for i in range(61, 100, 2)) < min(rows[i].score for i in range(60, 100, 2))
     assert rows[100].score is None and rows[100].n_words == 0
 
 
-def test_language_model_counts_every_word_and_pair(spark):
+def test_language_model_counts_every_word_and_pair(spark, monkeypatch):
     rng = random.Random(7)
     # More different words than 2**16 and more pairs than 2**18, so tables of a fixed size would merge some.
     texts = [" ".join(f"w{rng.randrange(120_000)}" for _ in range(3000)) for _ in range(120)] + ODD
     docs, good = frame(spark, texts), set(range(0, 120, 3))
-    models = lm_scoring.fit_models(docs, spark.createDataFrame([(i,) for i in good], "doc_id long"))
-    rows = {r.doc_id: r for r in lm_scoring.score(docs, models).collect()}
+    # Small blocks and ranges, so that a text's words are answered by several ranges.
+    monkeypatch.setattr(lm_scoring, "BLOCK", 1 << 17)
+    monkeypatch.setattr(lm_scoring, "RANGE", 1 << 17)
+    target = spark.createDataFrame([(i,) for i in good], "doc_id long")
+    rows = {r.doc_id: r for r in lm_scoring.score(docs, target).collect()}
     split = [(t or "").encode().lower().split() for t in texts]
     counts = [Counter(), Counter()]
     for i, w in enumerate(split):
@@ -248,7 +251,7 @@ def test_empty_tables_and_clashing_columns(spark):
     assert substring_dedup.remove_repeats(none).count() == 0
     assert jaccard_join.similar_groups(none).count() == 0
     assert source_mixing.mix(none).count() == 0
-    assert lm_scoring.score(none, lm_scoring.fit_models(none, none)).count() == 0
+    assert lm_scoring.score(none, none).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_rules.judge(none, quality_rules.fit_rules(none, labels)).count() == 0
     assert quality_classifier.classify(none, labels).count() == 0
