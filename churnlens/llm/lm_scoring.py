@@ -1,7 +1,7 @@
 """Cross-entropy difference: how much better a model of good text predicts a document than one of all text.
 
 Both bigram models count every word and every pair of neighbouring words of
-the corpus, by 63-bit hash, without a limit on their number.  The hashes are cut
+the corpus, by hash, without a limit on their number.  The hashes are cut
 into ranges that grow in number with the corpus.  Documents are read in runs: a
 run sends each range its different words and pairs with their counts, once.  The
 range adds up what all runs sent and answers each with the totals of just its
@@ -21,24 +21,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import slots
-from churnlens.llm.text import binary_column, column, filter_batches, map_batches, read_table, shingle_hashes, word_hashes
+from churnlens.llm.text import binary_column, column, filter_batches, read_table, shingle_hashes, word_hashes
 from churnlens.operators.staging import mark, release, stage
 
 #: Bytes of text per block of documents, and per range of the hashes.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 RANGE = 1 << 21
-_ODD = np.uint64(1)
 _HALF = np.uint64(32)
 
 
-def keys_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all words (even) and of all pairs (odd) of some texts, and the text that each word is in.
+def lowest_bit(text_bytes: int) -> np.uint64:
+    """The lowest bit that keys of a corpus of this size use; the bits below stay zero and cost nothing to store.
+
+    Keys get longer by whole bytes as the corpus grows, so that one in 65,536 at most shares its hash with another."""
+    spare = 64 - 8 * min(8, max(6, -(-(text_bytes.bit_length() + 17) // 8)))
+    return np.uint64(1 << spare)
+
+
+def keys_of(texts: list[bytes | None], unit: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words and, with the bit ``unit`` set, of all pairs of some texts, and the text that each word is in.
 
     Pair i is of words i and i + 1; where these are in different texts, it means nothing.
     """
     found = [word_hashes(raw.lower().split()) if raw else np.zeros(0, np.uint64) for raw in texts]
-    flat = np.concatenate([np.zeros(0, np.uint64), *found])
-    return flat & ~_ODD, shingle_hashes(flat, 2) | _ODD, np.repeat(np.arange(len(found)), [len(x) for x in found])
+    flat, above = np.concatenate([np.zeros(0, np.uint64), *found]), ~(unit | (unit - np.uint64(1)))
+    return flat & above, shingle_hashes(flat, 2) & above | unit, np.repeat(np.arange(len(found)), [len(x) for x in found])
 
 
 def _cuts(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,22 +88,25 @@ def _in_blocks(documents: DataFrame) -> DataFrame:
                                               pa.array(np.arange(row, row + len(ends)), pa.int64())], names=[*batch.schema.names, "block", "row"])
             done, row = int(ends[-1]) if len(ends) else done, row + len(ends)
 
-    return documents.mapInArrow(number, "doc_id long, text string, block long, row long")
+    return documents.mapInArrow(number, "doc_id long, text string, good boolean, block long, row long")
 
 
-def _counted(texts: list[bytes | None], ranges: int) -> dict[str, pa.Array | np.ndarray]:
-    """How often each word and pair occurs in some texts, a row per range."""
-    words, pairs, owner = keys_of(texts)
-    keys, counts = np.unique(np.concatenate([words, pairs[owner[1:] == owner[:-1]]]), return_counts=True)
-    found, cuts = _cuts(keys, ranges)
-    return {"range": found, "keys": _pieces(keys, cuts, pack_keys), "counts": _pieces(counts, cuts)}
+def _marked(documents: DataFrame, target: DataFrame) -> DataFrame:
+    """Adds ``good``, whether doc_id is in ``target``; the texts of nearly all other documents aren't shuffled for it."""
+    ids = target.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    wanted = slots.present(ids.select(F.xxhash64("doc_id").alias("key")))
+    keyed = documents.withColumn("key", F.xxhash64("doc_id"))
+    likely, others = (filter_batches(keyed, lambda batch, is_in=is_in: wanted.has(column(batch, "key").to_numpy()) == is_in).drop("key")
+                      for is_in in (True, False))
+    found = likely.join(ids.withColumn("good", F.lit(True)), "doc_id", "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good"))
+    return found.unionByName(others.withColumn("good", F.lit(False)))
 
 
-def _ask(ranges: int):
-    """Counts run by run.  A block's rows may be read in several runs, which are told apart by their first row."""
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[bytes | None]]]:
+def _ask(ranges: int, unit: np.uint64):
+    """How often each word and pair occurs in a run, and in its good documents, a row per range.  A block's rows may be read in several runs, which are told apart by their first row."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[bytes | None], list[bool]]]:
         block = start = after = None
-        texts: list[bytes | None] = []
+        texts, good = [], []
         for batch in batches:
             blocks, rows = (column(batch, x).to_numpy() for x in ("block", "row"))
             cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(rows) != 1)) + 1
@@ -104,48 +114,45 @@ def _ask(ranges: int):
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 if (blocks[a], rows[a]) != (block, after):
                     if texts:
-                        yield block, start, texts
-                    block, start, texts = int(blocks[a]), int(rows[a]), []
+                        yield block, start, texts, good
+                    block, start, texts, good = int(blocks[a]), int(rows[a]), [], []
                 texts += binary_column(batch.slice(a, b - a), "text")
+                good += column(batch, "good")[a:b].to_pylist()
                 after = int(rows[b - 1]) + 1
         if texts:
-            yield block, start, texts
+            yield block, start, texts, good
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, start, texts in runs(batches):
-            out = _counted(texts, ranges)
-            size = len(out["range"])
-            yield pa.RecordBatch.from_pydict({"block": np.full(size, block, np.int64), "start": np.full(size, start, np.int64), **out})
+        for block, start, texts, good in runs(batches):
+            words, pairs, owner = keys_of(texts, unit)
+            inside = owner[1:] == owner[:-1]
+            keys, place = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)
+            chosen = np.array(good, bool)[np.concatenate([owner, owner[1:][inside]])]
+            found, cuts = _cuts(keys, ranges)
+            yield pa.RecordBatch.from_pydict({
+                "block": np.full(len(found), block, np.int64), "start": np.full(len(found), start, np.int64), "range": found,
+                "keys": _pieces(keys, cuts, pack_keys), "background": _pieces(np.bincount(place, minlength=len(keys)), cuts),
+                "target": _pieces(np.bincount(place[chosen], minlength=len(keys)), cuts)})
 
     return ask
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Adds up a range.  Each run gets both totals of every key that it sent; a row without block has the range's sums.
-
-    What comes without a block is counted in the target."""
-    keys, counts = ([form(x) for x in table[name].to_pylist()] for name, form in (("keys", unpack_keys), ("counts", unpack)))
-    lengths, runs = [len(x) for x in keys], table["block"].is_valid().to_numpy()
-    known, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts, of_run, word = np.concatenate(counts), np.repeat(runs, lengths), known & _ODD == 0
-    sums = [np.bincount(place[x], counts[x], len(known)).astype(np.int64) for x in (of_run, ~of_run)]
-    parts = [x for x, run in zip(np.split(place, np.cumsum(lengths)[:-1]), runs, strict=True) if run]
-    asked = table.filter(pa.array(runs))
-    nothing = [None] * len(parts)
-    return pa.table({
-        "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "start": pa.array([*asked["start"].to_pylist(), None], pa.int64()),
-        "range": pa.array([table["range"][0].as_py()] * (len(parts) + 1), pa.int64()),
-        **{name: pa.array([*(pack(x[part]) for part in parts), None], pa.binary()) for name, x in zip(("background", "target"), sums, strict=True)},
-        **{name: pa.array([*nothing, int(x)], pa.int64()) for name, x in
-           (("words", word.sum()), ("in_background", sums[0][word].sum()), ("in_target", sums[1][word].sum()))}})
-
-
-def _among(documents: DataFrame, target: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``target``; texts of nearly all others aren't shuffled."""
-    ids = target.select(F.col("doc_id").cast("long")).distinct()
-    wanted = slots.present(ids.select(F.xxhash64("doc_id").alias("key")))
-    likely = filter_batches(documents.withColumn("key", F.xxhash64("doc_id")), lambda batch: wanted.has(column(batch, "key").to_numpy()))
-    return likely.join(ids, "doc_id", "left_semi")
+def _answer(unit: np.uint64):
+    """Adds up a range.  Each run gets both totals of every key that it sent; a row without block has the range's sums."""
+    def answer(table: pa.Table) -> pa.Table:
+        keys = [unpack_keys(x) for x in table["keys"].to_pylist()]
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        known, place = np.unique(np.concatenate(keys), return_inverse=True)
+        word, totals, sums = known & unit == 0, {}, {"words": None}
+        for name in ("background", "target"):
+            total = np.bincount(place, np.concatenate([unpack(x) for x in table[name].to_pylist()]), len(known)).astype(np.int64)
+            totals[name] = pa.array([*map(pack, np.split(total[place], ends)), None], pa.binary())
+            sums[f"in_{name}"] = total[word].sum()
+        sums["words"] = word.sum()
+        return pa.table({**{x: pa.array([*table[x].to_pylist(), None], pa.int64()) for x in ("block", "start", "range")}, **totals,
+                         **{x: pa.array([None] * len(keys) + [int(n)], pa.int64()) for x, n in sums.items()}})
+
+    return answer
 
 
 def score(documents: DataFrame, target: DataFrame, prior: float = 100.0) -> DataFrame:
@@ -160,24 +167,23 @@ def score(documents: DataFrame, target: DataFrame, prior: float = 100.0) -> Data
     included, have null losses.  Each input row gives one row.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    ranges = 1 + int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE
-    schema = "range long, keys binary, counts binary"
-    good = stage(map_batches(_among(documents, target), lambda batch: _counted(binary_column(batch, "text"), ranges), schema), "target_counts")
-    blocks = stage(_in_blocks(documents), "text_blocks")
-    asked = blocks.mapInArrow(_ask(ranges), f"block long, start long, {schema}")
-    totals = stage(asked.unionByName(good, allowMissingColumns=True).groupBy("range").applyInArrow(
-        _answer, "block long, start long, range long, background binary, target binary, words long, in_background long, in_target long"), "run_totals")
+    size = int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    unit = lowest_bit(size)
+    blocks = stage(_in_blocks(_marked(documents, target)), "text_blocks")
+    asked = blocks.mapInArrow(_ask(1 + size // RANGE, unit), "block long, start long, range long, keys binary, background binary, target binary")
+    totals = stage(asked.groupBy("range").applyInArrow(
+        _answer(unit), "block long, start long, range long, background binary, target binary, words long, in_background long, in_target long"), "run_totals")
     words, *sums = (x or 0 for x in totals.agg(F.sum("words"), F.sum("in_background"), F.sum("in_target")).first())
     answers = totals.where("block is not null").select("block", "start", "range", "background", "target")
-    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(_losses(sums, words + 1, prior), "doc_id long, n_words long, target_loss double, background_loss double")
+    return (blocks.drop("good").groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(_losses(sums, words + 1, prior, unit), "doc_id long, n_words long, target_loss double, background_loss double")
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
-def _losses(totals: list[int], size: int, prior: float):
+def _losses(totals: list[int], size: int, prior: float, unit: np.uint64):
     """Scores a block, run by run as its keys were sent."""
     def run_losses(texts: list[bytes | None], answers: pa.Table) -> list[np.ndarray]:
-        words, pairs, owner = keys_of(texts)
+        words, pairs, owner = keys_of(texts, unit)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         place, base, out = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)[1], None, []
         for name, total in zip(("background", "target"), totals, strict=True):

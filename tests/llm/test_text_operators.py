@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -307,3 +308,20 @@ def test_large_group_of_near_copies_writes_no_more_links_than_members(spark):
                 root = [new if r == old else r for r in root]
     assert found == dict(enumerate(root))
     assert len(set(root)) > 5
+
+
+def test_blocks_read_in_several_runs_are_told_apart(spark):
+    texts = [b"a b", b"b c", None, b"a a b"]
+    rows = pa.table({"text": pa.array(texts, pa.binary()).cast(pa.string()), "good": [True, False, False, True], "block": [0, 0, 0, 0], "row": [0, 1, 2, 3]})
+    # The last two rows are read first, then the first two.
+    parts = [rows.slice(2).to_batches()[0], rows.slice(0, 2).to_batches()[0]]
+    unit = lm_scoring.lowest_bit(0)
+    sent = pa.Table.from_batches(lm_scoring._ask(1, unit)(iter(parts)))
+    assert sent["start"].to_pylist() == [2, 0]
+    totals = lm_scoring._answer(unit)(sent).to_pydict()
+    assert (totals["words"][-1], totals["in_background"][-1], totals["in_target"][-1]) == (3, 7, 5)
+    whole = pa.Table.from_batches(lm_scoring._ask(1, unit)(iter(rows.to_batches())))
+    table = rows.append_column("doc_id", pa.array(range(4))).drop_columns(["good"])
+    found = [lm_scoring._losses([7, 5], 4, 100.0, unit)(table, pa.Table.from_pydict(lm_scoring._answer(unit)(x).slice(0, len(x)).to_pydict()))
+             for x in (sent, whole)]
+    assert found[0].equals(found[1]) and found[0]["n_words"].to_pylist() == [2, 2, 0, 3]
