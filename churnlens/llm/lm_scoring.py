@@ -159,7 +159,8 @@ def score(documents: DataFrame, target: DataFrame, prior: float = 100.0) -> Data
     """Scores every whole text; returns doc_id, n_words, target_loss, background_loss and score.
 
     The background model counts all documents, the target model those whose
-    doc_id is in ``target``.  A loss is the mean negative log probability of the
+    doc_id is in ``target``, except that it never counts the text that it scores:
+    otherwise those documents would look better than equal ones outside.  A loss is the mean negative log probability of the
     words after the first.  Pair counts are smoothed by word probabilities, and the
     target's words by the background's, so what the target lacks is less likely
     there.  ``score`` is the target's loss less the background's: the lower, the
@@ -175,34 +176,46 @@ def score(documents: DataFrame, target: DataFrame, prior: float = 100.0) -> Data
         _answer(unit), "block long, start long, range long, background binary, target binary, words long, in_background long, in_target long"), "run_totals")
     words, *sums = (x or 0 for x in totals.agg(F.sum("words"), F.sum("in_background"), F.sum("in_target")).first())
     answers = totals.where("block is not null").select("block", "start", "range", "background", "target")
-    return (blocks.drop("good").groupBy("block").cogroup(answers.groupBy("block"))
+    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(_losses(sums, words + 1, prior, unit), "doc_id long, n_words long, target_loss double, background_loss double")
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
 def _losses(totals: list[int], size: int, prior: float, unit: np.uint64):
     """Scores a block, run by run as its keys were sent."""
-    def run_losses(texts: list[bytes | None], answers: pa.Table) -> list[np.ndarray]:
+    def own_counts(place: np.ndarray, owner: np.ndarray, good: np.ndarray) -> np.ndarray:
+        """How often each key occurs in its own text, for the texts that the target counted."""
+        own, chosen = np.zeros(len(place), np.int64), good[owner]
+        _, same, times = np.unique(owner[chosen] * len(place) + place[chosen], return_inverse=True, return_counts=True)
+        own[chosen] = times[same]
+        return own
+
+    def run_losses(texts: list[bytes | None], good: np.ndarray, answers: pa.Table) -> list[np.ndarray]:
         words, pairs, owner = keys_of(texts, unit)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         place, base, out = np.unique(np.concatenate([words, pairs[inside]]), return_inverse=True)[1], None, []
+        n_words = np.bincount(owner, minlength=len(texts))
         for name, total in zip(("background", "target"), totals, strict=True):
             found = np.concatenate([np.zeros(0, np.int64), *map(unpack, answers[name].to_pylist())])[place]
+            if name == "target":
+                found = found - own_counts(place, np.concatenate([owner, owner[inside]]), good)
+                total = (total - n_words * good)[owner[inside]]
             single = (found[inside + 1] + (1 if base is None else size * base)) / (total + size)
             base = single if base is None else base
             loss = -np.log((found[len(words) :] + prior * single) / (found[inside] + prior))
             out.append(np.bincount(owner[inside], loss, len(texts)))
-        return [np.bincount(owner, minlength=len(texts)), np.bincount(owner[inside], minlength=len(texts)), *out]
+        return [n_words, np.bincount(owner[inside], minlength=len(texts)), *out]
 
     def losses(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, answers = table.sort_by("row"), answers.sort_by([("start", "ascending"), ("range", "ascending")])
         starts = np.unique(answers["start"].to_numpy())
         # A run without words got no answer; its rows go with the run before.
-        edges = np.searchsorted(table["row"].to_numpy(), starts)
-        parts = [run_losses([None] * int(edges[0] if len(edges) else len(table)), answers[:0])]
+        edges, good = np.searchsorted(table["row"].to_numpy(), starts), np.array(table["good"].to_pylist(), bool)
+        first = int(edges[0]) if len(edges) else len(table)
+        parts = [run_losses([None] * first, good[:first], answers[:0])]
         for start, a, b in zip(starts, edges, [*edges[1:], len(table)], strict=True):
             texts = table["text"][a:b].cast(pa.large_binary()).to_pylist()
-            parts.append(run_losses(texts, answers.filter(pc.equal(answers["start"], int(start)))))
+            parts.append(run_losses(texts, good[a:b], answers.filter(pc.equal(answers["start"], int(start)))))
         n_words, n_pairs, background, target = (np.concatenate(x) for x in zip(*parts, strict=True))
         mean = [pa.array(x / np.maximum(n_pairs, 1), pa.float64(), mask=n_pairs == 0) for x in (target, background)]
         return pa.table({"doc_id": table["doc_id"], "n_words": n_words, "target_loss": mean[0], "background_loss": mean[1]})

@@ -238,10 +238,14 @@ def test_language_model_counts_every_word_and_pair(spark, monkeypatch):
     assert len(rows) == len(texts) and size > 1 << 16 and len(counts[0]) > 1 << 18
     for i, w in enumerate(split):
         sums = [0.0, 0.0]
+        # A text that the target counted is scored as if it had not.
+        own = Counter(w) + Counter(zip(w, w[1:])) if i in good else Counter()
+        others = totals[1] - len(w) * (i in good)
         for a, b in zip(w, w[1:]):
             base = (counts[0][b] + 1) / (totals[0] + size)
-            for k, single in enumerate((base, (counts[1][b] + size * base) / (totals[1] + size))):
-                sums[k] -= math.log((counts[k][a, b] + 100 * single) / (counts[k][a] + 100))
+            for k, single in enumerate((base, (counts[1][b] - own[b] + size * base) / (others + size))):
+                less = own if k else Counter()
+                sums[k] -= math.log((counts[k][a, b] - less[a, b] + 100 * single) / (counts[k][a] - less[a] + 100))
         expected = [x / (len(w) - 1) for x in sums] if len(w) > 1 else [None, None]
         assert rows[i].n_words == len(w)
         assert [rows[i].background_loss, rows[i].target_loss] == (pytest.approx(expected) if len(w) > 1 else expected)
@@ -321,7 +325,15 @@ def test_blocks_read_in_several_runs_are_told_apart(spark):
     totals = lm_scoring._answer(unit)(sent).to_pydict()
     assert (totals["words"][-1], totals["in_background"][-1], totals["in_target"][-1]) == (3, 7, 5)
     whole = pa.Table.from_batches(lm_scoring._ask(1, unit)(iter(rows.to_batches())))
-    table = rows.append_column("doc_id", pa.array(range(4))).drop_columns(["good"])
+    table = rows.append_column("doc_id", pa.array(range(4)))
     found = [lm_scoring._losses([7, 5], 4, 100.0, unit)(table, pa.Table.from_pydict(lm_scoring._answer(unit)(x).slice(0, len(x)).to_pydict()))
              for x in (sent, whole)]
     assert found[0].equals(found[1]) and found[0]["n_words"].to_pylist() == [2, 2, 0, 3]
+
+
+def test_target_documents_score_like_their_equals(spark):
+    rng = random.Random(11)
+    docs = frame(spark, [words(rng, 60) for _ in range(200)])
+    rows = lm_scoring.score(docs, docs.where("doc_id % 2 = 0").select("doc_id")).collect()
+    inside, outside = (np.mean([r.score for r in rows if r.doc_id % 2 == x]) for x in (0, 1))
+    assert abs(inside - outside) < 0.02
