@@ -34,12 +34,13 @@ CLEAN_TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "txn_date", "amoun
 def dedup_keep_first(df: DataFrame, keys: list[str], order_by: list[Column | str]) -> DataFrame:
     """Keep the first row per key in the given order.
 
-    Planned as a rank-limited window: Spark keeps only the first row per key
-    inside each map partition before the shuffle (WindowGroupLimit), so
-    re-sent copies never cross the network twice.
+    Rows are dealt out by key before they are sorted.  Left to itself, Spark
+    also sorts them where they are read, to drop later copies there: a sort of
+    whole input splits, which spill once the input is large.
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
-    return (df.withColumn("_rn", F.row_number().over(w))
+    return (df.repartition(*keys)
+              .withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") == 1)
               .drop("_rn"))
 
