@@ -70,3 +70,16 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def count_where(df: DataFrame, predicate: Column, alias: str = "n_rows") -> DataFrame:
     """One row: how many rows meet ``predicate`` (null counts as not met)."""
     return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).cast("long").alias(alias))
+
+
+# Rows that one task compares when it looks for distinct ones, at some 250 bytes of memory each.
+DISTINCT_ROWS_PER_TASK = 500_000
+
+
+def distinct_rows(df: DataFrame, n_rows: int) -> DataFrame:
+    """The distinct rows of ``df``, which has about ``n_rows``.
+
+    Rows are dealt out by value before they are compared, over as many tasks as
+    they need.  A plain distinct also compares them where they are read, and so
+    keeps most values of a whole input split in memory if few of them repeat."""
+    return df.repartition(n_rows // DISTINCT_ROWS_PER_TASK + 1, *df.columns).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions import expressions as X
-from churnlens.functions.stats import attach, iqr_fences
+from churnlens.functions.stats import attach, distinct_rows, iqr_fences
 from churnlens.operators.staging import stage
 
 # Validity bounds of the age check (inclusive); narrower cleaning bounds live in cleaning.
@@ -173,24 +173,35 @@ def schema_conformance(df: DataFrame, table_name: str,
     return counts.select(F.inline(F.array(*structs)))
 
 
+# Columns with about this many distinct values at most are counted together, in the pass that reads them.
+FEW_VALUES = 50_000
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per column of each table: rows, missing values (NaN counts as missing)
-    and exact distinct present values (text compared exactly)."""
+    and exact distinct present values (text compared exactly).
+
+    A first pass counts rows and missing values and estimates how many values
+    are distinct; the estimate only tells how to count them."""
     parts = []
     for t_idx, (name, df) in enumerate(tables.items()):
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in df.columns:
-            miss = _null_flag(df, c)
-            aggs.append(F.count_if(miss).alias(f"_null_{c}"))
-            present = F.when(~miss, F.col(c))
-            aggs.append(F.count_distinct(present).alias(f"_dist_{c}"))
-        row = df.agg(*aggs)
-        parts.append(row.select(F.inline(F.array(*[
-            F.struct(F.lit(t_idx * 1000 + i).alias("_pos"), F.lit(name).alias("table_name"),
-                     F.lit(c).alias("column_name"), F.col("_rows").alias("n_rows"),
-                     F.col(f"_null_{c}").cast("long").alias("n_null"),
-                     F.col(f"_dist_{c}").cast("long").alias("n_distinct"))
-            for i, c in enumerate(df.columns)]))))
+        present = {c: F.when(~_null_flag(df, c), F.col(c)) for c in df.columns}
+        found = df.agg(F.count(F.lit(1)), *(f(x) for x in present.values() for f in (F.count, F.approx_count_distinct))).first()
+        n_rows, n_present, about = found[0], dict(zip(df.columns, found[1::2])), dict(zip(df.columns, found[2::2]))
+
+        def line(i: int, c: str, n_distinct: Column) -> Column:
+            return F.struct(F.lit(t_idx * 1000 + i).alias("_pos"), F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                            F.lit(n_rows).cast("long").alias("n_rows"), F.lit(n_rows - n_present[c]).cast("long").alias("n_null"),
+                            n_distinct.cast("long").alias("n_distinct"))
+
+        few = [(i, c) for i, c in enumerate(df.columns) if about[c] <= FEW_VALUES]
+        if few:
+            counts = df.agg(*(F.count_distinct(present[c]).alias(c) for _, c in few))
+            parts.append(counts.select(F.inline(F.array(*(line(i, c, F.col(c)) for i, c in few)))))
+        for i, c in enumerate(df.columns):
+            if about[c] > FEW_VALUES:
+                values = distinct_rows(df.select(present[c].alias("v")).where("v is not null"), n_present[c])
+                parts.append(values.agg(F.count(F.lit(1)).alias("n")).select(F.inline(F.array(line(i, c, F.col("n"))))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

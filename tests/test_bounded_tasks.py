@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import fixtures
-from churnlens.operators import cleaning
+from churnlens.operators import cleaning, quality
 
 
 def plan_of(df) -> str:
@@ -18,3 +18,13 @@ def where_read(df) -> str:
 def test_first_copies_are_sorted_after_the_shuffle_only(spark):
     steps = where_read(cleaning.first_copies(fixtures.transactions(spark)))
     assert "Sort" not in steps and "WindowGroupLimit" not in steps
+
+
+def test_column_profile_counts_many_values_column_by_column(spark, monkeypatch):
+    tables = {"transactions_raw": fixtures.transactions(spark)}
+    together = quality.column_profile(tables).collect()
+    monkeypatch.setattr(quality, "FEW_VALUES", 5)
+    apart = quality.column_profile(tables)
+    assert plan_of(apart).count("REPARTITION_BY_NUM") >= 4
+    assert apart.collect() == together
+    assert {r.column_name: (r.n_null, r.n_distinct) for r in together}["amount"] == (3, 11)
