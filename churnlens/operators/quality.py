@@ -54,7 +54,8 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Surplus rows per key (a key seen three times counts 2); null keys are
     equal to each other."""
-    return df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).cast("long").alias("n_rows"))
+    n_rows = df.count()
+    return distinct_rows(df.select(*keys), n_rows).agg((F.lit(n_rows) - F.count(F.lit(1))).cast("long").alias("n_rows"))
 
 
 def iqr_outliers(df: DataFrame, c: str, k: float = OUTLIER_K) -> DataFrame:
@@ -100,8 +101,9 @@ def quality_issues(customers: DataFrame, transactions: DataFrame,
     v = X.nan_to_null("amount")
     txn_specs = [("NULLS", transactions_name, c, F.count_if(_null_flag(transactions, c)))
                  for c in transactions.columns]
-    dup = ("DUPLICATE", transactions_name, "transaction_id",
-           F.count(F.lit(1)) - F.count_distinct(F.struct("transaction_id")))
+    # Counted apart from the other checks: only this one needs rows of the same key together.
+    dup = ("DUPLICATE", transactions_name, "transaction_id", None)
+    surplus = duplicate_keys(transactions, ["transaction_id"]).toDF(f"_m{len(cust_specs + txn_specs)}")
     out = ("OUTLIERS", transactions_name, "amount",
            F.count_if((v < F.col("lower")) | (v > F.col("upper"))))
     neg = ("NEGATIVE", transactions_name, "amount", F.count_if(F.col("amount") < 0))
@@ -110,8 +112,8 @@ def quality_issues(customers: DataFrame, transactions: DataFrame,
     cust_row = customers.agg(*[e.cast("long").alias(f"_m{i}") for i, (_, tbl, _, e) in enumerate(order)
                                if tbl == customers_name])
     txn_row = txn.agg(*[e.cast("long").alias(f"_m{i}") for i, (_, tbl, _, e) in enumerate(order)
-                        if tbl == transactions_name])
-    row = cust_row.crossJoin(txn_row)
+                        if tbl == transactions_name and e is not None])
+    row = cust_row.crossJoin(txn_row).crossJoin(surplus)
     long = row.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("_pos"), F.lit(check).alias("check_name"),
                  F.lit(tbl).alias("table_name"), F.lit(col).alias("column_name"),

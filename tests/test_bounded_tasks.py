@@ -20,6 +20,12 @@ def test_first_copies_are_sorted_after_the_shuffle_only(spark):
     assert "Sort" not in steps and "WindowGroupLimit" not in steps
 
 
+def test_repeated_keys_are_compared_after_the_shuffle_only(spark):
+    surplus = quality.duplicate_keys(fixtures.transactions(spark), ["transaction_id"])
+    assert "HashAggregate" not in where_read(surplus)
+    assert surplus.first().n_rows == 3
+
+
 def test_column_profile_counts_many_values_column_by_column(spark, monkeypatch):
     tables = {"transactions_raw": fixtures.transactions(spark)}
     together = quality.column_profile(tables).collect()
