@@ -19,12 +19,19 @@ DAYS = 90
 LEARN_UNTIL = "2023-07-01"
 
 
+def _month_after(day: Column) -> Column:
+    """The first day of a month that comes next after ``day``."""
+    return F.add_months(F.trunc(day, "month"), 1)
+
+
 def training_set(customers: DataFrame, transactions: DataFrame, updates: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Active accounts on the first of each month, as known then, and whether they left within 90 days.
 
     ``transactions`` has ``ingested_at`` beside the clean columns.  Every record is
     reduced to one row per account and snapshot that first knows it; what held
-    before is carried forward over an account's few snapshots."""
+    before is carried forward over an account's few snapshots.  A payment counts
+    from the snapshot that first knows it and stops with the one that no longer
+    looks back on it, so it takes two rows, not one for each snapshot between."""
     days = F.array(*(F.lit(s).cast("date") for s in SNAPSHOTS))
 
     def snapshots(condition) -> Column:
@@ -37,21 +44,30 @@ def training_set(customers: DataFrame, transactions: DataFrame, updates: DataFra
         return df.select("customer_id", snapshot.alias("snapshot"), *(x.alias(c) for c, x in values.items())).where("snapshot is not null")
 
     ends = cancellations.select("customer_id", X.parse_date("ended_on").alias("day"))
-    recent = snapshots(lambda s: (s > F.col("txn_date")) & (s > F.col("ingested_at")) & (s <= F.date_add("txn_date", DAYS)))
     leaving = snapshots(lambda s: F.col("day").between(s, F.date_add(s, DAYS - 1)))
     records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
-        known(transactions, F.explode(recent), n=F.lit(1), k=X.thousandths("amount")),
-        known(transactions, first_after("txn_date", "ingested_at"), paid=F.col("txn_date")),
         known(ends, first_after("day"), ended=F.col("day")),
         known(ends, F.explode(leaving), leaves=F.lit(1)),
         known(ends, days[0], ever_ended=F.lit(1)),
         known(updates.where("plan is not null"), first_after("updated_at"), corrected=F.struct("updated_at", "update_id", "plan")),
-    ]).groupBy("customer_id", "snapshot").agg(F.sum("n").alias("n"), F.sum("k").alias("k"), *(
-        F.max(c).alias(c) for c in ("paid", "ended", "leaves", "ever_ended", "corrected")))
+    ]).groupBy("customer_id", "snapshot").agg(*(F.max(c).alias(c) for c in ("ended", "leaves", "ever_ended", "corrected")))
+
+    k, first = X.thousandths("amount"), F.greatest(days[0], _month_after(F.greatest("txn_date", F.to_date("ingested_at"))))
+    stops = F.greatest("first", _month_after(F.date_add("txn_date", DAYS)))
+    payments = (transactions.where("txn_date is not null and ingested_at is not null")
+                .select("customer_id", "txn_date", k.alias("k"), first.alias("first"))
+                .select("customer_id", F.inline(F.array(
+                    F.struct(F.col("first").alias("snapshot"), F.lit(1).alias("n"), F.col("k").alias("k"), F.col("txn_date").alias("paid")),
+                    F.struct(stops.alias("snapshot"), F.lit(-1).alias("n"), (-F.col("k")).alias("k"), F.lit(None).cast("date").alias("paid")))))
+                .where(F.col("snapshot") <= days[len(SNAPSHOTS) - 1])
+                .groupBy("customer_id", "snapshot").agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.max("paid").alias("paid")))
 
-    so_far = Window.partitionBy("customer_id").orderBy("snapshot")
-    carried = (customers.withColumn("snapshot", F.explode(days)).join(records, ["customer_id", "snapshot"], "left")
-               .withColumns({c: F.max(c).over(so_far) for c in ("paid", "ended", "ever_ended", "corrected")}))
+    # Each delivered account row is carried by itself, so that one delivered twice counts no payment twice.
+    so_far = Window.partitionBy("_row").orderBy("snapshot")
+    carried = (customers.withColumn("_row", F.monotonically_increasing_id()).withColumn("snapshot", F.explode(days))
+               .join(payments, ["customer_id", "snapshot"], "left").join(records, ["customer_id", "snapshot"], "left")
+               .withColumns({c: F.max(c).over(so_far) for c in ("paid", "ended", "ever_ended", "corrected")})
+               .withColumns({c: F.sum(c).over(so_far) for c in ("n", "k")}))
     active = F.col("ended").isNull() | F.coalesce(F.col("paid") > F.col("ended"), F.lit(False))
     unknown_end = (F.col("is_churned") == 1) & F.col("ever_ended").isNull()
     return (carried.where((F.col("signup_date") < F.col("snapshot")) & active & ~unknown_end)

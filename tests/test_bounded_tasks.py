@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import fixtures
 from churnlens.operators import cleaning, quality
+from churnlens.plans import forecast
 
 
 def plan_of(df) -> str:
@@ -34,3 +37,18 @@ def test_column_profile_counts_many_values_column_by_column(spark, monkeypatch):
     assert plan_of(apart).count("REPARTITION_BY_NUM") >= 4
     assert apart.collect() == together
     assert {r.column_name: (r.n_null, r.n_distinct) for r in together}["amount"] == (3, 11)
+
+
+def test_a_payment_takes_two_rows_of_the_training_set(spark):
+    """Payments made up for the test: one in time, one that arrives when no snapshot looks back on it any more."""
+    account = ("A", date(2022, 1, 1), "Pro", 0)
+    customers = spark.createDataFrame([account, account], "customer_id string, signup_date date, plan string, is_churned int")
+    paid = spark.createDataFrame([("A", date(2022, 5, 1), 10.0, datetime(2022, 5, 1, 9)), ("A", date(2022, 5, 2), 5.0, datetime(2022, 12, 5, 9))],
+                                 "customer_id string, txn_date date, amount double, ingested_at timestamp_ntz")
+    none = spark.createDataFrame([], "customer_id string, ended_on string")
+    examples = forecast.training_set(customers, paid, fixtures.updates(spark), none)
+    assert not any("txn_date" in line and "lambdafunction" in line for line in plan_of(examples).splitlines())
+    got = [(str(r.snapshot)[:7], r.payments_90d, r.spend_90d, r.days_since_payment) for r in examples.orderBy("snapshot").collect()]
+    assert len(got) == 2 * len(forecast.SNAPSHOTS) and got[::2] == got[1::2], "an account delivered twice has each row twice"
+    assert got[2:10:2] == [("2022-05", 0, 0.0, None), ("2022-06", 1, 10.0, 31), ("2022-07", 1, 10.0, 61), ("2022-08", 0, 0.0, 92)]
+    assert got[18] == ("2023-01", 0, 0.0, 244)
