@@ -49,9 +49,11 @@ def churn_rate(customers: DataFrame, by: str, count_name: str = "customers") ->
 def customer_transactions(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each clean payment with its clean account's attributes (inner join).
 
-    Row-level, so it cannot be pre-aggregated.  Where one account makes a large
-    share of all payments, adaptive execution splits its part of the join."""
-    acc = customers.select("customer_id", "plan", "city", "age_group", "is_churned")
+    Row-level, so it cannot be pre-aggregated.  Each task keeps its accounts in
+    memory and lets payments pass by: one account may make a large share of all
+    payments, which a merge join would first sort in one task.  Adaptive
+    execution splits that account's part of the join once it is large."""
+    acc = customers.select("customer_id", "plan", "city", "age_group", "is_churned").hint("shuffle_hash")
     return (transactions.join(acc, "customer_id")
             .select("transaction_id", "customer_id", "txn_date", "amount", "product_type",
                     "channel", "txn_month", "plan", "city", "age_group", "is_churned"))

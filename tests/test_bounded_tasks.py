@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import fixtures
 from churnlens.operators import cleaning, quality
-from churnlens.plans import forecast
+from churnlens.plans import analytics, forecast
 
 
 def plan_of(df) -> str:
@@ -39,6 +39,12 @@ def test_column_profile_counts_many_values_column_by_column(spark, monkeypatch):
     assert {r.column_name: (r.n_null, r.n_distinct) for r in together}["amount"] == (3, 11)
 
 
+def test_payments_meet_accounts_without_being_sorted(spark):
+    clean = cleaning.clean_customers(fixtures.customers(spark)), cleaning.clean_transactions(fixtures.transactions(spark))
+    steps = plan_of(analytics.customer_transactions(*clean))
+    assert "ShuffledHashJoin" in steps and "SortMergeJoin" not in steps
+
+
 def test_a_payment_takes_two_rows_of_the_training_set(spark):
     """Payments made up for the test: one in time, one that arrives when no snapshot looks back on it any more."""
     account = ("A", date(2022, 1, 1), "Pro", 0)
