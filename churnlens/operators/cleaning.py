@@ -25,13 +25,15 @@ FENCE_K = 3.0
 # Defaults filled into missing categorical fields.
 CUSTOMER_DEFAULTS = {"gender": "Other", "city": "Unknown", "plan": "Free"}
 TRANSACTION_DEFAULTS = {"product_type": "Unknown"}
+# Payments that one task sorts to find first copies, at some 200 bytes of memory each.
+SORTED_ROWS_PER_TASK = 500_000
 CLEAN_TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "txn_date", "amount", "product_type",
                              "channel", "txn_month", "txn_quarter"]
 
 
 # ---------------------------------------------------------------- generic steps
 
-def dedup_keep_first(df: DataFrame, keys: list[str], order_by: list[Column | str]) -> DataFrame:
+def dedup_keep_first(df: DataFrame, keys: list[str], order_by: list[Column | str], tasks: int | None = None) -> DataFrame:
     """Keep the first row per key in the given order.
 
     Rows are dealt out by key before they are sorted.  Left to itself, Spark
@@ -39,7 +41,7 @@ def dedup_keep_first(df: DataFrame, keys: list[str], order_by: list[Column | str
     whole input splits, which spill once the input is large.
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
-    return (df.repartition(*keys)
+    return (df.repartition(*([tasks] if tasks else []), *keys)
               .withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") == 1)
               .drop("_rn"))
@@ -121,7 +123,8 @@ def first_copies(raw: DataFrame) -> DataFrame:
     """The first-arrived copy (lowest ingest_seq) of each transaction_id,
     all columns verbatim.  Rows sharing an ingest_seq are identical, so the
     choice is determined whatever the file order or partitioning."""
-    return dedup_keep_first(raw, ["transaction_id"], ["ingest_seq"])
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // SORTED_ROWS_PER_TASK + 1)
+    return dedup_keep_first(raw, ["transaction_id"], ["ingest_seq"], tasks)
 
 
 def fenced_first_copies(raw: DataFrame, k: float = FENCE_K, exact: bool = True) -> DataFrame:

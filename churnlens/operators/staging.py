@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +39,21 @@ def _staged() -> list[tuple[str | None, DataFrame | Broadcast]]:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Has Spark delete the shuffle files of queries made and run inside as
-    soon as each ends.  By default they stay until the driver collects
-    garbage, so a job of many steps fills the disks."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Gives a session setting another value for what runs inside."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(key, before)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Has Spark delete the shuffle files of queries made and run inside as
+    soon as each ends.  By default they stay until the driver collects
+    garbage, so a job of many steps fills the disks."""
+    return setting(spark, _FREE_SHUFFLES, "true")
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

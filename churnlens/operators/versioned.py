@@ -15,10 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnlens.operators.staging import setting
 from churnlens.sources.files import hadoop_fs
 
 # Begins with an underscore, so Spark takes it for no data file.
 MARKER = "_version="
+# Files that a task writes at once; rows of further partitions are sorted.
+OPEN_FILES = "50"
 
 
 class Version(NamedTuple):
@@ -53,7 +56,9 @@ class VersionedTable:
             # As many files as the rows of a partition need, however many tasks there are.
             df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(folder)
+        # A task keeps a file open for each of its few partitions; otherwise it would sort all its rows first.
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+            (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(folder)
         number = number if number is not None else last.number + 1 if last else 0
         marker, fs = hadoop_fs(self.spark, f"{folder}/{MARKER}{number}={made_from}")
         fs.create(marker).close()

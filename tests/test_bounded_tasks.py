@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pyarrow as pa
+from pyspark import TaskContext
+
 import fixtures
-from churnlens.operators import cleaning, quality
+from churnlens.operators import cleaning, quality, versioned
 from churnlens.plans import analytics, forecast
 
 
@@ -58,3 +61,27 @@ def test_a_payment_takes_two_rows_of_the_training_set(spark):
     assert len(got) == 2 * len(forecast.SNAPSHOTS) and got[::2] == got[1::2], "an account delivered twice has each row twice"
     assert got[2:10:2] == [("2022-05", 0, 0.0, None), ("2022-06", 1, 10.0, 31), ("2022-07", 1, 10.0, 61), ("2022-08", 0, 0.0, 92)]
     assert got[18] == ("2023-01", 0, 0.0, 244)
+
+
+def test_more_payments_are_sorted_by_more_tasks(spark, monkeypatch):
+    raw = fixtures.transactions(spark)
+    expected = sorted(r.ingest_seq for r in cleaning.first_copies(raw).collect())
+    monkeypatch.setattr(cleaning, "SORTED_ROWS_PER_TASK", 1)
+    first = cleaning.first_copies(raw)
+    assert first.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, raw.count() + 1)
+    assert sorted(r.ingest_seq for r in first.collect()) == expected
+
+
+def test_a_partitioned_table_is_written_without_a_sort(spark, tmp_path, monkeypatch):
+    """A task has several files open, and only the rows of yet further partitions are sorted."""
+    def files(batches):
+        for batch in batches:
+            n = TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters")
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([n] * batch.num_rows, pa.string())], ["id", "part", "files"])
+
+    monkeypatch.setattr(versioned, "OPEN_FILES", "2")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(100).selectExpr("id", "id % 7 as part").mapInArrow(files, "id long, part long, files string")
+    stored = versioned.VersionedTable(spark, str(tmp_path / "table"), rows.schema, ("part",)).write(rows)
+    assert sorted(map(tuple, stored.collect())) == [(i, i % 7, "2") for i in range(100)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
