@@ -20,6 +20,9 @@ from churnlens.operators.staging import stage
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
+#: Bytes of rows that Spark sends to a Python worker at once, about.
+BATCH_BYTES = 8 << 20
+_MOST_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +76,16 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Limits Arrow batches by size, unless the session has a limit of its own.
+
+    Left to itself, Spark sends 10,000 rows at once.  Texts make that tens of
+    megabytes, held several times over by each task and its workers.
+    """
+    if spark.conf.get(_MOST_BYTES, None) is None:
+        spark.conf.set(_MOST_BYTES, BATCH_BYTES)
+
+
 def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict[str, Iterable] | None], schema: str,
                 pieces: int = 2000) -> DataFrame:
     """Applies ``rows`` to Arrow batches of at most ``pieces`` rows; it returns columns by name.
@@ -83,6 +96,7 @@ def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict[str, Iterab
     from pyspark.sql.types import StructType
 
     struct = StructType.fromDDL(schema)
+    _bound_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(struct)
@@ -105,4 +119,5 @@ def filter_batches(df: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray],
                 piece = batch.slice(at, pieces)
                 yield piece.filter(pa.array(keep(piece), pa.bool_()))
 
+    _bound_batches(df.sparkSession)
     return df.mapInArrow(run, df.schema)

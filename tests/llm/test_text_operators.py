@@ -16,7 +16,7 @@ import pytest
 import sentencepiece
 
 from churnlens.llm import (boosting, components, decontamination, html_text, jaccard_join, language_id, lm_scoring,
-                           quality_classifier, quality_rules, source_mixing, substring_dedup, token_counts)
+                           quality_classifier, quality_rules, source_mixing, substring_dedup, text, token_counts)
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int"
 ODD = [None, "", " \n\t ", "word", "a b c", "x" * 50_000, "né é b ﬁ", "one  two \x0b three"]
@@ -337,3 +337,11 @@ def test_target_documents_score_like_their_equals(spark):
     rows = lm_scoring.score(docs, docs.where("doc_id % 2 = 0").select("doc_id")).collect()
     inside, outside = (np.mean([r.score for r in rows if r.doc_id % 2 == x]) for x in (0, 1))
     assert abs(inside - outside) < 0.02
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('word ', 4000) as text")
+    sizes = text.map_batches(docs, lambda b: {"n": [b.num_rows], "size": [b.nbytes]}, "n long, size long").collect()
+    assert sum(r.n for r in sizes) == 3000 and max(r.size for r in sizes) < 1.1 * text.BATCH_BYTES
+    whole = text.filter_batches(docs, lambda b: np.full(b.num_rows, b.nbytes < 1.1 * text.BATCH_BYTES))
+    assert whole.count() == 3000
