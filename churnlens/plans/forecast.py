@@ -79,12 +79,14 @@ def training_set(customers: DataFrame, transactions: DataFrame, updates: DataFra
 
 def early_warning(examples: DataFrame) -> DataFrame:
     """The probability that each account of the newest snapshot leaves within 90 days
-    (customer_id, leave_probability), learned from snapshots whose outcome was known by then."""
+    (customer_id, leave_probability), learned from snapshots whose outcome was known by then.
+
+    ``examples`` is read several times, so it should be a stored table."""
     checkpoint_root(examples.sparkSession)
+    numeric = ["tenure_days", "payments_90d", "spend_90d", "days_since_payment"]
     rows = examples.select("customer_id", "snapshot", "plan", *(F.col(c).cast("double").alias(c) for c in ("tenure_days", "payments_90d", "left_90d")),
-                           F.log1p("spend_90d").alias("spend_90d"), F.coalesce(F.col("days_since_payment").cast("double"), F.lit(10000.0)).alias("days_since_payment")
-                           ).checkpoint()
+                           F.log1p("spend_90d").alias("spend_90d"), F.coalesce(F.col("days_since_payment").cast("double"), F.lit(10000.0)).alias("days_since_payment"))
     learn = rows.where(F.col("snapshot") <= F.lit(LEARN_UNTIL).cast("date")).withColumn("label", F.col("left_90d"))
     score = rows.where(F.col("snapshot") == F.lit(SNAPSHOTS[-1]).cast("date")).drop("left_90d")
-    scored = churn_probability(learn, score, ["tenure_days", "payments_90d", "spend_90d", "days_since_payment"], ["plan"])
+    scored = churn_probability(learn, score, numeric, ["plan"], few_features=True)
     return scored.select("customer_id", F.col("churn_probability").alias("leave_probability"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from churnlens.session import checkpoint_root
 NUMERIC_FEATURES = ["age", "tenure_days", "txn_count", "total_spend", "avg_amount_f",
                     "active_months", "recency_days", "span_days", "months_since_first"]
 CATEGORICAL_FEATURES = ["plan", "age_group"]
+# Ranges of a number that the trees tell apart, and how far, as a share of all rows, their bounds may be off.
+BINS, BIN_ERROR = 32, 0.001
 
 
 def is_held_out(customer_id: str = "customer_id") -> F.Column:
@@ -56,21 +58,42 @@ def churn_features(customers: DataFrame, transactions: DataFrame) -> DataFrame:
         .alias("months_since_first"))
 
 
-def churn_probability(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str], seed: int = 7) -> DataFrame:
+def churn_probability(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str], seed: int = 7,
+                      few_features: bool = False) -> DataFrame:
     """Learns ``label`` from the features of ``train`` and adds ``churn_probability``
-    to the rows of ``score``; it is 0.5 if there is nothing to learn from."""
+    to the rows of ``score``; it is 0.5 if there is nothing to learn from.
+
+    Trees tell only a few ranges of each number apart.  With ``few_features``, many
+    rows are therefore alike to them, and are learned from as one that weighs as
+    much: the passes of the fit then hardly grow with the number of rows."""
     if train.isEmpty():
         return score.withColumn("churn_probability", F.lit(0.5))
+    columns = score.columns
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=4, maxBins=BINS,
+                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
+    if few_features:
+        ranges = QuantileDiscretizer(numBuckets=BINS, relativeError=BIN_ERROR, inputCols=numeric,
+                                     outputCols=[f"{c}_range" for c in numeric]).fit(train)
+        numeric = ranges.getOutputCols()
+        # As plain numbers: Spark marks ranges as categories, which trees take in any order.
+        train, score = (ranges.transform(df).withColumns({c: F.col(c) + 0 for c in numeric}) for df in (train, score))
+        train = alike_rows(train, [*numeric, *categorical, "label"]).checkpoint()
+        # Each tree learns from all rows, as a sample would take or leave all that are alike.
+        gbt.setWeightCol("weight").setSubsamplingRate(1.0)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                             outputCols=[f"{c}_vec" for c in categorical],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=4,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(train)
     return (model.transform(score).withColumn("churn_probability", vector_to_array("probability")[1].cast("double"))
-            .select(*score.columns, "churn_probability"))
+            .select(*columns, "churn_probability"))
+
+
+def alike_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row for all that are equal in ``columns``, with their number as ``weight``; in
+    a fixed order within each partition, since the fit samples rows by position."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight")).sortWithinPartitions(*columns)
 
 
 def churn_risk_scores(customers: DataFrame, transactions: DataFrame, seed: int = 7) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from churnlens import catalog
@@ -27,3 +28,27 @@ def test_early_warning_ignores_what_was_not_known(spark):
     late = F.col("snapshot") > F.lit(forecast.LEARN_UNTIL).cast("date")
     turned = examples.withColumn("left_90d", F.when(late, 1 - F.col("left_90d")).otherwise(F.col("left_90d")))
     assert sorted(forecast.early_warning(examples).collect()) == sorted(forecast.early_warning(turned).collect())
+
+
+def test_more_accounts_are_learned_from_without_more_rows(spark, monkeypatch):
+    """Accounts made up for the test, each four times: those that stopped paying leave."""
+    fitted, fit = [], Pipeline.fit
+
+    def seen(pipeline, rows):
+        fitted.append(rows.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first())
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(Pipeline, "fit", seen)
+    once = spark.range(600).select(
+        F.concat(F.lit("A"), "id").alias("customer_id"), F.expr("if(id % 3 = 0, date'2023-10-01', date'2023-05-01')").alias("snapshot"),
+        F.lit("Pro").alias("plan"), (F.col("id") % 50).cast("int").alias("tenure_days"), F.expr("if(id % 2 = 0, 0L, 3L)").alias("payments_90d"),
+        F.expr("if(id % 2 = 0, 0D, 30D)").alias("spend_90d"), F.expr("if(id % 2 = 0, null, 9)").alias("days_since_payment"),
+        F.expr("if(id % 2 = 0, 1, 0)").alias("left_90d"))
+    scores = [{r.customer_id: r.leave_probability for r in forecast.early_warning(rows).collect()}
+              for rows in (once, once.crossJoin(spark.range(4)).drop("id"))]
+    (rows, weight, left), more = fitted
+    assert rows < weight == 400 and left == 200
+    assert tuple(more) == (rows, 4 * weight, 4 * left)
+    assert len(scores[0]) == 200 and scores[0].keys() == scores[1].keys()
+    for s in scores:
+        assert all((p > 0.8) if int(c[1:]) % 2 == 0 else (p < 0.2) for c, p in s.items())
